@@ -69,30 +69,34 @@ def clean_block_text(turns: DataFrame, vocab: Vocabulary, text_col: str = "raw_t
     return _finish(staged.drop(text_col))
 
 
-def cleaned_turns(transcripts: DataFrame, vocab: Vocabulary) -> DataFrame:
+def cleaned_turns(transcripts: DataFrame, vocab: Vocabulary, keep_extra=()) -> DataFrame:
     """Every usable turn with its cleaned text, before the length filter.
 
     With inline vocabularies the cleaning runs inside the explode, so the
     length filter downstream reads the materialized word array instead of
     re-running the regular expressions.
     """
+    keep = CALL_KEY + list(keep_extra)
     if not vocab.inline:
-        return clean_block_text(extract_turns(transcripts), vocab)
+        return clean_block_text(extract_turns(transcripts, keep), vocab)
 
     def cleaned(t):
         return F.struct(t["block_idx"].alias("block_idx"), t["speaker"].alias("speaker"),
                         clean_words(t["raw_text"], vocab).alias("_words"))
 
-    return _finish(explode_turns(transcripts, CALL_KEY, cleaned))
+    return _finish(explode_turns(transcripts, keep, cleaned))
 
 
 def build_speaker_blocks(transcripts: DataFrame, vocab: Vocabulary,
-                         min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """Cleaned, role-labelled speaker blocks of at least ``min_words`` words."""
-    blocks = (cleaned_turns(transcripts, vocab)
+                         min_words: int = MIN_BLOCK_WORDS, keep_extra=()) -> DataFrame:
+    """Cleaned, role-labelled speaker blocks of at least ``min_words`` words.
+
+    ``keep_extra`` names transcript columns to carry along after the block columns.
+    """
+    blocks = (cleaned_turns(transcripts, vocab, keep_extra)
               .where(F.col("block_length") >= min_words)
               .withColumn("speaker_role", rules.role_v1(F.col("speaker"))))
-    return blocks.select(*column_names(BLOCKS))
+    return blocks.select(*column_names(BLOCKS), *keep_extra)
 
 
 def label_roles_v1(turns: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFI
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
 from calltone.session import new_run_folder
+from calltone.streaming import incremental as I
 from calltone.sources import landing
 
 
@@ -220,6 +221,65 @@ def partitioned_scored_blocks(spark: SparkSession, folder: str) -> DataFrame:
                                         new_run_folder(spark, "scored_by_quarter"))
 
 
+# -------------------------------------------------------- incremental jobs
+
+TRANSCRIPT_FILES = "transcripts*.parquet"
+
+
+def incremental_speaker_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks built by the streaming job from the transcript files of ``folder``."""
+    run = new_run_folder(spark, "incremental_blocks")
+    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
+    stages = _stages(spark, folder, False)
+    I.incremental_speaker_blocks(spark, folder, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
+                                 glob=TRANSCRIPT_FILES)
+    return spark.read.parquet(f"{run}/blocks").select(*column_names(BLOCKS))
+
+
+def _stream_blocks(spark, folder, run):
+    stages = _stages(spark, folder, False)
+    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
+    I.incremental_speaker_blocks(spark, folder, f"{run}/blocks", f"{run}/blocks_progress", stages.vocabulary,
+                                 glob=TRANSCRIPT_FILES)
+    return stages
+
+
+def incremental_lexicon_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks streamed from the transcripts, then scored by the incremental lexicon job."""
+    run = new_run_folder(spark, "incremental_lexicon")
+    stages = _stream_blocks(spark, folder, run)
+    I.incremental_lexicon_scores(spark, f"{run}/blocks", f"{run}/scored", f"{run}/scored_progress",
+                                 stages.lexicon)
+    return spark.read.parquet(f"{run}/scored").select(*column_names(LEXICON_SCORED))
+
+
+def incremental_block_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks streamed from the transcripts, then scored by both scorers incrementally."""
+    run = new_run_folder(spark, "incremental_scores")
+    stages = _stream_blocks(spark, folder, run)
+    I.incremental_block_scores(spark, f"{run}/blocks", f"{run}/scored", f"{run}/scored_progress",
+                               stages.lexicon, stages.classifier)
+    return spark.read.parquet(f"{run}/scored").select(*column_names(SCORED))
+
+
+def streaming_call_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored blocks stored as files, read back as a stream into the live call-level table."""
+    run = new_run_folder(spark, "streaming_calls")
+    jobs.materialize(_stages(spark, folder).scored.select(*column_names(SCORED)), f"{run}/scored")
+    I.streaming_call_metrics(spark, f"{run}/scored", f"{run}/calls", f"{run}/progress")
+    return I.current_call_metrics(spark, f"{run}/calls").select(*column_names(CALL_METRICS_V2))
+
+
+def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcript versions streamed into a block table keyed by call, one version per call."""
+    run = new_run_folder(spark, "upserted_blocks")
+    stages = _stages(spark, folder, False)
+    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
+    I.upsert_call_blocks(spark, folder, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
+                         glob=TRANSCRIPT_FILES)
+    return I.current_call_blocks(spark, f"{run}/blocks")
+
+
 # -------------------------------------------------------- dashboard measures
 
 def _cm(spark, folder):
