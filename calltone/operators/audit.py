@@ -52,6 +52,18 @@ def score_quality_report(wsb: DataFrame) -> DataFrame:
                        .otherwise(F.col("rows") / F.col("_total")).alias("share"))
 
 
+# The same result in SQL over the transcripts table (DuckDB dialect).
+CALL_KEY_CONFLICTS_SQL = """
+SELECT symbol, year, quarter, count(*) AS rows,
+       count(DISTINCT struct_pack(n := company_name, d := date)) AS keys,
+       count(DISTINCT struct_pack(v := structured_content)) AS versions
+FROM transcripts
+GROUP BY symbol, year, quarter
+HAVING count(DISTINCT struct_pack(n := company_name, d := date)) > 1
+    OR count(DISTINCT struct_pack(v := structured_content)) > 1
+"""
+
+
 def call_key_conflicts(transcripts: DataFrame) -> DataFrame:
     """Fiscal quarters of a company landed under several call keys or several payload versions.
 
@@ -65,6 +77,14 @@ def call_key_conflicts(transcripts: DataFrame) -> DataFrame:
     return g.where((F.col("keys") > 1) | (F.col("versions") > 1))
 
 
+COMPANY_NAME_VARIANTS_SQL = """
+SELECT symbol, company_name, count(*) AS rows, count(*) OVER (PARTITION BY symbol) AS variants
+FROM transcripts
+WHERE company_name IS NOT NULL
+GROUP BY symbol, company_name
+"""
+
+
 def company_name_variants(transcripts: DataFrame) -> DataFrame:
     """Each ticker's stored company-name spellings with their row counts."""
     pairs = (transcripts.where(F.col("company_name").isNotNull())
@@ -72,6 +92,17 @@ def company_name_variants(transcripts: DataFrame) -> DataFrame:
     return pairs.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
 
 
+MISSING_QUARTERS_SQL = """
+WITH periods AS (
+  SELECT DISTINCT symbol, year * 4 + quarter - 1 AS period FROM transcripts
+  WHERE symbol IS NOT NULL AND year IS NOT NULL AND quarter IS NOT NULL),
+spans AS (SELECT symbol, min(period) AS lo, max(period) AS hi FROM periods GROUP BY symbol),
+inside AS (SELECT symbol, unnest(generate_series(lo + 1, hi - 1)) AS period FROM spans WHERE hi - lo > 1)
+SELECT i.symbol, CAST(i.period // 4 AS INTEGER) AS year, CAST(i.period % 4 + 1 AS INTEGER) AS quarter
+FROM inside i ANTI JOIN periods p ON i.symbol = p.symbol AND i.period = p.period
+"""
+
+
 def missing_quarters(transcripts: DataFrame) -> DataFrame:
     """Fiscal quarters strictly between a company's first and last call with no transcript row."""
     periods = (transcripts.select("symbol", (F.col("year") * 4 + F.col("quarter") - 1).alias("period"))

@@ -37,6 +37,28 @@ def unmatched_blocks_and_labels(lexicon_scored: DataFrame, labels: DataFrame, ke
     return no_label.unionByName(no_block)
 
 
+# The same results in SQL over the landed tables (DuckDB dialect).
+NORMALIZED_LABELS_SQL = """
+SELECT symbol, company_name, year, quarter, date, block_idx, speaker, finbert_sentiment,
+       CAST(CASE WHEN finbert_sentiment = 'positive' THEN 1
+                 WHEN finbert_sentiment = 'negative' THEN -1 ELSE 0 END AS INTEGER) AS finbert_score,
+       CASE WHEN finbert_confidence IS NULL OR isnan(finbert_confidence) THEN 0.0
+            ELSE finbert_confidence END AS finbert_confidence
+FROM finbert_labels
+"""
+
+DISTINCT_LABELS_SQL = """
+SELECT DISTINCT symbol, company_name, year, quarter, date, block_idx, speaker, finbert_sentiment,
+       finbert_confidence
+FROM finbert_labels
+"""
+
+DISTINCT_TRANSCRIPTS_SQL = """
+SELECT DISTINCT symbol, company_name, company_id, year, quarter, date, content, structured_content
+FROM transcripts
+"""
+
+
 def normalize_classifier_labels(labels: DataFrame) -> DataFrame:
     """Numeric label score and a confidence with null and NaN as 0.0."""
     return labels.select(*BLOCK_KEY, "finbert_sentiment",

@@ -57,6 +57,17 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, required
     return conform(stored, schema)
 
 
+# The landed tables in SQL over the raw ones (DuckDB dialect).
+LANDED_TRANSCRIPTS_SQL = """
+SELECT symbol, company_name, company_id, year, quarter, date, content, structured_content FROM transcripts
+"""
+
+LANDED_LABELS_SQL = """
+SELECT symbol, company_name, year, quarter, date, block_idx, speaker, finbert_sentiment, finbert_confidence
+FROM finbert_labels
+"""
+
+
 def land_transcripts(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The raw transcript export as a typed table; rows, nulls and repeats kept."""
     return read_declared(spark, path, schemas.TRANSCRIPTS, schemas.TRANSCRIPTS_REQUIRED,
