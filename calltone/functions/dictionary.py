@@ -9,9 +9,9 @@ the value lookup only runs on hits.  Larger tables go through
 letting the planner broadcast it only when its size allows.
 """
 
-from itertools import chain
+from pyspark.sql import DataFrame, functions as F
 
-from pyspark.sql import Column, DataFrame, functions as F
+from calltone.functions.sqltext import double_map, in_list
 
 INLINE_LIMIT = 2000
 
@@ -23,35 +23,14 @@ def bounded_rows(df: DataFrame, limit: int = None):
     return None if len(rows) > limit else rows
 
 
-def _literal_map(mapping: dict) -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(mapping.items())))
-
-
-def drop_words(tokens: Column, words) -> Column:
-    words = sorted(set(words))
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(words))
-
-
-def replace_words(tokens: Column, mapping: dict) -> Column:
-    if not mapping:
-        return tokens
-    lookup = _literal_map(mapping)
-    keys = sorted(mapping)
-    return F.transform(tokens, lambda t: F.when(t.isin(keys), F.try_element_at(lookup, t)).otherwise(t))
-
-
-def sum_values(tokens: Column, mapping: dict, start: Column = None) -> Column:
-    """Sum of ``mapping[t]`` over the tokens found in it; absent tokens add nothing."""
-    start = F.lit(0.0) if start is None else start
+def sum_values_sql(tokens: str, mapping: dict) -> str:
+    """SQL: sum of ``mapping[t]`` over the tokens found in it; absent tokens add nothing."""
+    zero = "CAST(0 AS DOUBLE)"
     if not mapping:
-        return F.aggregate(tokens, start, lambda acc, t: acc)
-    lookup = _literal_map({k: float(v) for k, v in mapping.items()})
+        return zero
     keys = sorted(mapping)
-    return F.aggregate(
-        tokens, start,
-        lambda acc, t: acc + F.when(t.isin(keys), F.try_element_at(lookup, t)).otherwise(F.lit(0.0)))
+    return (f"aggregate({tokens}, {zero}, (acc, t) -> acc + CASE WHEN {in_list('t', keys)} "
+            f"THEN try_element_at({double_map(mapping)}, t) ELSE {zero} END)")
 
 
 ROW_ID = "_calltone_row"
@@ -64,7 +43,7 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 def clean_words_by_join(df: DataFrame, tokens_col: str, out_col: str, stop_words: DataFrame,
                         lemmas: DataFrame) -> DataFrame:
-    """``drop_words`` then ``replace_words`` for tables too large to inline.
+    """Stop-word removal then lemma replacement for tables too large to inline.
 
     Tokens are exploded with their position, anti-joined to the stop words,
     left-joined to the lemmas and gathered back in position order.

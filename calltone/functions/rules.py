@@ -2,11 +2,14 @@
 
 Every vocabulary is matched as a plain lowercase substring, so 'Cook'
 contains 'coo' and 'Ltd' contains 'td'.  Callers may pass their own lists.
+The ``*_sql`` builders return Spark SQL text over input expressions, so a
+rule can also run inside a higher-order function.
 """
 
 from pyspark.sql import Column, functions as F
 
-from calltone.functions.text import word_count
+from calltone.functions.sqltext import contains_any as _contains_sql, quote
+from calltone.functions.text import WORD_PATTERN
 
 # First-version role keywords.
 OPERATOR_TERMS_V1 = ("operator", "moderator", "coordinator")
@@ -38,40 +41,47 @@ SECTIONS = ("Q&A", "Prepared Remarks")
 LABELS = ("positive", "negative", "neutral")
 
 
-def contains_any(text: Column, terms) -> Column:
-    cond = F.lit(False)
-    for term in terms:
-        cond = cond | text.contains(term)
-    return cond
+def role_v1_sql(speaker: str, operator_terms=OPERATOR_TERMS_V1, management_terms=MANAGEMENT_TERMS_V1,
+                analyst_terms=ANALYST_TERMS_V1) -> str:
+    s = f"lower(coalesce({speaker}, ''))"
+    return (f"CASE WHEN {_contains_sql(s, operator_terms)} THEN 'operator' "
+            f"WHEN {_contains_sql(s, management_terms)} THEN 'management' "
+            f"WHEN {_contains_sql(s, analyst_terms)} THEN 'analyst' ELSE 'other' END")
 
 
-def role_v1(speaker: Column, operator_terms=OPERATOR_TERMS_V1, management_terms=MANAGEMENT_TERMS_V1,
-            analyst_terms=ANALYST_TERMS_V1) -> Column:
-    s = F.lower(F.coalesce(speaker, F.lit("")))
-    return (F.when(contains_any(s, operator_terms), "operator")
-            .when(contains_any(s, management_terms), "management")
-            .when(contains_any(s, analyst_terms), "analyst")
-            .otherwise("other"))
+def role_v1(speaker: str = "speaker", **terms) -> Column:
+    """First-version role of the speaker column named ``speaker``."""
+    return F.expr(role_v1_sql(f"`{speaker}`", **terms))
 
 
-def has_qa_cue(clean_text: Column, cues=QA_CUES) -> Column:
-    return contains_any(F.coalesce(clean_text, F.lit("")), cues)
+def _word_count_sql(text: str) -> str:
+    return f"regexp_count({text}, {quote(WORD_PATTERN)})"
 
 
-def role_v2(speaker: Column, clean_text: Column, operator_terms=OPERATOR_TERMS_V2,
-            management_terms=MANAGEMENT_TERMS_V2, firm_terms=FIRM_TERMS, cues=QA_CUES,
-            min_words: int = ANALYST_CUE_MIN_WORDS) -> Column:
-    s = F.lower(F.coalesce(speaker, F.lit("")))
-    t = F.coalesce(clean_text, F.lit(""))
-    return (F.when(contains_any(s, operator_terms), "operator")
-            .when(contains_any(s, management_terms), "management")
-            .when(contains_any(s, firm_terms), "analyst")
-            .when(has_qa_cue(t, cues) & (word_count(t) > min_words), "analyst")
-            .otherwise("other"))
+def role_v2_sql(speaker: str, clean_text: str, operator_terms=OPERATOR_TERMS_V2,
+                management_terms=MANAGEMENT_TERMS_V2, firm_terms=FIRM_TERMS, cues=QA_CUES,
+                min_words: int = ANALYST_CUE_MIN_WORDS) -> str:
+    s = f"lower(coalesce({speaker}, ''))"
+    t = f"coalesce({clean_text}, '')"
+    return (f"CASE WHEN {_contains_sql(s, operator_terms)} THEN 'operator' "
+            f"WHEN {_contains_sql(s, management_terms)} THEN 'management' "
+            f"WHEN {_contains_sql(s, firm_terms)} THEN 'analyst' "
+            f"WHEN {_contains_sql(t, cues)} AND {_word_count_sql(t)} > {int(min_words)} THEN 'analyst' "
+            f"ELSE 'other' END")
 
 
-def section(clean_text: Column, cues=QA_CUES) -> Column:
-    return F.when(has_qa_cue(clean_text, cues), "Q&A").otherwise("Prepared Remarks")
+def role_v2(speaker: str = "speaker", clean_text: str = "clean_text", **terms) -> Column:
+    """Second-version role from the named speaker and cleaned-text columns."""
+    return F.expr(role_v2_sql(f"`{speaker}`", f"`{clean_text}`", **terms))
+
+
+def section_sql(clean_text: str, cues=QA_CUES) -> str:
+    text = f"coalesce({clean_text}, '')"
+    return f"CASE WHEN {_contains_sql(text, cues)} THEN 'Q&A' ELSE 'Prepared Remarks' END"
+
+
+def section(clean_text: str = "clean_text", cues=QA_CUES) -> Column:
+    return F.expr(section_sql(f"`{clean_text}`", cues))
 
 
 def label_score(label: Column) -> Column:

@@ -12,25 +12,28 @@ from pyspark.sql import Column, functions as F
 # with the rest of its line.
 DISCLAIMER_PATTERNS = ("forward[- ]looking statements", "safe harbor")
 
+# Regular expression for the rest of a line (a disclaimer is cut up to the next line feed).
+REST_OF_LINE = r"[^\n]*"
+
 # Shortest word kept by the cleaner.
 MIN_WORD_CHARS = 3
 
 # Characters Python's str.strip() treats as whitespace beyond Unicode
 # White_Space: the four ASCII information separators.
-_BLANK_EXTRA = r"\x1c-\x1f"
+BLANK_EXTRA = r"\x1c-\x1f"
 
 
 def strip_boilerplate(text: Column, patterns=DISCLAIMER_PATTERNS) -> Column:
     """Lowercase ``text`` and replace each disclaimer through its line end by a space."""
     out = F.lower(text)
     for pattern in patterns:
-        out = F.regexp_replace(out, pattern + r"[^\n]*", " ")
+        out = F.regexp_replace(out, pattern + REST_OF_LINE, " ")
     return out
 
 
 def normalize_text(text: Column) -> Column:
     """Replace every character other than ``a-z`` and whitespace by a space."""
-    return F.regexp_replace(text, r"(?U)[^a-z\s" + _BLANK_EXTRA + "]", " ")
+    return F.regexp_replace(text, r"(?U)[^a-z\s" + BLANK_EXTRA + "]", " ")
 
 
 def surface_words(text: Column, min_chars: int = MIN_WORD_CHARS) -> Column:
@@ -44,12 +47,33 @@ def surface_words(text: Column, min_chars: int = MIN_WORD_CHARS) -> Column:
 
 def has_visible_char(text: Column) -> Column:
     """True when ``text`` has a character that is not whitespace."""
-    return text.rlike(r"(?U)[^\s" + _BLANK_EXTRA + "]")
+    return text.rlike(r"(?U)[^\s" + BLANK_EXTRA + "]")
+
+
+# A whitespace-separated word, with whitespace as Python's str.split() sees it.
+WORD_PATTERN = r"(?U)[^\s" + BLANK_EXTRA + "]+"
 
 
 def word_count(text: Column) -> Column:
     """Number of whitespace-separated words (0 for an empty or blank string)."""
-    return F.regexp_count(text, F.lit(r"(?U)[^\s" + _BLANK_EXTRA + "]+"))
+    return F.regexp_count(text, F.lit(WORD_PATTERN))
+
+
+def cleaned_words_sql(raw_text: str, stop_words, lemmas: dict, patterns=DISCLAIMER_PATTERNS,
+                      min_chars: int = MIN_WORD_CHARS) -> str:
+    """SQL for the cleaned word array of ``raw_text`` with inline stop words and lemmas."""
+    from calltone.functions.sqltext import in_list, quote, string_map
+
+    out = f"lower({raw_text})"
+    for pattern in patterns:
+        out = f"regexp_replace({out}, {quote(pattern + REST_OF_LINE)}, ' ')"
+    words = f"regexp_extract_all({out}, '[a-z]{{{int(min_chars)},}}', 0)"
+    if stop_words:
+        words = f"filter({words}, w -> NOT {in_list('w', stop_words)})"
+    if lemmas:
+        words = (f"transform({words}, w -> CASE WHEN {in_list('w', lemmas)} "
+                 f"THEN try_element_at({string_map(lemmas)}, w) ELSE w END)")
+    return words
 
 
 def split_clean_text(clean_text: Column) -> Column:

@@ -42,10 +42,9 @@ def vocabulary(stop_words: DataFrame, lemmas: DataFrame, inline_limit: int = Non
     return Vocabulary(stop_table=stop_words, lemma_table=lemmas)
 
 
-def clean_words(raw_text, vocab: Vocabulary):
-    """The cleaned word array of a raw text (inline vocabularies)."""
-    words = text.surface_words(text.strip_boilerplate(raw_text))
-    return dictionary.replace_words(dictionary.drop_words(words, vocab.stop_words), vocab.lemmas)
+def clean_words_sql(raw_text: str, vocab: Vocabulary) -> str:
+    """SQL for the cleaned word array of a raw text (inline vocabularies)."""
+    return text.cleaned_words_sql(raw_text, vocab.stop_words, vocab.lemmas)
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def clean_block_text(turns: DataFrame, vocab: Vocabulary, text_col: str = "raw_t
     none); block_length is its word count.
     """
     if vocab.inline:
-        staged = turns.withColumn("_words", clean_words(F.col(text_col), vocab))
+        staged = turns.withColumn("_words", F.expr(clean_words_sql(f"`{text_col}`", vocab)))
     else:
         surface = text.surface_words(text.strip_boilerplate(F.col(text_col)))
         staged = dictionary.clean_words_by_join(turns.withColumn("_surface", surface), "_surface", "_words",
@@ -80,10 +79,8 @@ def cleaned_turns(transcripts: DataFrame, vocab: Vocabulary, keep_extra=()) -> D
     if not vocab.inline:
         return clean_block_text(extract_turns(transcripts, keep), vocab)
 
-    def cleaned(t):
-        return F.struct(t["block_idx"].alias("block_idx"), t["speaker"].alias("speaker"),
-                        clean_words(t["raw_text"], vocab).alias("_words"))
-
+    cleaned = (f"named_struct('block_idx', t.block_idx, 'speaker', t.speaker, "
+               f"'_words', {clean_words_sql('t.raw_text', vocab)})")
     return _finish(explode_turns(transcripts, keep, cleaned))
 
 
@@ -95,25 +92,25 @@ def build_speaker_blocks(transcripts: DataFrame, vocab: Vocabulary,
     """
     blocks = (cleaned_turns(transcripts, vocab, keep_extra)
               .where(F.col("block_length") >= min_words)
-              .withColumn("speaker_role", rules.role_v1(F.col("speaker"))))
+              .withColumn("speaker_role", rules.role_v1("speaker")))
     return blocks.select(*column_names(BLOCKS), *keep_extra)
 
 
 def label_roles_v1(turns: DataFrame) -> DataFrame:
     """One row per distinct speaker label with its first-version role."""
     return (turns.select("speaker").distinct()
-            .withColumn("speaker_role", rules.role_v1(F.col("speaker"))))
+            .withColumn("speaker_role", rules.role_v1("speaker")))
 
 
 def relabel_roles_v2(blocks: DataFrame) -> DataFrame:
     """Blocks with the second-version role next to the first-version one."""
     return blocks.select(*CALL_KEY, "block_idx", "speaker", "speaker_role",
-                         rules.role_v2(F.col("speaker"), F.col("clean_text")).alias("speaker_role_v2"))
+                         rules.role_v2("speaker", "clean_text").alias("speaker_role_v2"))
 
 
 def detect_sections(blocks: DataFrame) -> DataFrame:
     """Blocks marked Q&A or Prepared Remarks by question cues in their cleaned text."""
-    return blocks.select(*CALL_KEY, "block_idx", rules.section(F.col("clean_text")).alias("section"))
+    return blocks.select(*CALL_KEY, "block_idx", rules.section("clean_text").alias("section"))
 
 
 def role_changes_v1_v2(relabelled: DataFrame) -> DataFrame:

@@ -25,11 +25,10 @@ W = "_w"
 
 def block_features(lexicon_scored: DataFrame) -> DataFrame:
     """Per block, the columns every metric needs, with the text reduced to flags and roles."""
-    text = F.coalesce(F.col("clean_text"), F.lit(""))
     return lexicon_scored.select(
         *BLOCK_KEY, "speaker_role",
-        rules.role_v2(F.col("speaker"), text).alias("speaker_role_v2"),
-        rules.section(text).alias("section"),
+        rules.role_v2("speaker", "clean_text").alias("speaker_role_v2"),
+        rules.section("clean_text").alias("section"),
         F.col("block_length"),
         rules.zero_if_missing(F.col("sentiment_vader")).alias("vader"),
         F.col("clean_text").isNotNull().alias("has_text"),

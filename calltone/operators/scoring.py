@@ -47,7 +47,7 @@ def score_lexicon(blocks: DataFrame, model: Lexicon, text_col: str = "clean_text
     """Add the compound lexicon score; null or blank text scores 0.0."""
     tokens = text.split_clean_text(F.col(text_col))
     if model.table is None:
-        total = dictionary.sum_values(tokens, model.valences)
+        total = F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", model.valences))
         staged = blocks.withColumn("_valence_sum", total)
     else:
         staged = dictionary.sum_values_by_join(
@@ -94,13 +94,13 @@ def decode_logits(logits: Column, labels) -> tuple:
     return label, best
 
 
-def _logits(blocks: DataFrame, model: LinearModel, tokens: Column) -> DataFrame:
+def _logits(blocks: DataFrame, model: LinearModel, tokens: Column, text_col: str) -> DataFrame:
     n = len(model.labels)
     names = [f"_logit{j}" for j in range(n)]
     if model.table is None:
-        staged = blocks
-        for j in range(n):
-            staged = staged.withColumn(names[j], dictionary.sum_values(tokens, model.weights[j]))
+        split = f"split(`{text_col}`, ' ')"
+        staged = blocks.withColumns({names[j]: F.expr(dictionary.sum_values_sql(split, model.weights[j]))
+                                     for j in range(n)})
     else:
         staged = dictionary.sum_values_by_join(
             blocks.withColumn("_tokens", tokens), "_tokens", model.table, "token",
@@ -113,7 +113,7 @@ def classify_linear(blocks: DataFrame, model: LinearModel, text_col: str = "clea
                     label_col: str = "finbert_sentiment", conf_col: str = "finbert_confidence") -> DataFrame:
     """Add the classifier's label and confidence; blank text gets neutral, 0.0 without the model."""
     tokens = text.split_clean_text(F.col(text_col))
-    staged = _logits(blocks, model, tokens)
+    staged = _logits(blocks, model, tokens, text_col)
     label, confidence = decode_logits(F.col("_logits"), model.labels)
     has_text = _has_text(F.col(text_col))
     return (staged

@@ -174,19 +174,36 @@ def parse_payloads(df: DataFrame, payload_col: str = "structured_content", out_c
     return staged.withColumn(out_col, parsed).drop("_payload_v", "_fallback")
 
 
-def explode_turns(transcripts: DataFrame, keep=CALL_KEY, turn=None) -> DataFrame:
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    Parsing and cleaning cost far more per byte than reading, so a small
+    input stored as one row group would otherwise run in a single task.
+    Large inputs already have more splits than cores and are left as they
+    are, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def explode_turns(transcripts: DataFrame, keep=CALL_KEY, turn: str = None) -> DataFrame:
     """One row per usable turn: the ``keep`` columns and the fields of ``turn``.
 
-    ``turn`` maps a turn struct (block_idx, speaker, raw_text) to the struct
-    to emit; it runs inside the generator, so filters on its output are not
+    ``turn`` is SQL over the lambda variable ``t``, a turn struct
+    (block_idx, speaker, raw_text), giving the struct to emit; it runs
+    inside the generator, so filters on its output are not
     pushed below the explode and nothing is computed twice.  The outer
     explode also keeps the planner from re-evaluating the payload parse in
     an inferred pre-filter.
     """
-    parsed = parse_payloads(transcripts.select(*keep, "structured_content"))
+    parsed = parse_payloads(spread_rows(transcripts.select(*keep, "structured_content")))
     turns = F.col("parsed.turns")
     if turn is not None:
-        turns = F.transform(turns, turn)
+        turns = F.expr(f"transform(parsed.turns, t -> {turn})")
     return (parsed.select(*keep, F.explode_outer(turns).alias("_turn"))
             .where(F.col("_turn").isNotNull())
             .select(*keep, "_turn.*"))
@@ -204,7 +221,7 @@ def extract_turns(transcripts: DataFrame, keep=CALL_KEY) -> DataFrame:
 def quarantine_bad_payloads(transcripts: DataFrame) -> DataFrame:
     """Transcript rows whose payload yields no turn, with the reason."""
     keep = CALL_KEY + ["company_id"]
-    parsed = parse_payloads(transcripts.select(*keep, "structured_content"))
+    parsed = parse_payloads(spread_rows(transcripts.select(*keep, "structured_content")))
     return (parsed.where(F.col("parsed.reason") != REASON_OK)
             .select(*keep, F.col("parsed.reason").alias("reason")))
 

@@ -192,7 +192,7 @@ def speaker_tone_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vader_quantiles_by_role(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
-    scored = s.scored.withColumn("speaker_role_v2", rules.role_v2(F.col("speaker"), F.col("clean_text")))
+    scored = s.scored.withColumn("speaker_role_v2", rules.role_v2("speaker", "clean_text"))
     return A.approx_vader_quantiles_by_role(scored)
 
 

@@ -140,10 +140,9 @@ def streaming_call_metrics(spark: SparkSession, scored_folder: str, output: str,
     ``current_call_metrics`` reads the newest row of every call.
     """
     stream = read_stream(spark, scored_folder, SCORED, max_files)
-    text = F.coalesce(F.col("clean_text"), F.lit(""))
     rows = (full_call_key(stream)
-            .withColumn("_role", rules.role_v2(F.col("speaker"), text))
-            .withColumn("_section", rules.section(text)))
+            .withColumn("_role", rules.role_v2("speaker", "clean_text"))
+            .withColumn("_section", rules.section("clean_text")))
     state = rows.groupBy(*CALL_KEY).agg(*_call_state_aggs())
 
     def write_batch(batch: DataFrame, batch_id: int):

@@ -107,7 +107,7 @@ def test_length_filter_boundary(spark):
 def test_roles(spark):
     df = spark.createDataFrame([("Coordinator",), ("Eli Cook",), ("VP, Goldman",), ("Unidentified Analyst",),
                                 ("Dana Lee - Jefferies",), ("Pat Lane",), (None,)], "speaker string")
-    got = {r.speaker: r.role for r in df.select("speaker", rules.role_v1(F.col("speaker")).alias("role")).collect()}
+    got = {r.speaker: r.role for r in df.select("speaker", rules.role_v1("speaker").alias("role")).collect()}
     assert got == {"Coordinator": "operator", "Eli Cook": "management", "VP, Goldman": "management",
                    "Unidentified Analyst": "analyst", "Dana Lee - Jefferies": "other", "Pat Lane": "other",
                    None: "other"}
@@ -118,9 +118,9 @@ def test_role_v2_cue_needs_more_than_twenty_words(spark):
     w21 = w20 + " word"
     df = spark.createDataFrame([("Pat Lane", w20), ("Pat Lane", w21), ("Unidentified Analyst", "plain text"),
                                 ("Lee - Foo Ltd", "plain")], "speaker string, clean_text string")
-    got = [r.r for r in df.select(rules.role_v2(F.col("speaker"), F.col("clean_text")).alias("r")).collect()]
+    got = [r.r for r in df.select(rules.role_v2("speaker", "clean_text").alias("r")).collect()]
     assert got == ["other", "analyst", "other", "analyst"]
-    sections = [r.s for r in df.select(rules.section(F.col("clean_text")).alias("s")).collect()]
+    sections = [r.s for r in df.select(rules.section("clean_text").alias("s")).collect()]
     assert sections == ["Q&A", "Q&A", "Prepared Remarks", "Prepared Remarks"]
 
 
