@@ -16,9 +16,23 @@ from calltone.operators import merge as M
 from calltone.operators import metrics as MT
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
+from calltone.session import path_signature
 from calltone.sources import landing
 
 
+_MODELS = {}
+
+
+def _cached_models(spark: SparkSession, folder: str, build):
+    """Vocabulary and scoring models of a resource folder, read once per session and file version."""
+    key = (id(spark), folder) + tuple(path_signature(spark, f"{folder}/{name}.parquet")
+                                      for name in landing.RESOURCE_COLUMNS)
+    if key not in _MODELS:
+        _MODELS.clear()
+        _MODELS[key] = build()
+    return _MODELS[key]
+
+
 class Stages:
     def __init__(self, transcripts: DataFrame, resources: landing.Resources, labels: DataFrame = None,
                  inline_limit: int = None):
@@ -34,7 +48,15 @@ class Stages:
         transcripts = landing.land_transcripts(spark, f"{folder}/transcripts.parquet")
         labels = (landing.land_classifier_labels(spark, f"{folder}/finbert_labels.parquet")
                   if with_labels else None)
-        return cls(transcripts, landing.load_resources(spark, folder), labels, inline_limit)
+        stages = cls(transcripts, landing.load_resources(spark, folder), labels, inline_limit)
+
+        def build():
+            return {"vocabulary": stages.vocabulary, "lexicon": stages.lexicon, "classifier": stages.classifier}
+
+        models = _cached_models(spark, folder, build)
+        if all(m.table is None for m in (models["lexicon"], models["classifier"])) and models["vocabulary"].inline:
+            stages.__dict__.update(models)
+        return stages
 
     # -------------------------------------------------------------- models
     @cached_property

@@ -67,3 +67,15 @@ def list_children(spark: SparkSession, path: str) -> list:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def path_signature(spark: SparkSession, path: str):
+    """(size, modification time) of a file or folder, to tell whether it changed."""
+    if is_local_path(path):
+        st = os.stat(local_path(path))
+        return st.st_size, st.st_mtime_ns
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return int(status.getLen()), int(status.getModificationTime())
