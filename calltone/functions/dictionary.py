@@ -37,8 +37,21 @@ ROW_ID = "_calltone_row"
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag rows with an id that is stable across re-evaluation of the same scan."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    """Tag rows with a 96-bit digest of their content.
+
+    The id is computed from the row itself, so every evaluation of the
+    plan (the exploded branch and the join back) sees the same ids even
+    after shuffles reorder rows.  Identical rows share an id; callers
+    de-duplicate per (id, position) so such rows are processed once and
+    each copy gets the same result.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return df.withColumn(ROW_ID, F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
+
+
+def _tokens(base: DataFrame, tokens_col: str) -> DataFrame:
+    return (base.select(ROW_ID, F.posexplode(tokens_col).alias("_pos", "_tok"))
+            .dropDuplicates([ROW_ID, "_pos"]))
 
 
 def clean_words_by_join(df: DataFrame, tokens_col: str, out_col: str, stop_words: DataFrame,
@@ -49,7 +62,7 @@ def clean_words_by_join(df: DataFrame, tokens_col: str, out_col: str, stop_words
     left-joined to the lemmas and gathered back in position order.
     """
     base = with_row_id(df)
-    tok = base.select(ROW_ID, F.posexplode(tokens_col).alias("_pos", "_tok"))
+    tok = _tokens(base, tokens_col)
     tok = tok.join(stop_words.select(F.col("word").alias("_tok")), "_tok", "left_anti")
     tok = tok.join(lemmas.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")), "_tok", "left")
     gathered = (tok.groupBy(ROW_ID)
@@ -64,8 +77,7 @@ def sum_values_by_join(df: DataFrame, tokens_col: str, table: DataFrame, key: st
                        out_cols) -> DataFrame:
     """Per row, the sums of ``values`` (expressions over ``table``) over matching tokens."""
     base = with_row_id(df)
-    tok = base.select(ROW_ID, F.explode(tokens_col).alias("_tok"))
-    matched = tok.join(table.withColumnRenamed(key, "_tok"), "_tok", "inner")
+    matched = _tokens(base, tokens_col).join(table.withColumnRenamed(key, "_tok"), "_tok", "inner")
     sums = matched.groupBy(ROW_ID).agg(*[F.sum(v).alias(c) for v, c in zip(values, out_cols)])
     out = base.join(sums, ROW_ID, "left")
     for c in out_cols:
