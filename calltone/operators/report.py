@@ -53,7 +53,7 @@ def _kpis():
 
 
 def kpi_summary(cm: DataFrame) -> DataFrame:
-    return cm.agg(*_kpis())
+    return cm.agg(*_kpis()).withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(0).cast("long")))
 
 
 def kpi_by_company(cm: DataFrame) -> DataFrame:

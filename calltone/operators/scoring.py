@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from calltone.functions import dictionary, text
+from calltone.operators.merge import full_call_key
+from calltone.schemas import CALL_KEY
 
 # Normalisation constant of the compound score s / sqrt(s^2 + ALPHA).
 COMPOUND_ALPHA = 15.0
@@ -120,3 +122,24 @@ def classify_linear(blocks: DataFrame, model: LinearModel, text_col: str = "clea
             .withColumn(label_col, F.when(has_text, label).otherwise(F.lit(BLANK_LABEL)))
             .withColumn(conf_col, F.when(has_text, confidence).otherwise(F.lit(BLANK_CONFIDENCE)))
             .drop("_logits"))
+
+
+def lexicon_coverage(blocks: DataFrame, model: Lexicon, text_col: str = "clean_text") -> DataFrame:
+    """Per call, how many cleaned words the lexicon knows, to show how much text a score rests on.
+
+    One row per call key with no null column: blocks, words (sum of token
+    counts), lexicon_words (tokens found in the lexicon, repeats counted)
+    and coverage = lexicon_words / words (null when there are no words).
+    """
+    hits_name = "_hits"
+    if model.table is None:
+        ones = {k: 1.0 for k in model.valences}
+        staged = blocks.withColumn(hits_name, F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", ones)))
+    else:
+        staged = dictionary.sum_values_by_join(
+            blocks.withColumn("_tokens", text.split_clean_text(F.col(text_col))), "_tokens", model.table, "token",
+            [F.lit(1.0)], [hits_name]).drop("_tokens")
+    g = full_call_key(staged).groupBy(*CALL_KEY).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("block_length").cast("long").alias("words"),
+        F.sum(hits_name).cast("long").alias("lexicon_words"))
+    return g.withColumn("coverage", F.try_divide(F.col("lexicon_words"), F.col("words")))

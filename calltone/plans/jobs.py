@@ -5,13 +5,16 @@ with ``overwrite`` (a rerun on the same input gives the same tables), and
 reads the written stage back, which cuts the lineage between stages.
 """
 
+import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+
+from calltone.operators import merge as M
 
 from calltone.plans.stages import Stages
 from calltone.schemas import (CALL_KEY, CALL_METRICS_V1, CALL_METRICS_V2, ROLE_METRICS_V1,
-                              ROLE_SECTION_METRICS_V2, column_names)
+                              ROLE_SECTION_METRICS_V2, SCORED, column_names)
 from calltone.sources import export
 
 
@@ -21,6 +24,25 @@ def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+log = logging.getLogger("calltone")
+
+
+def store_scored_blocks(stages: Stages, path: str) -> DataFrame:
+    """Write the merged scored blocks and log the row counts of both inputs and the output.
+
+    The counts are observed while the single write job runs (``observe``),
+    so reporting them costs no extra pass over the data.
+    """
+    observed = {name: Observation(name) for name in ("lexicon_scored", "classifier_labels", "scored")}
+    left = stages.lexicon_scored.observe(observed["lexicon_scored"], F.count(F.lit(1)).alias("rows"))
+    right = stages.labels.observe(observed["classifier_labels"], F.count(F.lit(1)).alias("rows"))
+    merged = M.merge_scores(left, right).observe(observed["scored"], F.count(F.lit(1)).alias("rows"))
+    stored = materialize(merged.select(*column_names(SCORED)), path)
+    counts = {name: obs.get.get("rows", 0) for name, obs in observed.items()}
+    log.info("merge row counts: %s", counts)
+    return stored
+
+
 def refresh_dashboard_tables(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Raw transcripts and landed labels -> blocks, scored blocks, role-section and call tables.
 
@@ -33,7 +55,7 @@ def refresh_dashboard_tables(spark: SparkSession, input_folder: str, output_fold
     stages = Stages.from_folder(spark, input_folder)
     blocks = materialize(stages.blocks, f"{output_folder}/blocks")
     stored = stages.with_blocks(blocks)
-    materialize(stored.scored, f"{output_folder}/scored_blocks")
+    store_scored_blocks(stored, f"{output_folder}/scored_blocks")
     sums = materialize(stored.role_section_sums, f"{output_folder}/_role_section_sums")
     stored.__dict__["role_section_sums"] = sums
     materialize(stored.role_section_metrics.select(*column_names(ROLE_SECTION_METRICS_V2)),

@@ -15,19 +15,35 @@ from calltone.operators import blocks as B
 from calltone.operators import merge as M
 from calltone.operators import metrics as MT
 from calltone.operators import report as R
+from calltone.operators import scoring as S
 from calltone.operators import turns as TU
 from calltone.plans import jobs
 from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
-from calltone.session import new_run_folder
+from calltone.session import new_run_folder, path_signature
 from calltone.streaming import incremental as I
 from calltone.sources import landing
 
 
+_PLANS = {}
+
+
 def _stages(spark, folder, with_labels=True) -> Stages:
-    return Stages.from_folder(spark, folder, with_labels=with_labels)
+    """The lazy stages over ``folder``, reused while its files are unchanged.
+
+    Only plans are kept, never data: reusing them saves building and
+    analysing the same expressions again for every table of a session.
+    """
+    names = ["transcripts", "finbert_labels"] + list(landing.RESOURCE_COLUMNS)
+    key = (id(spark), folder, with_labels) + tuple(path_signature(spark, f"{folder}/{n}.parquet") for n in names
+                                                   if with_labels or n != "finbert_labels")
+    if key not in _PLANS:
+        if len(_PLANS) > 16:
+            _PLANS.clear()
+        _PLANS[key] = Stages.from_folder(spark, folder, with_labels=with_labels)
+    return _PLANS[key]
 
 
 def _transcripts(spark, folder) -> DataFrame:
@@ -118,6 +134,12 @@ def score_blocks_lexicon(spark: SparkSession, folder: str) -> DataFrame:
         *column_names(LEXICON_SCORED))
 
 
+def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call, the share of cleaned words the lexicon scores."""
+    stages = _stages(spark, folder, False)
+    return S.lexicon_coverage(stages.blocks, stages.lexicon)
+
+
 def classify_blocks_linear(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "classified")
     return jobs.materialize(_stages(spark, folder, False).classified, out).select(*column_names(CLASSIFIED))
@@ -125,7 +147,7 @@ def classify_blocks_linear(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_block_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "scored_blocks")
-    return jobs.materialize(_stages(spark, folder).scored, out).select(*column_names(SCORED))
+    return jobs.store_scored_blocks(_stages(spark, folder), out)
 
 
 def unmatched_blocks_and_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,3 +83,14 @@ def test_large_dictionaries_take_the_join_path(spark, folder):
     assert_same_rows(joined.blocks, rows_of(inline.blocks), column_names(BLOCKS))
     assert_same_rows(joined.lexicon_scored, rows_of(inline.lexicon_scored), column_names(LEXICON_SCORED))
     assert_same_rows(joined.classified, rows_of(inline.classified), column_names(CLASSIFIED))
+
+
+def test_merge_job_reports_counts(spark, folder, scratch_dir, caplog):
+    import logging
+    stages = Stages.from_folder(spark, folder)
+    with caplog.at_level(logging.INFO, logger="calltone"):
+        stored = jobs.store_scored_blocks(stages, os.path.join(scratch_dir, "scored"))
+    assert stored.count() == stages.scored.count()
+    message = " ".join(r.getMessage() for r in caplog.records)
+    assert f"'scored': {stored.count()}" in message
+    assert f"'classifier_labels': {stages.labels.count()}" in message
