@@ -190,9 +190,13 @@ def call_metrics_v1(calls: DataFrame, gaps_v1: DataFrame) -> DataFrame:
 
 
 def label_distribution_v2(wsb: DataFrame) -> DataFrame:
-    """Scored blocks per second-version role and per section (all rows, null keys included)."""
-    by_role = (wsb.groupBy(F.col("speaker_role_v2").alias("value"))
-               .agg(F.sum(W).cast("long").alias("blocks")).withColumn("dimension", F.lit("speaker_role_v2")))
-    by_section = (wsb.groupBy(F.col("section").alias("value"))
-                  .agg(F.sum(W).cast("long").alias("blocks")).withColumn("dimension", F.lit("section")))
-    return by_role.unionByName(by_section).select("dimension", "value", "blocks")
+    """Scored blocks per second-version role and per section (all rows, null keys included).
+
+    One pass: both groupings are grouping sets of the same aggregation.
+    """
+    g = (wsb.groupingSets([["speaker_role_v2"], ["section"]], "speaker_role_v2", "section")
+         .agg(F.sum(W).cast("long").alias("blocks"), F.grouping_id().alias("_set")))
+    by_role = F.col("_set") == 1
+    return g.select(F.when(by_role, F.lit("speaker_role_v2")).otherwise(F.lit("section")).alias("dimension"),
+                    F.when(by_role, F.col("speaker_role_v2")).otherwise(F.col("section")).alias("value"),
+                    "blocks")

@@ -22,7 +22,7 @@ from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
-from calltone.session import new_run_folder, path_signature
+from calltone.session import checkpoint_root, new_run_folder, path_signature
 from calltone.streaming import incremental as I
 from calltone.sources import landing
 
@@ -186,17 +186,22 @@ def label_distribution_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of every stage, computed from stored blocks and checkpointed sums."""
     s = _stages(spark, folder)
+    blocks = jobs.materialize(s.blocks, new_run_folder(spark, "stage_blocks"))
+    stored = s.with_blocks(blocks)
+    stored.__dict__["weighted"] = stored.weighted.checkpoint(eager=True)
+    stored.__dict__["role_section_sums"] = stored.role_section_sums.checkpoint(eager=True)
     return A.stage_counts([
         ("transcripts", s.transcripts, len(TRANSCRIPTS.fields)),
-        ("blocks", s.blocks, len(BLOCKS.fields)),
-        ("lexicon_scored", s.lexicon_scored, len(LEXICON_SCORED.fields)),
+        ("blocks", blocks, len(BLOCKS.fields)),
+        ("lexicon_scored", stored.lexicon_scored, len(LEXICON_SCORED.fields)),
         ("classifier_labels", s.labels, len(CLASSIFIER_LABELS.fields)),
-    ]).unionByName(A.weighted_count(s.weighted, "scored", len(SCORED.fields))).unionByName(A.stage_counts([
-        ("role_metrics_v1", s.role_metrics_v1, len(ROLE_METRICS_V1.fields)),
-        ("call_metrics_v1", s.call_metrics_v1, len(CALL_METRICS_V1.fields)),
-        ("role_metrics_v2", s.role_section_metrics, len(ROLE_SECTION_METRICS_V2.fields)),
-        ("call_metrics_v2", s.call_metrics, len(CALL_METRICS_V2.fields)),
+    ]).unionByName(A.weighted_count(stored.weighted, "scored", len(SCORED.fields))).unionByName(A.stage_counts([
+        ("role_metrics_v1", stored.role_metrics_v1, len(ROLE_METRICS_V1.fields)),
+        ("call_metrics_v1", stored.call_metrics_v1, len(CALL_METRICS_V1.fields)),
+        ("role_metrics_v2", stored.role_section_metrics, len(ROLE_SECTION_METRICS_V2.fields)),
+        ("call_metrics_v2", stored.call_metrics, len(CALL_METRICS_V2.fields)),
     ]))
 
 
@@ -304,12 +309,29 @@ def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------- dashboard measures
 
+def _summary(spark, folder) -> Stages:
+    """Stages whose role-section sums are checkpointed.
+
+    Dashboard measures read the call and role-section tables more than
+    once (a histogram and the calls it ranks, a baseline and the calls it
+    compares); checkpointing their common source in the shared checkpoint
+    folder runs the block pipeline once per measure and cuts the lineage.
+    """
+    checkpoint_root(spark)
+    stages = _stages(spark, folder)
+    summary = Stages(stages.transcripts, stages.resources, stages.labels, stages.inline_limit)
+    summary.__dict__.update({k: stages.__dict__[k] for k in ("vocabulary", "lexicon", "classifier")
+                             if k in stages.__dict__})
+    summary.__dict__["role_section_sums"] = stages.role_section_sums.checkpoint(eager=True)
+    return summary
+
+
 def _cm(spark, folder):
-    return _stages(spark, folder).call_metrics
+    return _summary(spark, folder).call_metrics
 
 
 def _rm(spark, folder):
-    return _stages(spark, folder).role_section_metrics
+    return _summary(spark, folder).role_section_metrics
 
 
 def slice_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,12 +411,12 @@ def top_swings(spark, folder):
 
 
 def company_quarter_panel(spark, folder):
-    s = _stages(spark, folder)
+    s = _summary(spark, folder)
     return R.company_quarter_panel(s.call_metrics, s.role_section_metrics)
 
 
 def qa_share_by_call(spark, folder):
-    s = _stages(spark, folder)
+    s = _summary(spark, folder)
     return R.qa_share_by_call(s.call_metrics, s.role_section_metrics)
 
 
