@@ -22,28 +22,14 @@ from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
-from calltone.session import checkpoint_root, new_run_folder, path_signature
+from calltone.session import checkpoint_root, new_run_folder
 from calltone.streaming import incremental as I
 from calltone.sources import landing
 
 
-_PLANS = {}
-
-
 def _stages(spark, folder, with_labels=True) -> Stages:
-    """The lazy stages over ``folder``, reused while its files are unchanged.
-
-    Only plans are kept, never data: reusing them saves building and
-    analysing the same expressions again for every table of a session.
-    """
-    names = ["transcripts", "finbert_labels"] + list(landing.RESOURCE_COLUMNS)
-    key = (id(spark), folder, with_labels) + tuple(path_signature(spark, f"{folder}/{n}.parquet") for n in names
-                                                   if with_labels or n != "finbert_labels")
-    if key not in _PLANS:
-        if len(_PLANS) > 16:
-            _PLANS.clear()
-        _PLANS[key] = Stages.from_folder(spark, folder, with_labels=with_labels)
-    return _PLANS[key]
+    """Fresh lazy stages over ``folder`` (resource models are cached per file version)."""
+    return Stages.from_folder(spark, folder, with_labels=with_labels)
 
 
 def _transcripts(spark, folder) -> DataFrame:
