@@ -52,16 +52,25 @@ def _kpis():
             wmean("finbert_avg_conf", "total_blocks").alias("confidence_weighted")]
 
 
+def kpis(cm: DataFrame, by=()) -> DataFrame:
+    """Calls, blocks and block-weighted scores and confidence, per ``by`` group (or overall)."""
+    if not by:
+        return cm.agg(*_kpis()).withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(0).cast("long")))
+    return cm.groupBy(*by).agg(*_kpis())
+
+
 def kpi_summary(cm: DataFrame) -> DataFrame:
-    return cm.agg(*_kpis()).withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(0).cast("long")))
+    return kpis(cm)
 
 
 def kpi_by_company(cm: DataFrame) -> DataFrame:
-    return cm.groupBy("symbol").agg(*_kpis())
+    return kpis(cm, ["symbol"])
 
 
-def sentiment_trend(cm: DataFrame) -> DataFrame:
-    return cm.groupBy("year", "quarter").agg(*_kpis()).orderBy("year", "quarter")
+def sentiment_trend(cm: DataFrame, by=()) -> DataFrame:
+    """The KPIs per fiscal quarter (and ``by``), in time order."""
+    keys = list(by) + ["year", "quarter"]
+    return kpis(cm, keys).orderBy(*keys)
 
 
 def _role_compare(rm: DataFrame, by) -> DataFrame:
@@ -78,9 +87,9 @@ def _role_compare(rm: DataFrame, by) -> DataFrame:
                     (F.col("mgmt_finbert") - F.col("analyst_finbert")).alias("finbert_gap"))
 
 
-def compare_roles(rm: DataFrame) -> DataFrame:
-    """Per company, management against analyst tone with the block-weighted gap."""
-    return _role_compare(rm, ["symbol"])
+def compare_roles(rm: DataFrame, by=("symbol",)) -> DataFrame:
+    """Per ``by`` group, management against analyst tone with the block-weighted gap."""
+    return _role_compare(rm, list(by))
 
 
 def role_gap_trend(rm: DataFrame) -> DataFrame:
@@ -88,16 +97,17 @@ def role_gap_trend(rm: DataFrame) -> DataFrame:
     return _role_compare(rm, ["year", "quarter"])
 
 
-def compare_sections(rm: DataFrame) -> DataFrame:
-    """Per company, Prepared Remarks against Q&A tone; differences are Q&A minus Prepared."""
+def compare_sections(rm: DataFrame, by=("symbol",)) -> DataFrame:
+    """Per ``by`` group, Prepared Remarks against Q&A tone; differences are Q&A minus Prepared."""
+    by = list(by)
     pr = F.col("section") == "Prepared Remarks"
     qa = F.col("section") == "Q&A"
-    g = rm.groupBy("symbol").agg(
+    g = rm.groupBy(*by).agg(
         _wmean_where(pr, "vader_mean", "blocks").alias("prepared_vader"),
         _wmean_where(qa, "vader_mean", "blocks").alias("qa_vader"),
         _wmean_where(pr, "finbert_mean", "blocks").alias("prepared_finbert"),
         _wmean_where(qa, "finbert_mean", "blocks").alias("qa_finbert"))
-    return g.select("symbol", "prepared_vader", "qa_vader",
+    return g.select(*by, "prepared_vader", "qa_vader",
                     (F.col("qa_vader") - F.col("prepared_vader")).alias("vader_diff"),
                     "prepared_finbert", "qa_finbert",
                     (F.col("qa_finbert") - F.col("prepared_finbert")).alias("finbert_diff"))
@@ -110,9 +120,9 @@ def _mix(cm: DataFrame, by) -> DataFrame:
     return g.unpivot(list(by), ["positive", "neutral", "negative"], "label", "share")
 
 
-def sentiment_mix(cm: DataFrame) -> DataFrame:
-    """Per company, weighted label shares in long form."""
-    return _mix(cm, ["symbol"])
+def sentiment_mix(cm: DataFrame, by=("symbol",)) -> DataFrame:
+    """Per ``by`` group, weighted label shares in long form."""
+    return _mix(cm, list(by))
 
 
 def sentiment_mix_trend(cm: DataFrame) -> DataFrame:
@@ -120,15 +130,16 @@ def sentiment_mix_trend(cm: DataFrame) -> DataFrame:
     return _mix(cm, ["year", "quarter"])
 
 
-def role_insights(rm: DataFrame) -> DataFrame:
-    """Per company and role, both scores and their difference from the company's all-role level."""
-    g = rm.groupBy("symbol", "speaker_role_v2").agg(
+def role_insights(rm: DataFrame, by=("symbol",)) -> DataFrame:
+    """Per ``by`` group and role, both scores and their difference from the group's all-role level."""
+    by = list(by)
+    g = rm.groupBy(*by, "speaker_role_v2").agg(
         F.sum("blocks").cast("long").alias("blocks"),
         F.sum(F.col("vader_mean") * F.col("blocks")).alias("_sv"),
         F.sum(F.col("finbert_mean") * F.col("blocks")).alias("_sf"))
-    company = Window.partitionBy("symbol")
+    company = Window.partitionBy(*by)
     return g.select(
-        "symbol", "speaker_role_v2", "blocks",
+        *by, "speaker_role_v2", "blocks",
         (F.col("_sv") / F.col("blocks")).alias("vader"),
         (F.col("_sv") / F.col("blocks") - F.sum("_sv").over(company) / F.sum("blocks").over(company))
         .alias("vader_delta"),
@@ -311,3 +322,24 @@ def qa_share_by_call(cm: DataFrame, rm: DataFrame) -> DataFrame:
     qa_blocks = F.coalesce(F.col("qa_blocks"), F.lit(0)).cast("long")
     return j.select(*CALL_KEY, "total_blocks", qa_blocks.alias("qa_blocks"),
                     (qa_blocks / F.col("total_blocks")).alias("qa_share"), "qa_finbert", "prepared_finbert")
+
+
+def management_under_questions(rm: DataFrame) -> DataFrame:
+    """Per call, management's tone in Prepared Remarks against its tone in Q&A.
+
+    One row per call with management blocks: their count, both scores in
+    each section (null when a section has no management block) and the
+    shift, Q&A minus Prepared Remarks.
+    """
+    mg = F.col("speaker_role_v2") == "management"
+    pr, qa = mg & (F.col("section") == "Prepared Remarks"), mg & (F.col("section") == "Q&A")
+    g = rm.where(mg).groupBy(*CALL_KEY).agg(
+        F.sum("blocks").cast("long").alias("mgmt_blocks"),
+        F.max(F.when(pr, F.col("vader_mean"))).alias("prepared_vader"),
+        F.max(F.when(qa, F.col("vader_mean"))).alias("qa_vader"),
+        F.max(F.when(pr, F.col("finbert_mean"))).alias("prepared_finbert"),
+        F.max(F.when(qa, F.col("finbert_mean"))).alias("qa_finbert"))
+    return g.select(*CALL_KEY, "mgmt_blocks", "prepared_vader", "qa_vader",
+                    (F.col("qa_vader") - F.col("prepared_vader")).alias("vader_shift"),
+                    "prepared_finbert", "qa_finbert",
+                    (F.col("qa_finbert") - F.col("prepared_finbert")).alias("finbert_shift"))

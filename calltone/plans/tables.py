@@ -364,6 +364,10 @@ def role_insights(spark, folder):
     return R.role_insights(_rm(spark, folder))
 
 
+def management_under_questions(spark, folder):
+    return R.management_under_questions(_rm(spark, folder))
+
+
 def gap_percentile(spark, folder):
     return R.gap_percentile(_cm(spark, folder))
 
