@@ -158,3 +158,43 @@ def approx_distinct_speakers(turns: DataFrame, rsd: float = 0.01) -> DataFrame:
     g = turns.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("turns"), F.approx_count_distinct("speaker", rsd).alias("speakers"))
     return g.withColumn("speakers", F.greatest(F.col("speakers"), F.lit(1)).cast("long"))
+
+
+def speaker_turnover(relabelled: DataFrame) -> DataFrame:
+    """Per company and fiscal quarter, analysts who joined, stayed on or left its calls.
+
+    Analysts are distinct speaker labels with the second-version analyst
+    role on the quarter's blocks.  ``returning`` were also on the previous
+    fiscal quarter's calls, ``new`` were not, ``departed`` were there before
+    but not now; the three are null when the company has no block in the
+    previous quarter.  Every step is a distinct set or an equi-join on
+    (symbol, period, speaker), so a company with many calls is spread over
+    the cluster like any other.
+    """
+    period = F.col("year") * 4 + F.col("quarter") - 1
+    keyed = relabelled.where(F.col("symbol").isNotNull() & F.col("year").isNotNull()
+                             & F.col("quarter").isNotNull()).withColumn("period", period)
+    quarters = keyed.select("symbol", "period").distinct()
+    analysts = (keyed.where(F.col("speaker_role_v2") == "analyst")
+                .select("symbol", "period", "speaker").distinct())
+    counts = analysts.groupBy("symbol", "period").agg(F.count(F.lit(1)).alias("analysts"))
+    prev = analysts.select("symbol", (F.col("period") + 1).alias("period"), "speaker")
+    returning = (analysts.join(prev, ["symbol", "period", "speaker"], "left_semi")
+                 .groupBy("symbol", "period").agg(F.count(F.lit(1)).alias("returning")))
+    departed = (prev.join(analysts, ["symbol", "period", "speaker"], "left_anti")
+                .groupBy("symbol", "period").agg(F.count(F.lit(1)).alias("departed")))
+    has_prev = quarters.select("symbol", (F.col("period") + 1).alias("period")).withColumn("_prev", F.lit(True))
+    out = (quarters.join(counts, ["symbol", "period"], "left")
+           .join(returning, ["symbol", "period"], "left")
+           .join(departed, ["symbol", "period"], "left")
+           .join(has_prev, ["symbol", "period"], "left"))
+    n = F.coalesce(F.col("analysts"), F.lit(0)).cast("long")
+    known = F.col("_prev").isNotNull()
+    ret = F.coalesce(F.col("returning"), F.lit(0)).cast("long")
+    return out.select(
+        "symbol", F.floor(F.col("period") / 4).cast("int").alias("year"),
+        (F.pmod(F.col("period"), F.lit(4)) + 1).cast("int").alias("quarter"),
+        n.alias("analysts"),
+        F.when(known, n - ret).alias("new"),
+        F.when(known, ret).alias("returning"),
+        F.when(known, F.coalesce(F.col("departed"), F.lit(0)).cast("long")).alias("departed"))

@@ -28,7 +28,7 @@ import ast
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from calltone.functions.shipping import ship_by_value
 from calltone.schemas import CALL_KEY
@@ -225,6 +225,3 @@ def quarantine_bad_payloads(transcripts: DataFrame) -> DataFrame:
     return (parsed.where(F.col("parsed.reason") != REASON_OK)
             .select(*keep, F.col("parsed.reason").alias("reason")))
 
-
-def payload_reason(parsed: Column) -> Column:
-    return parsed["reason"]

@@ -7,7 +7,7 @@ writes its output do so under a fresh folder below the session's
 checkpoint root and return what was stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from calltone.functions import rules
 from calltone.operators import audit as A
@@ -104,6 +104,11 @@ def role_changes_v1_v2(spark: SparkSession, folder: str) -> DataFrame:
     return B.role_changes_v1_v2(B.relabel_roles_v2(_stages(spark, folder, False).blocks))
 
 
+def speaker_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company quarter, analysts new to its calls, returning, and gone since the previous quarter."""
+    return A.speaker_turnover(B.relabel_roles_v2(_stages(spark, folder, False).blocks))
+
+
 def short_turn_drop_rate(spark: SparkSession, folder: str) -> DataFrame:
     return B.short_turn_drop_rate(_stages(spark, folder, False).cleaned_turns)
 

@@ -10,7 +10,6 @@ from calltone.operators import blocks as B
 from calltone.operators import scoring as S
 from calltone.plans.stages import Stages
 from calltone.schemas import BLOCKS, CALL_METRICS_V2, LEXICON_SCORED, SCORED, column_names
-from calltone.sources import landing
 from calltone.streaming import incremental as I
 from calltone.streaming.progress import UnsafeRestartError
 from tests.compare import assert_same_rows, rows_of
