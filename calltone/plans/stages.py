@@ -23,10 +23,25 @@ from calltone.sources import landing
 _MODELS = {}
 
 
-def _cached_models(spark: SparkSession, folder: str, build):
+class FolderResources:
+    """The resource tables of a folder, each read (and checked) on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def __getattr__(self, name):
+        if name not in landing.RESOURCE_COLUMNS:
+            raise AttributeError(name)
+        table = getattr(landing.load_resources(self._spark, self._folder, [name]), name)
+        setattr(self, name, table)
+        return table
+
+
+def _cached_models(spark: SparkSession, folder: str, inline_limit, build):
     """Vocabulary and scoring models of a resource folder, read once per session and file version."""
-    key = (id(spark), folder) + tuple(path_signature(spark, f"{folder}/{name}.parquet")
-                                      for name in landing.RESOURCE_COLUMNS)
+    key = (id(spark), folder, inline_limit) + tuple(path_signature(spark, f"{folder}/{name}.parquet")
+                                                    for name in landing.RESOURCE_COLUMNS)
     if key not in _MODELS:
         _MODELS.clear()
         _MODELS[key] = build()
@@ -48,12 +63,12 @@ class Stages:
         transcripts = landing.land_transcripts(spark, f"{folder}/transcripts.parquet")
         labels = (landing.land_classifier_labels(spark, f"{folder}/finbert_labels.parquet")
                   if with_labels else None)
-        stages = cls(transcripts, landing.load_resources(spark, folder), labels, inline_limit)
+        stages = cls(transcripts, FolderResources(spark, folder), labels, inline_limit)
 
         def build():
             return {"vocabulary": stages.vocabulary, "lexicon": stages.lexicon, "classifier": stages.classifier}
 
-        models = _cached_models(spark, folder, build)
+        models = _cached_models(spark, folder, inline_limit, build)
         if all(m.table is None for m in (models["lexicon"], models["classifier"])) and models["vocabulary"].inline:
             stages.__dict__.update(models)
         return stages

@@ -125,7 +125,7 @@ RESOURCE_COLUMNS = {
 def load_resources(spark: SparkSession, folder: str, names=None) -> Resources:
     """Read the resource tables stored as ``<folder>/<name>.parquet``."""
     names = names or list(RESOURCE_COLUMNS)
-    tables = {}
+    tables = {"stop_words": None, "lemmas": None}
     for name in names:
         df = spark.read.parquet(f"{folder}/{name}.parquet")
         tables[name] = validate_columns(df, RESOURCE_COLUMNS[name], name).select(*RESOURCE_COLUMNS[name])
