@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from calltone.operators import merge as M
+from calltone.operators import report as R
 
 from calltone.plans.stages import Stages
 from calltone.schemas import (CALL_KEY, CALL_METRICS_V1, CALL_METRICS_V2, ROLE_METRICS_V1,
@@ -110,3 +111,38 @@ def write_scored_partitions(scored: DataFrame, path: str, quarters=None) -> Data
      .partitionBy("year", "quarter").parquet(path))
     stored = scored.sparkSession.read.parquet(path)
     return stored.select(*scored.columns)
+
+
+def refresh_dashboard_measures(spark: SparkSession, dashboard_folder: str, output_folder: str) -> dict:
+    """Every dashboard measure from the stored call and role-section tables.
+
+    Reads ``call_metrics_v2`` and ``role_section_metrics_v2`` as written by
+    ``refresh_dashboard_tables`` (small tables: one row per call, or per call,
+    role and section) and writes one table per measure under
+    ``output_folder``.  Returns {measure name: stored DataFrame}.
+    """
+    calls = spark.read.parquet(f"{dashboard_folder}/call_metrics_v2")
+    roles = spark.read.parquet(f"{dashboard_folder}/role_section_metrics_v2")
+    measures = {
+        "add_call_key": R.add_call_key(calls),
+        "kpi_summary": R.kpi_summary(calls),
+        "kpi_by_company": R.kpi_by_company(calls),
+        "sentiment_trend": R.sentiment_trend(calls),
+        "compare_roles": R.compare_roles(roles),
+        "role_gap_trend": R.role_gap_trend(roles),
+        "compare_sections": R.compare_sections(roles),
+        "sentiment_mix": R.sentiment_mix(calls),
+        "sentiment_mix_trend": R.sentiment_mix_trend(calls),
+        "role_insights": R.role_insights(roles),
+        "gap_percentile": R.gap_percentile(calls),
+        "baseline_delta": R.baseline_delta(calls),
+        "qoq_momentum": R.qoq_momentum(calls),
+        "call_extremes": R.call_extremes(calls),
+        "confidence_band": R.confidence_band(calls),
+        "model_disagreement": R.model_disagreement(calls),
+        "top_swings": R.top_swings(calls),
+        "company_quarter_panel": R.company_quarter_panel(calls, roles),
+        "qa_share_by_call": R.qa_share_by_call(calls, roles),
+        "management_under_questions": R.management_under_questions(roles),
+    }
+    return {name: materialize(df, f"{output_folder}/{name}") for name, df in measures.items()}

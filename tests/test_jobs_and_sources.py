@@ -94,3 +94,17 @@ def test_merge_job_reports_counts(spark, folder, scratch_dir, caplog):
     message = " ".join(r.getMessage() for r in caplog.records)
     assert f"'scored': {stored.count()}" in message
     assert f"'classifier_labels': {stages.labels.count()}" in message
+
+
+def test_dashboard_then_measures_from_stored_tables(spark, folder, scratch_dir):
+    from calltone.__main__ import main
+    from calltone.operators import report as R
+
+    out, measures = os.path.join(scratch_dir, "dash"), os.path.join(scratch_dir, "measures")
+    assert main(["dashboard", "--input", folder, "--output", out]) == 0
+    assert main(["measures", "--dashboard", out, "--output", measures]) == 0
+    stages = Stages.from_folder(spark, folder)
+    stored = spark.read.parquet(os.path.join(measures, "qoq_momentum"))
+    assert_same_rows(stored, rows_of(R.qoq_momentum(stages.call_metrics)), stored.columns)
+    calls = spark.read.parquet(os.path.join(out, "call_metrics_v2"))
+    assert_same_rows(calls, rows_of(stages.call_metrics), column_names(CALL_METRICS_V2))
