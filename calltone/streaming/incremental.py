@@ -163,6 +163,16 @@ def current_call_metrics(spark: SparkSession, output: str) -> DataFrame:
     return newest.select(*CALL_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def compact_call_metrics(spark: SparkSession, output: str, snapshot: str) -> DataFrame:
+    """Write the current call table as one snapshot table at ``snapshot`` and return it.
+
+    Readers can then scan a plain table instead of resolving the log; the
+    log itself is left in place for the running stream.
+    """
+    current_call_metrics(spark, output).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 # ------------------------------------------------------ upserted blocks
 
 VERSION_COLS = ["_batch", "_version"]
@@ -201,6 +211,12 @@ def current_call_blocks(spark: SparkSession, output: str) -> DataFrame:
     return versions.join(chosen, CALL_ID + ["batch", "_version"], "left_semi").select(*column_names(BLOCKS))
 
 
+def compact_call_blocks(spark: SparkSession, output: str, snapshot: str) -> DataFrame:
+    """Write the current block table (one version per call) as a plain snapshot table."""
+    current_call_blocks(spark, output).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 def validate_transcript_folder(spark: SparkSession, folder: str, glob: str = None) -> None:
     reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
     validate_columns(reader.parquet(folder), TRANSCRIPTS_REQUIRED, "transcripts")

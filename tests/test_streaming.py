@@ -93,6 +93,8 @@ def test_streaming_call_metrics_equal_batch(spark, inputs, scratch_dir):
     I.streaming_call_metrics(spark, staging, out, ckpt, max_files=2)
     got = I.current_call_metrics(spark, out)
     assert_same_rows(got, rows_of(stages.call_metrics), column_names(CALL_METRICS_V2))
+    snapshot = I.compact_call_metrics(spark, out, os.path.join(scratch_dir, "snapshot"))
+    assert_same_rows(snapshot, rows_of(stages.call_metrics), column_names(CALL_METRICS_V2))
 
 
 def test_upsert_keeps_one_version_per_call(spark, inputs, scratch_dir):
