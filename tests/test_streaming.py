@@ -120,3 +120,24 @@ def test_upsert_keeps_one_version_per_call(spark, inputs, scratch_dir):
     assert set(by_call) == set(versions)
     for call, blocks in by_call.items():
         assert any(blocks == v for v in versions[call].values()), call
+
+
+class _UpDownModel:
+    """Made up for the test: counts of 'growth' and 'loss' as logits."""
+
+    labels = ["positive", "negative", "neutral"]
+
+    def logits(self, texts, max_tokens):
+        return [[t.split()[:max_tokens].count("growth"), t.split()[:max_tokens].count("loss"), 0.5] for t in texts]
+
+
+def test_model_labels_stream(spark, inputs, scratch_dir):
+    from calltone.operators.inference import classify_with_model
+    _, stages = inputs
+    blocks_dir = _blocks_folder(spark, stages, scratch_dir)
+    out, ckpt = os.path.join(scratch_dir, "labelled"), os.path.join(scratch_dir, "progress")
+    I.incremental_model_labels(spark, blocks_dir, out, ckpt, _UpDownModel, "up-down", max_files=2)
+    I.incremental_model_labels(spark, blocks_dir, out, ckpt, _UpDownModel, "up-down", max_files=2)
+    expected = rows_of(classify_with_model(stages.blocks, _UpDownModel, "up-down"))
+    cols = column_names(BLOCKS) + ["finbert_sentiment", "finbert_confidence"]
+    assert_same_rows(spark.read.parquet(out), expected, cols)
