@@ -115,13 +115,22 @@ def role_section_metrics_v2(sums: DataFrame) -> DataFrame:
     return sums.select(*CALL_KEY, "speaker_role_v2", "section", "blocks", *_means(sums))
 
 
-def role_metrics_v1(wsb: DataFrame) -> DataFrame:
-    """Per call and first-version role; ``blocks`` counts rows with a cleaned text."""
-    sums = (full_call_key(wsb).groupBy(*CALL_KEY, "speaker_role")
+def role_sums_v1(wsb: DataFrame) -> DataFrame:
+    """Weighted sums and the median per call and first-version role."""
+    return (full_call_key(wsb).groupBy(*CALL_KEY, "speaker_role")
             .agg(*_weighted_sums(F.col("has_text")), _median()))
+
+
+def role_metrics_v1_from_sums(sums: DataFrame) -> DataFrame:
+    """Per call and first-version role; ``blocks`` counts rows with a cleaned text."""
     return sums.select(*CALL_KEY, "speaker_role", "blocks", *_means(sums))
 
 
+def role_metrics_v1(wsb: DataFrame) -> DataFrame:
+    """Per call and first-version role; ``blocks`` counts rows with a cleaned text."""
+    return role_metrics_v1_from_sums(role_sums_v1(wsb))
+
+
 def _call_measures(sums: DataFrame, extra_aggs) -> DataFrame:
     rolled = sums.groupBy(*CALL_KEY).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS], *extra_aggs)
     return rolled

@@ -71,6 +71,7 @@ def refresh_v1_tables(spark: SparkSession, input_folder: str, output_folder: str
     stages = Stages.from_folder(spark, input_folder)
     blocks = materialize(stages.blocks, f"{output_folder}/blocks")
     stored = stages.with_blocks(blocks)
+    stored.__dict__["role_sums_v1"] = materialize(stored.role_sums_v1, f"{output_folder}/_role_sums_v1")
     role = materialize(stored.role_metrics_v1.select(*column_names(ROLE_METRICS_V1)),
                        f"{output_folder}/role_metrics_v1")
     stored.__dict__["role_metrics_v1"] = role

@@ -139,10 +139,15 @@ class Stages:
     def call_metrics(self) -> DataFrame:
         return MT.call_metrics_v2(self.role_section_sums)
 
+    @cached_property
+    def role_sums_v1(self) -> DataFrame:
+        return MT.role_sums_v1(self.weighted)
+
     @cached_property
     def role_metrics_v1(self) -> DataFrame:
-        return MT.role_metrics_v1(self.weighted)
+        return MT.role_metrics_v1_from_sums(self.role_sums_v1)
 
     @cached_property
     def call_metrics_v1(self) -> DataFrame:
-        return MT.call_metrics_v1(MT.call_measures(self.role_section_sums), MT.role_gaps_v1(self.role_metrics_v1))
+        """Call measures rolled up from the first-version role sums, gaps joined on the call key."""
+        return MT.call_metrics_v1(MT.call_measures(self.role_sums_v1), MT.role_gaps_v1(self.role_metrics_v1))
