@@ -1,4 +1,7 @@
-"""Hand-written edge cases for payload parsing, cleaning, roles, scores and metrics."""
+"""Hand-written edge cases for payload parsing, cleaning, roles, scores and metrics.
+
+All speaker names, firms, tickers and texts in this file are made up for the test.
+"""
 
 import datetime as dt
 

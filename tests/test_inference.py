@@ -1,4 +1,4 @@
-"""Batched model inference with a stand-in model that counts its calls."""
+"""Batched model inference with a stand-in model; texts are made up for the test."""
 
 from calltone.operators import inference as INF
 from tests.compare import rows_of

@@ -12,7 +12,7 @@ from calltone.schemas import CALL_METRICS_V2, ROLE_SECTION_METRICS_V2, TRANSCRIP
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
-# Field values chosen to hit every branch of the turn rules: falsy values of each type,
+# Field values (made up for the test) chosen to hit every branch of the turn rules: falsy values of each type,
 # blank and visible strings, and non-string truthy values.
 VALUES = st.sampled_from([None, "", " ", " \n", "​", "x", "Ann - CEO", 0, 1, 2.5, 0.0, True, False,
                           [], ["a"], {}, {"a": 1}])
