@@ -12,6 +12,11 @@ import sys
 from pyspark.sql import SparkSession
 
 
+# Session settings the jobs want unless the submitter chose otherwise: transcript payloads are
+# large, so Arrow batches to the payload parser stay small.
+JOB_DEFAULTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="calltone")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -37,6 +42,9 @@ def main(argv=None) -> int:
     from calltone.streaming import incremental
 
     spark = SparkSession.builder.appName(f"calltone-{args.command}").getOrCreate()
+    for key, value in JOB_DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
     if args.command == "dashboard":
         jobs.refresh_dashboard_tables(spark, args.input, args.output)
     elif args.command == "v1":
