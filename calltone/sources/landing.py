@@ -42,13 +42,27 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Timestamps in exchange files: pandas-style date and time, fraction only when present.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+# Options for CSV exports: a header line and quoted fields that may span lines.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+               "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "mode": "FAILFAST"}
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, required, what: str,
                   fmt: str = "parquet", **options) -> DataFrame:
     """Read ``path`` with a declared schema after checking required columns.
 
-    The presence check uses only the file footers (or CSV header); the data
-    is read lazily afterwards, so pruning and filter pushdown still apply.
+    The presence check uses only the file footers (or the CSV header); the
+    data is read lazily afterwards, so pruning and filter pushdown still
+    apply.  CSV files get ``CSV_OPTIONS`` unless overridden.
     """
+    if fmt == "csv":
+        options = {**CSV_OPTIONS, **options}
+        header = spark.read.format(fmt).options(**options).option("inferSchema", "false").load(path)
+        validate_columns(header, required, what)
+        return spark.read.format(fmt).options(**options).schema(schema).load(path)
     stored = spark.read.format(fmt).options(**options).load(path)
     validate_columns(stored, required, what)
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
@@ -86,16 +100,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     ``multiLine`` files cannot be split, so convert large ones to Parquet once
     and read that instead.
     """
-    return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').option("quote", '"')
-            .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-# Timestamps in exchange files: pandas-style date and time, fraction only when present.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 @dataclass(frozen=True)

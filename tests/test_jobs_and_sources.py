@@ -108,3 +108,17 @@ def test_dashboard_then_measures_from_stored_tables(spark, folder, scratch_dir):
     assert_same_rows(stored, rows_of(R.qoq_momentum(stages.call_metrics)), stored.columns)
     calls = spark.read.parquet(os.path.join(out, "call_metrics_v2"))
     assert_same_rows(calls, rows_of(stages.call_metrics), column_names(CALL_METRICS_V2))
+
+
+def test_land_transcripts_from_csv_export(spark, folder, scratch_dir):
+    from calltone.schemas import TRANSCRIPTS
+    from calltone.sources import export
+    landed = landing.land_transcripts(spark, f"{folder}/transcripts.parquet")
+    path = os.path.join(scratch_dir, "transcripts_csv")
+    export.export_csv(landed, path, ["symbol", "year", "quarter"], single_file=False)
+    back = landing.land_transcripts(spark, path, fmt="csv")
+    assert_same_rows(back, rows_of(landed), column_names(TRANSCRIPTS))
+    spark.read.parquet(f"{folder}/transcripts.parquet").drop("date").write.option("header", True) \
+        .csv(os.path.join(scratch_dir, "no_date"))
+    with pytest.raises(landing.MissingInputError, match="date"):
+        landing.land_transcripts(spark, os.path.join(scratch_dir, "no_date"), fmt="csv")
