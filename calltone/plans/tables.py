@@ -318,11 +318,18 @@ def _summary(spark, folder) -> Stages:
 
 
 def _cm(spark, folder):
-    return _summary(spark, folder).call_metrics
+    """The call table for a measure that reads it once (no checkpoint needed)."""
+    return _stages(spark, folder).call_metrics
 
 
 def _rm(spark, folder):
-    return _summary(spark, folder).role_section_metrics
+    """The role-section table for a measure that reads it once."""
+    return _stages(spark, folder).role_section_metrics
+
+
+def _cm_shared(spark, folder):
+    """The call table for a measure that reads it more than once, from checkpointed sums."""
+    return _summary(spark, folder).call_metrics
 
 
 def slice_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,19 +381,19 @@ def management_under_questions(spark, folder):
 
 
 def gap_percentile(spark, folder):
-    return R.gap_percentile(_cm(spark, folder))
+    return R.gap_percentile(_cm_shared(spark, folder))
 
 
 def approx_gap_percentile(spark, folder):
-    return R.approx_gap_percentile(_cm(spark, folder))
+    return R.approx_gap_percentile(_cm_shared(spark, folder))
 
 
 def baseline_delta(spark, folder):
-    return R.baseline_delta(_cm(spark, folder))
+    return R.baseline_delta(_cm_shared(spark, folder))
 
 
 def qoq_momentum(spark, folder):
-    return R.qoq_momentum(_cm(spark, folder))
+    return R.qoq_momentum(_cm_shared(spark, folder))
 
 
 def call_extremes(spark, folder):
@@ -402,7 +409,7 @@ def model_disagreement(spark, folder):
 
 
 def top_swings(spark, folder):
-    return R.top_swings(_cm(spark, folder))
+    return R.top_swings(_cm_shared(spark, folder))
 
 
 def company_quarter_panel(spark, folder):
