@@ -63,3 +63,26 @@ def test_metrics_do_not_depend_on_partitioning(spark, parts):
     assert_same_rows(shuffled.call_metrics, rows_of(base.call_metrics), column_names(CALL_METRICS_V2))
     assert_same_rows(shuffled.role_section_metrics, rows_of(base.role_section_metrics),
                      column_names(ROLE_SECTION_METRICS_V2))
+
+
+# Characters (made up for the test) whose lowercasing, width or whitespace class differ between
+# engines, mixed with disclaimer phrases and ordinary words.
+PIECES = st.sampled_from(["İ", "ß", "ſ", "K", "ﬁ", "é", "Ａ", "Σ", "ς", " ", " ", "\r", "\n", "\t",
+                          "\x1c", "​", "7", "%", "'", "-", " ", "Safe Harbor", "safe harbor",
+                          "Forward-Looking Statements", "forward looking statements", "growth", "Losses",
+                          "the", "and", "question", "ab", "abc", "ZZZ"])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(PIECES, max_size=25).map("".join), min_size=1, max_size=40))
+def test_cleaning_matches_the_rules(spark, texts):
+    from calltone.operators import blocks as B
+    from tests import brute_force as BF
+
+    stop, lemmas = ("the", "and"), {"losses": "loss"}
+    vocab = B.Vocabulary(stop_words=stop, lemmas=lemmas)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, raw_text string")
+    got = {r.i: (r.clean_text, r.block_length) for r in B.clean_block_text(df, vocab).collect()}
+    for i, t in enumerate(texts):
+        words = BF.clean(t, set(stop), lemmas)
+        assert got[i] == (" ".join(words), len(words)), repr(t)
