@@ -127,16 +127,25 @@ def _truthy(v: str, as_string: str) -> str:
     )
 
 
-def _turn_struct(x: str, i: str) -> str:
+def _item_fields(x: str, i: str) -> str:
+    """Each field of a list item extracted once: position, speaker, name, text, content."""
     def field(name):
         return f"try_variant_get({x}, '$.{name}', 'variant')"
 
-    speaker = (f"coalesce(nullif({_string_or_null(field('speaker'))}, ''), "
-               f"nullif({_string_or_null(field('name'))}, ''), '{UNKNOWN_SPEAKER}')")
-    text_s = _string_or_null(field("text"))
-    content_s = _string_or_null(field("content"))
-    raw = f"CASE WHEN {_truthy(field('text'), text_s)} THEN {text_s} ELSE {content_s} END"
-    return f"named_struct('block_idx', {i}, 'speaker', {speaker}, 'raw_text', {raw})"
+    return (f"named_struct('i', {i}, 'speaker', {_string_or_null(field('speaker'))}, "
+            f"'name', {_string_or_null(field('name'))}, 'text', {field('text')}, "
+            f"'content', {_string_or_null(field('content'))})")
+
+
+def _with_text_string(f: str) -> str:
+    return (f"named_struct('i', {f}.i, 'speaker', {f}.speaker, 'name', {f}.name, 'text', {f}.text, "
+            f"'text_s', {_string_or_null(f + '.text')}, 'content', {f}.content)")
+
+
+def _turn_struct(f: str) -> str:
+    speaker = f"coalesce(nullif({f}.speaker, ''), nullif({f}.name, ''), '{UNKNOWN_SPEAKER}')"
+    raw = f"CASE WHEN {_truthy(f + '.text', f + '.text_s')} THEN {f}.text_s ELSE {f}.content END"
+    return f"named_struct('block_idx', {f}.i, 'speaker', {speaker}, 'raw_text', {raw})"
 
 
 def _turn_list(v: str) -> str:
@@ -148,7 +157,9 @@ _VISIBLE = r"(?U)[^\\s\\x1c-\\x1f]"
 
 
 def _jvm_turns(v: str) -> str:
-    structs = f"transform({_turn_list(v)}, (x, i) -> {_turn_struct('x', 'i')})"
+    fields = f"transform({_turn_list(v)}, (x, i) -> {_item_fields('x', 'i')})"
+    strings = f"transform({fields}, f -> {_with_text_string('f')})"
+    structs = f"transform({strings}, g -> {_turn_struct('g')})"
     return f"filter({structs}, t -> t.raw_text RLIKE '{_VISIBLE}')"
 
 
