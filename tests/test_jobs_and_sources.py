@@ -1,6 +1,7 @@
 """Landing checks, CSV round trips, partition overwrites, large-dictionary join paths."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,21 @@ def test_land_transcripts_from_csv_export(spark, folder, scratch_dir):
         .csv(os.path.join(scratch_dir, "no_date"))
     with pytest.raises(landing.MissingInputError, match="date"):
         landing.land_transcripts(spark, os.path.join(scratch_dir, "no_date"), fmt="csv")
+
+
+def test_command_line_v1_and_stream(spark, folder, scratch_dir):
+    from calltone.__main__ import main
+    from calltone.schemas import BLOCKS, CALL_METRICS_V1
+
+    out = os.path.join(scratch_dir, "v1")
+    assert main(["v1", "--input", folder, "--output", out]) == 0
+    stages = Stages.from_folder(spark, folder)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "call_metrics_v1")), rows_of(stages.call_metrics_v1),
+                     column_names(CALL_METRICS_V1))
+    arriving = os.path.join(scratch_dir, "arriving")
+    os.makedirs(arriving)
+    shutil.copyfile(f"{folder}/transcripts.parquet", os.path.join(arriving, "part-0.parquet"))
+    blocks, ckpt = os.path.join(scratch_dir, "blocks"), os.path.join(scratch_dir, "ckpt")
+    args = ["blocks-stream", "--source", arriving, "--resources", folder, "--output", blocks, "--checkpoint", ckpt]
+    assert main(args) == 0 and main(args) == 0
+    assert_same_rows(spark.read.parquet(blocks), rows_of(stages.blocks), column_names(BLOCKS))
