@@ -343,3 +343,19 @@ def management_under_questions(rm: DataFrame) -> DataFrame:
                     (F.col("qa_vader") - F.col("prepared_vader")).alias("vader_shift"),
                     "prepared_finbert", "qa_finbert",
                     (F.col("qa_finbert") - F.col("prepared_finbert")).alias("finbert_shift"))
+
+
+def company_tone_volatility(cm: DataFrame) -> DataFrame:
+    """Per company, how much its quarterly tone moves: spread of the block-weighted quarter scores.
+
+    One row per symbol: quarters with calls, and for each score the sample
+    standard deviation across those quarters (null with one quarter) and
+    the range (largest minus smallest quarter).
+    """
+    q = company_quarters(cm)
+    return q.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("quarters"),
+        F.stddev_samp("finbert").alias("finbert_std"),
+        (F.max("finbert") - F.min("finbert")).alias("finbert_range"),
+        F.stddev_samp("vader").alias("vader_std"),
+        (F.max("vader") - F.min("vader")).alias("vader_range"))

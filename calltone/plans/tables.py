@@ -380,6 +380,10 @@ def management_under_questions(spark, folder):
     return R.management_under_questions(_rm(spark, folder))
 
 
+def company_tone_volatility(spark, folder):
+    return R.company_tone_volatility(_cm(spark, folder))
+
+
 def gap_percentile(spark, folder):
     return R.gap_percentile(_cm_shared(spark, folder))
 
