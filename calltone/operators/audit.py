@@ -160,7 +160,7 @@ def approx_distinct_speakers(turns: DataFrame, rsd: float = 0.01) -> DataFrame:
     return g.withColumn("speakers", F.greatest(F.col("speakers"), F.lit(1)).cast("long"))
 
 
-def speaker_turnover(relabelled: DataFrame) -> DataFrame:
+def speaker_turnover(relabelled: DataFrame, keep=None) -> DataFrame:
     """Per company and fiscal quarter, analysts who joined, stayed on or left its calls.
 
     Analysts are distinct speaker labels with the second-version analyst
@@ -169,14 +169,20 @@ def speaker_turnover(relabelled: DataFrame) -> DataFrame:
     but not now; the three are null when the company has no block in the
     previous quarter.  Every step is a distinct set or an equi-join on
     (symbol, period, speaker), so a company with many calls is spread over
-    the cluster like any other.
+    the cluster like any other.  ``keep`` (for example a checkpoint) is
+    applied to the small distinct set that every later step reads, so the
+    block pipeline under it runs once.
     """
     period = F.col("year") * 4 + F.col("quarter") - 1
-    keyed = relabelled.where(F.col("symbol").isNotNull() & F.col("year").isNotNull()
-                             & F.col("quarter").isNotNull()).withColumn("period", period)
-    quarters = keyed.select("symbol", "period").distinct()
-    analysts = (keyed.where(F.col("speaker_role_v2") == "analyst")
-                .select("symbol", "period", "speaker").distinct())
+    seen = (relabelled.where(F.col("symbol").isNotNull() & F.col("year").isNotNull()
+                             & F.col("quarter").isNotNull())
+            .select("symbol", period.alias("period"), "speaker",
+                    (F.col("speaker_role_v2") == "analyst").alias("is_analyst"))
+            .distinct())
+    if keep is not None:
+        seen = keep(seen)
+    quarters = seen.select("symbol", "period").distinct()
+    analysts = seen.where("is_analyst").select("symbol", "period", "speaker")
     counts = analysts.groupBy("symbol", "period").agg(F.count(F.lit(1)).alias("analysts"))
     prev = analysts.select("symbol", (F.col("period") + 1).alias("period"), "speaker")
     returning = (analysts.join(prev, ["symbol", "period", "speaker"], "left_semi")

@@ -106,7 +106,9 @@ def role_changes_v1_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def speaker_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per company quarter, analysts new to its calls, returning, and gone since the previous quarter."""
-    return A.speaker_turnover(B.relabel_roles_v2(_stages(spark, folder, False).blocks))
+    checkpoint_root(spark)
+    return A.speaker_turnover(B.relabel_roles_v2(_stages(spark, folder, False).blocks),
+                              keep=lambda df: df.checkpoint(eager=True))
 
 
 def short_turn_drop_rate(spark: SparkSession, folder: str) -> DataFrame:
