@@ -26,9 +26,16 @@ def merge_scores(lexicon_scored: DataFrame, labels: DataFrame, keys=BLOCK_KEY) -
     return joined.select(*cols, F.col("l.finbert_sentiment"), F.col("l.finbert_confidence"))
 
 
-def unmatched_blocks_and_labels(lexicon_scored: DataFrame, labels: DataFrame, keys=BLOCK_KEY) -> DataFrame:
-    """What the merge drops: blocks without a label and label rows without a block."""
+def unmatched_blocks_and_labels(lexicon_scored: DataFrame, labels: DataFrame, keys=BLOCK_KEY,
+                                keep=None) -> DataFrame:
+    """What the merge drops: blocks without a label and label rows without a block.
+
+    The block keys are read by both anti-joins; ``keep`` (for example a
+    checkpoint) is applied to them so the block pipeline runs once.
+    """
     b = lexicon_scored.select(*keys)
+    if keep is not None:
+        b = keep(b)
     l_ = labels.select(*keys)
     no_label = (b.alias("b").join(l_.alias("l"), null_safe_condition(b.alias("b"), l_.alias("l"), keys), "left_anti")
                 .withColumn("side", F.lit("block_without_label")))

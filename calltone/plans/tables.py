@@ -145,7 +145,8 @@ def merge_block_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_blocks_and_labels(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
-    return M.unmatched_blocks_and_labels(s.lexicon_scored, s.labels)
+    checkpoint_root(spark)
+    return M.unmatched_blocks_and_labels(s.blocks, s.labels, keep=lambda df: df.checkpoint(eager=True))
 
 
 # ------------------------------------------------------------------ metrics
