@@ -228,12 +228,12 @@ def refresh_v1_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_call_metrics_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_call_metrics_csv(spark, _stages(spark, folder).call_metrics,
+    return jobs.export_call_metrics_csv(spark, _summary(spark, folder).call_metrics,
                                         new_run_folder(spark, "call_metrics_csv"))
 
 
 def export_role_metrics_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_role_metrics_csv(spark, _stages(spark, folder).role_section_metrics,
+    return jobs.export_role_metrics_csv(spark, _summary(spark, folder).role_section_metrics,
                                         new_run_folder(spark, "role_metrics_csv"))
 
 
@@ -306,10 +306,11 @@ def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def _summary(spark, folder) -> Stages:
     """Stages whose role-section sums are checkpointed.
 
-    Dashboard measures read the call and role-section tables more than
-    once (a histogram and the calls it ranks, a baseline and the calls it
-    compares); checkpointing their common source in the shared checkpoint
-    folder runs the block pipeline once per measure and cuts the lineage.
+    Some measures read the call and role-section tables more than once (a
+    histogram and the calls it ranks, a baseline and the calls it compares),
+    and a sorted export reads its input twice (the range partitioner samples
+    it first); checkpointing their common source in the shared checkpoint
+    folder runs the block pipeline once and cuts the lineage.
     """
     checkpoint_root(spark)
     stages = _stages(spark, folder)
