@@ -141,3 +141,14 @@ def test_command_line_v1_and_stream(spark, folder, scratch_dir):
     args = ["blocks-stream", "--source", arriving, "--resources", folder, "--output", blocks, "--checkpoint", ckpt]
     assert main(args) == 0 and main(args) == 0
     assert_same_rows(spark.read.parquet(blocks), rows_of(stages.blocks), column_names(BLOCKS))
+
+
+def test_dashboard_rerun_overwrites(spark, folder, scratch_dir):
+    out = os.path.join(scratch_dir, "dash")
+    first = rows_of(jobs.refresh_dashboard_tables(spark, folder, out))
+    second = jobs.refresh_dashboard_tables(spark, folder, out)
+    assert_same_rows(second, first, column_names(CALL_METRICS_V2))
+    stages = Stages.from_folder(spark, folder)
+    stage_of = {"blocks": "blocks", "scored_blocks": "scored", "role_section_metrics_v2": "role_section_metrics"}
+    for table, stage in stage_of.items():
+        assert spark.read.parquet(os.path.join(out, table)).count() == getattr(stages, stage).count()
