@@ -152,7 +152,9 @@ def unmatched_blocks_and_labels(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ metrics
 
 def role_metrics_v1(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).role_metrics_v1.select(*column_names(ROLE_METRICS_V1))
+    """The first-version role table, written and read back."""
+    out = new_run_folder(spark, "role_metrics_v1")
+    return jobs.materialize(_stages(spark, folder).role_metrics_v1.select(*column_names(ROLE_METRICS_V1)), out)
 
 
 def role_gaps_v1(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,11 +162,16 @@ def role_gaps_v1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def call_metrics_v1(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).call_metrics_v1.select(*column_names(CALL_METRICS_V1))
+    """The first-version call table, written and read back."""
+    out = new_run_folder(spark, "call_metrics_v1")
+    return jobs.materialize(_stages(spark, folder).call_metrics_v1.select(*column_names(CALL_METRICS_V1)), out)
 
 
 def role_section_metrics_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).role_section_metrics.select(*column_names(ROLE_SECTION_METRICS_V2))
+    """The role-section table, written and read back."""
+    out = new_run_folder(spark, "role_section_metrics_v2")
+    return jobs.materialize(
+        _stages(spark, folder).role_section_metrics.select(*column_names(ROLE_SECTION_METRICS_V2)), out)
 
 
 def role_gaps_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +179,9 @@ def role_gaps_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def call_metrics_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).call_metrics.select(*column_names(CALL_METRICS_V2))
+    """The call-level dashboard table, written and read back."""
+    out = new_run_folder(spark, "call_metrics_v2")
+    return jobs.materialize(_stages(spark, folder).call_metrics.select(*column_names(CALL_METRICS_V2)), out)
 
 
 def label_distribution_v2(spark: SparkSession, folder: str) -> DataFrame:
