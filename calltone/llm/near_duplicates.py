@@ -2,10 +2,8 @@
 
 Words are runs of non-space characters in lower case.  Texts with equal word sequences form one
 *wording*, searched once whatever its number of copies.  Band hashes bring similar wordings
-together.  In each bucket every member is compared with one leader, so a bucket costs as many
-comparisons as it has members; then leaders are drawn again for members still in different
-classes, until nothing new is found.  A pair is linked when the Jaccard similarity of the two
-full n-gram sets reaches the threshold, and linked wordings form a class.
+together.  A pair is linked when the Jaccard similarity of the two full n-gram sets reaches the
+threshold, and linked wordings form a class.
 """
 
 import math
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from calltone.functions.shipping import ship_by_value
 from calltone.llm import sieve
-from calltone.llm.components import component_labels
+from calltone.llm.linking import link_through_buckets
 from calltone.llm.storage import read_table, stored
 
 ship_by_value(__name__)
@@ -29,7 +27,6 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
 MAX_HASHES = 128
-LATER_LEADERS = 8
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -123,33 +120,6 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, n: int, bands: int,
             .mapInPandas(run, f"`{id_col}` {id_type}, wording binary, size bigint, bands array<bigint>"))
 
 
-def _shared_buckets(wordings: DataFrame) -> DataFrame:
-    """(bucket, band, id, size) of the buckets that hold at least two wordings."""
-    banded = wordings.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
-    # The second join column gives each side an exchange of its own, which adaptive execution
-    # can split where one bucket holds a large share of all rows.
-    held = (banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("band").alias("band"))
-            .filter("n > 1").drop("n"))
-    return banded.join(held, ["bucket", "band"])
-
-
-def _candidates(buckets: DataFrame, labels: DataFrame, draws: range, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's members with its leader of each draw, where they are
-    not yet known to belong together and their sizes allow the threshold."""
-    members = (buckets.join(labels, "id", "left")
-               .select("bucket", "band", "id", "size", F.coalesce("label", "id").alias("label")))
-    who = F.struct("id", "size", "label")
-    leaders = (members.groupBy("bucket")
-               .agg(F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"),
-                    F.array(*(F.min_by(who, F.xxhash64("id", "bucket", F.lit(d))) for d in draws)).alias("leaders"))
-               .filter("low < high").select("bucket", "band", F.array_distinct("leaders").alias("leaders")))
-    return (members.join(leaders, ["bucket", "band"]).withColumn("leader", F.explode("leaders"))
-            .filter("label <> leader.label")
-            .filter(F.least("size", "leader.size") >= threshold * F.greatest("size", "leader.size"))
-            .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
-            .distinct())
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int,
               threshold: float) -> DataFrame:
     """``pairs`` (a, b) with their similarity, where it reaches the threshold."""
@@ -169,32 +139,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n:
             .filter(F.col("similarity") >= threshold))
 
 
-def _linked(wordings: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int,
-            threshold: float) -> tuple[DataFrame, DataFrame]:
-    """(verified links, class labels of the linked ids).
-
-    The first pass joins the bulk of each class through one leader per bucket.  Later passes try
-    ``LATER_LEADERS`` leaders for what is still apart, until a pass finds nothing; no pair is
-    verified twice.
-    """
-    buckets = stored(_shared_buckets(wordings), "near-buckets")
-    labels = wordings.select("id", F.col("id").alias("label")).limit(0)
-    links = tried = None
-    draws = range(1)
-    while True:
-        pairs = _candidates(buckets, labels, draws, threshold)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-candidates")
-        found = stored(_verified(pairs, docs, id_col, text_col, n, threshold), "near-links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty() and draws.start:
-            return links, labels
-        labels = component_labels(links.select("a", "b"))
-        draws = range(draws.stop, draws.stop + LATER_LEADERS)
-
-
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            n: int = NGRAM, threshold: float = THRESHOLD,
                            recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
@@ -215,7 +159,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                       .agg(F.min(id_col).alias("id"), F.min("size").alias("size"),
                            F.min_by("bands", id_col).alias("bands")),
                       "near-wordings")
-    links, labels = _linked(wordings, named, id_col, text_col, n, threshold)
+    banded = wordings.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
+    links, labels = link_through_buckets(
+        banded, lambda pairs: _verified(pairs, named, id_col, text_col, n, threshold), threshold)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("id"))
                .groupBy("id").agg(F.count("*").alias("n_links")))
     verdicts = (wordings.select("wording", "id").join(labels, "id", "left").join(degrees, "id", "left")
