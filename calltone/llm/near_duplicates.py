@@ -47,7 +47,7 @@ class _WordHashes(dict):
     """Hashes of words seen so far; emptied when full, and never shipped with its contents."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1 << 19:
+        if len(self) >= 1 << 17:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value
@@ -106,14 +106,12 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, n: int, bands: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch[text_col].fillna("")
-            sets = [ngram_hashes(t, n) for t in texts]
-            yield pd.DataFrame({
-                id_col: batch[id_col],
-                "wording": [xxhash.xxh3_128_digest(" ".join(t.lower().split())
-                                                   .encode("utf-8", "surrogatepass")) for t in texts],
-                "size": np.array([len(x) for x in sets], np.int64),
-                "bands": [band_hashes(x) for x in sets]})
+            rows = []
+            for text in batch[text_col].fillna(""):
+                grams = ngram_hashes(text, n)
+                words = " ".join(text.lower().split()).encode("utf-8", "surrogatepass")
+                rows.append((xxhash.xxh3_128_digest(words), len(grams), band_hashes(grams)))
+            yield pd.DataFrame(rows, columns=["wording", "size", "bands"]).assign(**{id_col: batch[id_col].values})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(id_col, text_col)
