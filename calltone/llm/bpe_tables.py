@@ -23,9 +23,9 @@ from calltone.llm.tokens import SPLIT_PATTERN, parse_ranks, shared_ranks, tokeni
 
 ship_by_value(__name__)
 
-KEPT_PIECES = 1_000_000
-BYTES_PER_QUERY = 2_000_000
-TEXTS_PER_STEP = 2_000
+KEPT_PIECES = 300_000
+BYTES_PER_QUERY = 1_000_000
+TEXTS_PER_STEP = 1_000
 
 #: `together`: all non-overlapping pairs of this merge in a piece may be contracted at once.
 MERGES_SQL = """
