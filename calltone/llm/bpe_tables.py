@@ -52,8 +52,9 @@ WITH RECURSIVE contracted AS (
               FROM contracted WINDOW along AS (ORDER BY position)) AS neighbours
         LEFT JOIN merges ON head = token AND tail = next_token AND piece = next_piece),
     lowest AS MATERIALIZED (
-        SELECT piece, min(merged) AS merged, arg_min(position, merged * 4294967296 + position) AS leftmost
-        FROM pairs WHERE merged IS NOT NULL GROUP BY piece),
+        SELECT piece, least_pair >> 32 AS merged, least_pair & 4294967295 AS leftmost
+        FROM (SELECT piece, min((merged::BIGINT << 32) + position) AS least_pair
+              FROM pairs WHERE merged IS NOT NULL GROUP BY piece)),
     hits AS (
         SELECT position, next_position, pairs.merged, together, leftmost,
                row_number() OVER (ORDER BY position) AS place,
@@ -68,11 +69,11 @@ WITH RECURSIVE contracted AS (
     FROM pairs SEMI JOIN lowest ON pairs.piece = lowest.piece
     LEFT JOIN chosen ON pairs.position = chosen.position
     WHERE pairs.position NOT IN (SELECT next_position FROM chosen)))
-SELECT contracted.piece, list(token ORDER BY position) AS ids
+SELECT contracted.piece, token
 FROM contracted
 JOIN (SELECT piece, max(step) AS step FROM contracted GROUP BY piece) AS final
   ON contracted.piece = final.piece AND contracted.step = final.step
-GROUP BY contracted.piece
+ORDER BY position
 """
 
 DECODE_SQL = """
@@ -117,10 +118,9 @@ class TokenTables:
             group = split[start:end]
             found = self._rows("bytes", ENCODE_SQL,
                                [self._of_byte[np.frombuffer(pieces[i], np.uint8)] for i in group])
-            lists = found["ids"].combine_chunks()
-            values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            for k, piece in enumerate(found["piece"].to_pylist()):
-                ids[group[piece]] = values[offsets[k]:offsets[k + 1]]
+            ends = np.cumsum(np.bincount(found["piece"].to_numpy(), minlength=len(group)))
+            for i, own in zip(group, np.split(found["token"].to_numpy(), ends[:-1])):
+                ids[i] = own
             start = end
         return ids
 
