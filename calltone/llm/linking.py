@@ -27,7 +27,11 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
 def _candidates(buckets: DataFrame, labels: DataFrame, draws: range, threshold: float) -> DataFrame:
     """Distinct pairs (a, b) of a bucket's members with its leader of each draw, where they are
-    not yet known to belong together and their sizes allow the threshold."""
+    not yet known to belong together and their sizes allow the threshold.
+
+    Members of the class that most leaders of a bucket belong to are not compared with outsiders;
+    the outsiders are compared with them, so the pairs grow with the outsiders alone.
+    """
     members = (buckets.join(labels, "id", "left")
                .select("bucket", "band", "id", "size", F.coalesce("label", "id").alias("label")))
     who = F.struct("id", "size", "label")
@@ -35,7 +39,11 @@ def _candidates(buckets: DataFrame, labels: DataFrame, draws: range, threshold:
                .agg(F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"),
                     F.array(*(F.min_by(who, F.xxhash64("id", "bucket", F.lit(d))) for d in draws)).alias("leaders"))
                .filter("low < high").select("bucket", "band", F.array_distinct("leaders").alias("leaders")))
-    return (members.join(leaders, ["bucket", "band"]).withColumn("leader", F.explode("leaders"))
+    votes = F.transform("leaders", lambda one: F.struct(
+        F.size(F.filter("leaders", lambda other: other["label"] == one["label"])), one["label"].alias("label")))
+    leaders = leaders.withColumn("main", F.array_max(votes)["label"])
+    return (members.join(leaders, ["bucket", "band"]).filter("label <> main")
+            .withColumn("leader", F.explode("leaders"))
             .filter("label <> leader.label")
             .filter(F.least("size", "leader.size") >= threshold * F.greatest("size", "leader.size"))
             .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
