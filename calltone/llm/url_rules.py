@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,13 +103,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
               .select("key", "host", "path", "verdict", empty_row.alias("row"),
                       F.explode(ranges_of("key")).alias("range")))
 
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stack: list[_Level] = []
         at = None
         for batch in batches:
             found = []
-            for key, host, path, verdict, range_no in zip(batch["key"], batch["host"], batch["path"],
-                                                          batch["verdict"], batch["range"]):
+            columns = (batch.column(name).to_pylist() for name in ("key", "host", "path", "verdict", "range"))
+            for key, host, path, verdict, range_no in zip(*columns):
                 if range_no != at:
                     stack, at = [], range_no
                 while stack and not key.startswith(stack[-1].key):
@@ -126,14 +127,16 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
                             best = hit
                             break
                 found.append(best or (None, default))
-            urls_only = batch[batch["verdict"].isna()]
-            yield pd.DataFrame({"row": urls_only["row"], "host": urls_only["host"], "path": urls_only["path"],
-                                "rule": [rule for rule, _ in found], "verdict": [v for _, v in found]})
+            kept = batch.filter(batch.column("verdict").is_null())
+            yield pa.RecordBatch.from_arrays(
+                [*(kept.column(name) for name in ("row", "host", "path")),
+                 *(pa.array(values, pa.string()) for values in ([r for r, _ in found], [v for _, v in found]))],
+                names=["row", "host", "path", "rule", "verdict"])
 
     schema = f"row {keyed.schema['row'].dataType.simpleString()}, host string, path string, rule string, verdict string"
     return (events.unionByName(starts).repartition(ranges, "range")
             .sortWithinPartitions("range", "key", F.col("verdict").isNull())
-            .mapInPandas(sweep, schema)
+            .mapInArrow(sweep, schema)
             .select("row.*", "host", "path", "rule", "verdict"))
 
 
