@@ -4,11 +4,10 @@
 the wrapper keys, serialized as JSON or as a Python literal.  JSON payloads
 are parsed on the JVM into a Variant.  Only payloads the JSON parser
 rejects (Python literals, and JSON the Variant builder refuses) are sent,
-Arrow-batched, to a small Python helper that applies the same rules with
-the standard library.  Both paths produce the same struct, so the rest of
-the plan is one set of built-in expressions.
+Arrow-batched, to a small Python helper that turns their list items into
+JSON.  One set of built-in expressions then picks the turns.
 
-Rules, shared by both paths:
+Rules:
 
 * the payload is parsed as JSON, else as a Python literal; null, empty or
   unparsable gives no turns;
@@ -25,6 +24,7 @@ Rules, shared by both paths:
 """
 
 import ast
+import contextlib
 import json
 
 import pandas as pd
@@ -58,55 +58,41 @@ REASON_OK = "ok"
 
 # ---------------------------------------------------------------- Python side
 
-def parse_payload(text):
-    """(reason, turns) for one serialized payload, by the module's rules."""
-    if text is None:
-        return REASON_NULL, None
-    try:
-        obj = json.loads(text)
-    except Exception:
-        try:
-            obj = ast.literal_eval(text)
-        except Exception:
-            return REASON_UNPARSABLE, None
-    items = None
-    if isinstance(obj, list):
-        items = obj
-    elif isinstance(obj, dict):
-        for key in WRAPPER_KEYS:
-            if isinstance(obj.get(key), list):
-                items = obj[key]
-                break
-    if items is None:
-        return REASON_NO_LIST, None
-    turns = []
-    for idx, item in enumerate(items):
-        if not isinstance(item, dict):
-            continue
-        speaker = UNKNOWN_SPEAKER
-        for key in ("speaker", "name"):
-            value = item.get(key)
-            if isinstance(value, str) and value:
-                speaker = value
-                break
-        raw = item.get("text") or item.get("content")
-        if isinstance(raw, str) and raw.strip():
-            turns.append({"block_idx": idx, "speaker": speaker, "raw_text": raw})
-    return (REASON_OK if turns else REASON_NO_TURNS), turns
-
-
-@F.pandas_udf(PARSED)
-def _parse_payloads_in_python(payloads: pd.Series) -> pd.DataFrame:
-    reasons, turns = [], []
-    for text in payloads:
-        if text is None:
-            reasons.append(None)
-            turns.append(None)
-            continue
-        reason, found = parse_payload(text)
-        reasons.append(reason)
-        turns.append(found)
-    return pd.DataFrame({"reason": reasons, "turns": turns})
+ITEMS = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("items", T.ArrayType(T.StringType())),
+])
+
+
+def _as_json_value(value):
+    """``value`` with everything but text, lists, objects and null reduced to its truth value.
+
+    The turn rules only ask whether such values are empty.  Tuples are not lists to them.
+    """
+    if isinstance(value, dict):
+        return {key: _as_json_value(v) for key, v in value.items() if isinstance(key, str)}
+    if isinstance(value, list):
+        return [_as_json_value(v) for v in value]
+    return value if value is None or isinstance(value, str) else bool(value)
+
+
+def literal_items(payload: str):
+    """(readable, items): the payload's list of turns, each item as JSON for the JVM rules."""
+    for read in (json.loads, ast.literal_eval):
+        with contextlib.suppress(Exception):
+            value = read(payload)
+            break
+    else:
+        return False, None
+    places = [value, *map(value.get, WRAPPER_KEYS)] if isinstance(value, dict) else [value]
+    lists = [place for place in places if isinstance(place, list)]
+    return True, [json.dumps(_as_json_value(item)) for item in lists[0]] if lists else None
+
+
+@F.pandas_udf(ITEMS)
+def _literal_items(payloads: pd.Series) -> pd.DataFrame:
+    found = [(None, None) if text is None else literal_items(text) for text in payloads]
+    return pd.DataFrame(found, columns=["readable", "items"])
 
 
 # ------------------------------------------------------------------- JVM side
@@ -149,15 +135,16 @@ def _turn_struct(f: str) -> str:
 
 
 def _turn_list(v: str) -> str:
-    paths = ["'$'"] + [f"'$.{k}'" for k in WRAPPER_KEYS]
+    """The payload's list; ``v`` holds the payload as first element of an array."""
+    paths = ["'$[0]'"] + [f"'$[0].{k}'" for k in WRAPPER_KEYS]
     return "coalesce(" + ", ".join(f"try_variant_get({v}, {p}, 'array<variant>')" for p in paths) + ")"
 
 
 _VISIBLE = r"(?U)[^\\s\\x1c-\\x1f]"
 
 
-def _jvm_turns(v: str) -> str:
-    fields = f"transform({_turn_list(v)}, (x, i) -> {_item_fields('x', 'i')})"
+def _jvm_turns(items: str) -> str:
+    fields = f"transform({items}, (x, i) -> {_item_fields('x', 'i')})"
     strings = f"transform({fields}, f -> {_with_text_string('f')})"
     structs = f"transform({strings}, g -> {_turn_struct('g')})"
     return f"filter({structs}, t -> t.raw_text RLIKE '{_VISIBLE}')"
@@ -169,20 +156,24 @@ def parse_payloads(df: DataFrame, payload_col: str = "structured_content", out_c
     ``reason`` is ok, null, unparsable, no_list or no_turns.
     """
     payload = F.col(payload_col)
-    with_variant = df.withColumn("_payload_v", F.expr(f"try_parse_json(`{payload_col}`)"))
-    fallback = _parse_payloads_in_python(
-        F.when(F.col("_payload_v").isNull() & payload.isNotNull(), payload))
-    jvm_list = F.expr(_turn_list("_payload_v"))
-    jvm_turns = F.expr(_jvm_turns("_payload_v"))
-    staged = with_variant.withColumn("_fallback", fallback)
-    jvm_reason = (F.when(jvm_list.isNull(), REASON_NO_LIST)
-                  .when(F.size(jvm_turns) == 0, REASON_NO_TURNS)
-                  .otherwise(REASON_OK))
-    parsed = F.when(payload.isNull(), F.struct(F.lit(REASON_NULL).alias("reason"),
-                                               F.lit(None).cast(T.ArrayType(TURN)).alias("turns")))
-    parsed = (parsed.when(F.col("_payload_v").isNull(), F.col("_fallback"))
-              .otherwise(F.struct(jvm_reason.alias("reason"), jvm_turns.alias("turns"))))
-    return staged.withColumn(out_col, parsed).drop("_payload_v", "_fallback")
+    # The JSON parser stops after the first value.  With a closing element behind the payload, it
+    # also has to accept whatever follows that value.
+    closed = f"try_parse_json(concat('[', `{payload_col}`, ',\"end\"]'))"
+    staged = (df.withColumn("_closed", F.expr(closed))
+              .withColumn("_payload_v", F.expr("CASE WHEN try_variant_get(_closed, '$[1]', 'string') = 'end' "
+                                               "AND try_variant_get(_closed, '$[2]', 'variant') IS NULL "
+                                               "THEN _closed END")))
+    literal = _literal_items(F.when(F.col("_payload_v").isNull() & payload.isNotNull(), payload))
+    staged = staged.withColumn("_literal", literal).withColumn("_items", F.expr(
+        f"coalesce({_turn_list('_payload_v')}, transform(_literal.items, x -> try_parse_json(x)))"))
+    turns = F.expr(_jvm_turns("_items"))
+    reason = (F.when(payload.isNull(), REASON_NULL)
+              .when(F.col("_payload_v").isNull() & ~F.col("_literal.readable"), REASON_UNPARSABLE)
+              .when(F.col("_items").isNull(), REASON_NO_LIST)
+              .when(F.size(turns) == 0, REASON_NO_TURNS)
+              .otherwise(REASON_OK))
+    return (staged.withColumn(out_col, F.struct(reason.alias("reason"), turns.alias("turns")))
+            .drop("_closed", "_payload_v", "_literal", "_items"))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:

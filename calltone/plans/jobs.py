@@ -92,9 +92,6 @@ def export_role_metrics_csv(spark: SparkSession, roles: DataFrame, path: str) ->
     return export.read_csv_export(spark, path, ROLE_SECTION_METRICS_V2)
 
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def write_scored_partitions(scored: DataFrame, path: str, quarters=None) -> DataFrame:
     """Store scored blocks partitioned by fiscal year and quarter.
 
@@ -106,7 +103,7 @@ def write_scored_partitions(scored: DataFrame, path: str, quarters=None) -> Data
     rows = scored
     if quarters:
         cond = reduce(lambda a, b: a | b,
-                      [(F.col("year") == y) & (F.col("quarter") == q) for y, q in quarters])
+                      [F.col("year").eqNullSafe(y) & F.col("quarter").eqNullSafe(q) for y, q in quarters])
         rows = scored.where(cond)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "quarter").parquet(path))

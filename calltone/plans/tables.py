@@ -22,7 +22,7 @@ from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
-from calltone.session import checkpoint_root, new_run_folder
+from calltone.session import checkpoint_root, list_children, new_run_folder
 from calltone.streaming import incremental as I
 from calltone.sources import landing
 
@@ -253,24 +253,30 @@ def partitioned_scored_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------- incremental jobs
 
-TRANSCRIPT_FILES = "transcripts*.parquet"
+def _transcript_files(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """(folder, name pattern) of the transcript files: one file, or a table of part files."""
+    table = f"{folder}/transcripts.parquet"
+    is_folder = any(name != "transcripts.parquet" for name in list_children(spark, table))
+    return (table, "*.parquet") if is_folder else (folder, "transcripts*.parquet")
 
 
 def incremental_speaker_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks built by the streaming job from the transcript files of ``folder``."""
     run = new_run_folder(spark, "incremental_blocks")
-    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
+    source, pattern = _transcript_files(spark, folder)
+    I.validate_transcript_folder(spark, source, pattern)
     stages = _stages(spark, folder, False)
-    I.incremental_speaker_blocks(spark, folder, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
-                                 glob=TRANSCRIPT_FILES)
+    I.incremental_speaker_blocks(spark, source, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
+                                 glob=pattern)
     return spark.read.parquet(f"{run}/blocks").select(*column_names(BLOCKS))
 
 
 def _stream_blocks(spark, folder, run):
     stages = _stages(spark, folder, False)
-    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
-    I.incremental_speaker_blocks(spark, folder, f"{run}/blocks", f"{run}/blocks_progress", stages.vocabulary,
-                                 glob=TRANSCRIPT_FILES)
+    source, pattern = _transcript_files(spark, folder)
+    I.validate_transcript_folder(spark, source, pattern)
+    I.incremental_speaker_blocks(spark, source, f"{run}/blocks", f"{run}/blocks_progress", stages.vocabulary,
+                                 glob=pattern)
     return stages
 
 
@@ -306,7 +312,7 @@ def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
     stages = _stages(spark, folder, False)
     I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
     I.upsert_call_blocks(spark, folder, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
-                         glob=TRANSCRIPT_FILES)
+                         glob=pattern)
     return I.current_call_blocks(spark, f"{run}/blocks")
 
 

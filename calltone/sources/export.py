@@ -26,6 +26,7 @@ def export_csv(df: DataFrame, path: str, order_by, single_file: bool = True) ->
         ordered = ordered.coalesce(1)
     (ordered.write.mode("overwrite")
      .option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
 

@@ -15,6 +15,7 @@ from calltone.operators import metrics as MT
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
 from calltone.schemas import TRANSCRIPTS, CLASSIFIER_LABELS
+from tests import brute_force as BF
 from tests.compare import rows_of
 
 DATE = dt.datetime(2021, 2, 3, 16, 30)
@@ -58,15 +59,22 @@ def test_unicode_whitespace_text_is_blank(spark):
     assert turns(spark, payload) == [(1, "B", "​")]
 
 
-def test_jvm_and_python_paths_agree(spark):
+def test_turns_follow_the_rules(spark):
     payloads = ['[{"speaker": "A", "text": "x"}, 3, {"name": "B", "content": "y"}]',
                 '{"blocks": [{"speaker": null, "text": "z"}], "a": {"b": [1]}}',
                 '[{"text": [], "content": "e"}, {"text": {}, "content": "f"}, {"text": false, "content": "g"}]',
                 '[{"text": {"a": 1}, "content": "h"}, {"text": [1], "content": "i"}, {"text": 0.0, "content": "j"}]']
     for p in payloads:
-        reason, found = TU.parse_payload(p)
-        expected = [(t["block_idx"], t["speaker"], t["raw_text"]) for t in found or []]
-        assert turns(spark, p) == expected, p
+        assert turns(spark, p) == BF.turns_of(p)[1], p
+
+
+def test_text_after_the_payload_makes_it_unparsable(spark):
+    item = '[{"speaker": "A", "text": "hello"}]'
+    payloads = [f"{item} junk", f"{item} {item}", f'{item}, "end"', f"{item},", item]
+    got = TU.parse_payloads(transcripts(spark, payloads)).select("structured_content", "parsed.reason").collect()
+    assert {r[0]: r[1] for r in got} == {
+        f"{item} junk": "unparsable", f"{item} {item}": "unparsable", f'{item}, "end"': "no_list",
+        f"{item},": "no_list", item: "ok"}  # the Python reader takes a trailing comma for a tuple
 
 
 def test_quarantine_reasons(spark):

@@ -10,7 +10,7 @@ from calltone.plans import jobs
 from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED, ROLE_SECTION_METRICS_V2,
                               SCORED, column_names)
-from calltone.sources import landing
+from calltone.sources import export, landing
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -152,3 +152,12 @@ def test_dashboard_rerun_overwrites(spark, folder, scratch_dir):
     stage_of = {"blocks": "blocks", "scored_blocks": "scored", "role_section_metrics_v2": "role_section_metrics"}
     for table, stage in stage_of.items():
         assert spark.read.parquet(os.path.join(out, table)).count() == getattr(stages, stage).count()
+
+
+def test_csv_export_keeps_spaces_quotes_and_line_breaks(spark, scratch_dir):
+    schema = "name string, n int"
+    names = ["Acme", " Acme", "Acme ", "  ", 'A "b", c', "two\nlines"]  # made up for the test
+    df = spark.createDataFrame([(name, i) for i, name in enumerate(names)], schema)
+    export.export_csv(df, f"{scratch_dir}/out", ["n"])
+    back = export.read_csv_export(spark, f"{scratch_dir}/out", df.schema)
+    assert [r.name for r in back.orderBy("n").collect()] == names

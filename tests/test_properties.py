@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from calltone.operators import turns as TU
 from calltone.plans.stages import Stages
 from calltone.schemas import CALL_METRICS_V2, ROLE_SECTION_METRICS_V2, TRANSCRIPTS, column_names
+from tests import brute_force as BF
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -46,11 +47,10 @@ def test_jvm_and_python_rules_agree(spark, batch):
     assert len(got) == len(texts)
     by_text = {r.structured_content: r.parsed for r in got}
     for t in texts:
-        reason, found = TU.parse_payload(t)
+        reason, found = BF.turns_of(t)
         parsed = by_text[t]
         assert parsed.reason == reason, t
-        expected = [(x["block_idx"], x["speaker"], x["raw_text"]) for x in found or []]
-        assert [(x.block_idx, x.speaker, x.raw_text) for x in parsed.turns or []] == expected, t
+        assert [(x.block_idx, x.speaker, x.raw_text) for x in parsed.turns or []] == found, t
 
 
 @pytest.mark.parametrize("parts", [1, 7])
