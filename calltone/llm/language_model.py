@@ -41,6 +41,17 @@ def _unpacked(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, whose high bytes are mostly zero and stand together."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return _packed(steps.view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpacked(data, "u1").reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -75,7 +86,7 @@ def document_blocks(docs: DataFrame, id_col: str, text_col: str, training: Colum
         flat = place[flat]
         known = np.bincount(flat[np.repeat(np.array(flags, bool), lengths)], minlength=len(order))
         return {"block": number, "ids": ids, "training": flags, "lengths": lengths,
-                "n_words": len(order), "n_tokens": len(flat), "words": _packed(hashes[order]),
+                "n_words": len(order), "n_tokens": len(flat), "words": _packed_keys(hashes[order]),
                 "counts": _packed(known.astype(np.int64)), "tokens": _packed(flat)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,7 +115,7 @@ def _slices(block: int, shards: int, keys: np.ndarray, **columns: np.ndarray) ->
     """Rows (shard, block, keys, ...) of sorted keys, cut where the shard of a hash changes."""
     edges = np.searchsorted(keys, np.array([(i << 64) // shards for i in range(1, shards)], np.uint64))
     cuts = [0, *edges.tolist(), len(keys)]
-    return pd.DataFrame([{"shard": i, "block": block, "keys": _packed(keys[a:b])}
+    return pd.DataFrame([{"shard": i, "block": block, "keys": _packed_keys(keys[a:b])}
                          | {name: _packed(values[a:b]) for name, values in columns.items()}
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
 
@@ -125,7 +136,10 @@ def _evidence(context: np.ndarray, word: np.ndarray, pair: np.ndarray) -> bytes:
 def _answers(requests: DataFrame, kind: int) -> DataFrame:
     """Corpus totals of each request's keys, in the order of the keys."""
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [_unpacked(k, "u8") for k in rows["keys"]]
+        if key[0] < 0:  # evidence of pairs counted in their blocks
+            return pd.DataFrame([{"block": -1, "kind": kind, "shard": key[0], "totals": b"", "n_tokens": 0, "n_types": 0,
+                                  "evidence": data} for data in rows["keys"]])
+        keys = [_unpacked_keys(k) for k in rows["keys"]]
         distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         counts = np.concatenate([_unpacked(c, "i8") for c in rows["counts"]])
         totals = np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
@@ -153,7 +167,7 @@ class _Pairs:
     """Distinct (context, word) pairs of a block with their training counts."""
 
     def __init__(self, row: pd.Series, word_totals: np.ndarray):
-        words, self.tokens = _unpacked(row["words"], "u8"), _unpacked(row["tokens"], "i4")
+        words, self.tokens = _unpacked_keys(row["words"]), _unpacked(row["tokens"], "i4")
         lengths, flags = np.array(row["lengths"]), np.array(row["training"], bool)
         end = np.searchsorted(words, np.uint64(xxhash.xxh3_64_intdigest(b"")))
         before = np.concatenate([[end], self.tokens[:-1]])  # a document starts after an end
@@ -169,7 +183,7 @@ class _Pairs:
 
 
 def _pair_requests(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
-    """Requests for the pairs of each block; shard -1 has the evidence of pairs counted in place."""
+    """Requests for the pairs of each block; negative shards have the evidence of pairs counted in place."""
     def ask(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         columns = ["shard", "block", "keys", "counts", "context", "word"]
         if block.empty:
@@ -180,9 +194,10 @@ def _pair_requests(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFr
         asked = pairs.asked
         here = np.ones(len(pairs.counts), bool)
         here[asked] = False
-        own = {"shard": -1, "block": int(block["block"].iloc[0]), "counts": b"", "context": b"", "word": b"",
+        number = int(block["block"].iloc[0])
+        own = {"shard": -1 - number % shards, "block": number, "counts": b"", "context": b"", "word": b"",
                "keys": _evidence(context[here], word[here], pairs.counts[here])}
-        return pd.concat([pd.DataFrame([own]), _slices(own["block"], shards, pairs.keys, counts=pairs.counts[asked],
+        return pd.concat([pd.DataFrame([own]), _slices(number, shards, pairs.keys, counts=pairs.counts[asked],
                                                        context=context[asked], word=word[asked])])[columns]
 
     return (blocks.groupBy("block").cogroup(answers.filter("block >= 0").groupBy("block"))
@@ -242,16 +257,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield _slices(row.block, word_shards, _unpacked(row.words, "u8"), counts=_unpacked(row.counts, "i8"))
+                yield _slices(row.block, word_shards, _unpacked_keys(row.words), counts=_unpacked(row.counts, "i8"))
 
     words = stored(_answers(blocks.select("block", "words", "counts")
                             .mapInPandas(ask, "shard int, block bigint, keys binary, counts binary"), 1), "lm-words")
     n_tokens, n_types = (n or 0 for n in words.agg(F.sum("n_tokens"), F.sum("n_types")).first())
-    requests = stored(_pair_requests(blocks, words, pair_shards), "lm-pairs")
-    pairs = stored(_answers(requests.filter("shard >= 0"), 2), "lm-pair-counts")
-    evidence = (requests.filter("shard < 0").select(F.col("keys").alias("evidence"))
-                .unionByName(pairs.filter("block < 0").select("evidence")))
-    weights = learn_weights(_gathered(evidence), n_tokens, n_types)
+    pairs = stored(_answers(_pair_requests(blocks.drop("ids"), words, pair_shards), 2), "lm-pair-counts")
+    weights = learn_weights(_gathered(pairs.filter("block < 0").select("evidence")), n_tokens, n_types)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
