@@ -1,85 +1,31 @@
-"""Dictionary lookups on token arrays.
+"""Dictionary lookups on token arrays, inside the row and the same for every size.
 
-Resource tables (stop words, lemmas, lexicon, classifier weights) are small
-and fixed in practice.  When a table has at most ``INLINE_LIMIT`` rows it is
-read once (the read itself is capped at that bound) and compiled into the
-expression: membership is a hash-set test (``isin`` becomes ``InSet``) and
-the value lookup only runs on hits.  Larger tables go through
-``*_by_join`` operators, which explode tokens and join them to the table,
-letting the planner broadcast it only when its size allows.
+A dictionary (stop words, lemmas, lexicon, classifier weights) is the vocabulary of a language or
+a model, so it does not grow with the transcripts.  It is read once and travels with the plan as
+an array of small maps, one for each remainder of the token's CRC-32: a lookup searches a few
+entries however many there are, needs no shuffle and works on streams.
 """
 
-from pyspark.sql import DataFrame, functions as F
+import json
+import zlib
 
-from calltone.functions.sqltext import double_map, in_list
+from calltone.functions.sqltext import quote
 
-INLINE_LIMIT = 2000
+ENTRIES_PER_MAP = 2
 
 
-def bounded_rows(df: DataFrame, limit: int = None):
-    """All rows of ``df`` if it has at most ``limit`` rows, else None."""
-    limit = INLINE_LIMIT if limit is None else limit
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+def lookup_sql(token: str, mapping: dict, value_type: str) -> str:
+    """SQL: the value of ``token`` (SQL for a string) in ``mapping``, null where it has none."""
+    size = max(1, len(mapping) // ENTRIES_PER_MAP)
+    maps = [{} for _ in range(size)]
+    for key in sorted(mapping):
+        maps[zlib.crc32(key.encode()) % size][key] = mapping[key]
+    # The planner evaluates from_json of a constant once.
+    table = f"from_json({quote(json.dumps(maps))}, 'array<map<string,{value_type}>>')"
+    return f"try_element_at({table}[CAST(crc32({token}) % {size} AS INT)], {token})"
 
 
 def sum_values_sql(tokens: str, mapping: dict) -> str:
     """SQL: sum of ``mapping[t]`` over the tokens found in it; absent tokens add nothing."""
     zero = "CAST(0 AS DOUBLE)"
-    if not mapping:
-        return zero
-    keys = sorted(mapping)
-    return (f"aggregate({tokens}, {zero}, (acc, t) -> acc + CASE WHEN {in_list('t', keys)} "
-            f"THEN try_element_at({double_map(mapping)}, t) ELSE {zero} END)")
-
-
-ROW_ID = "_calltone_row"
-
-
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag rows with a 96-bit digest of their content.
-
-    The id is computed from the row itself, so every evaluation of the
-    plan (the exploded branch and the join back) sees the same ids even
-    after shuffles reorder rows.  Identical rows share an id; callers
-    de-duplicate per (id, position) so such rows are processed once and
-    each copy gets the same result.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return df.withColumn(ROW_ID, F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
-
-
-def _tokens(base: DataFrame, tokens_col: str) -> DataFrame:
-    return (base.select(ROW_ID, F.posexplode(tokens_col).alias("_pos", "_tok"))
-            .dropDuplicates([ROW_ID, "_pos"]))
-
-
-def clean_words_by_join(df: DataFrame, tokens_col: str, out_col: str, stop_words: DataFrame,
-                        lemmas: DataFrame) -> DataFrame:
-    """Stop-word removal then lemma replacement for tables too large to inline.
-
-    Tokens are exploded with their position, anti-joined to the stop words,
-    left-joined to the lemmas and gathered back in position order.
-    """
-    base = with_row_id(df)
-    tok = _tokens(base, tokens_col)
-    tok = tok.join(stop_words.select(F.col("word").alias("_tok")), "_tok", "left_anti")
-    tok = tok.join(lemmas.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma")), "_tok", "left")
-    gathered = (tok.groupBy(ROW_ID)
-                .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_lemma", "_tok").alias("_w"))))
-                     .alias("_pw")))
-    out = base.join(gathered, ROW_ID, "left")
-    words = F.coalesce(F.transform("_pw", lambda x: x["_w"]), F.array().cast("array<string>"))
-    return out.withColumn(out_col, words).drop("_pw", ROW_ID)
-
-
-def sum_values_by_join(df: DataFrame, tokens_col: str, table: DataFrame, key: str, values,
-                       out_cols) -> DataFrame:
-    """Per row, the sums of ``values`` (expressions over ``table``) over matching tokens."""
-    base = with_row_id(df)
-    matched = _tokens(base, tokens_col).join(table.withColumnRenamed(key, "_tok"), "_tok", "inner")
-    sums = matched.groupBy(ROW_ID).agg(*[F.sum(v).alias(c) for v, c in zip(values, out_cols)])
-    out = base.join(sums, ROW_ID, "left")
-    for c in out_cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
-    return out.drop(ROW_ID)
+    return f"aggregate({tokens}, {zero}, (acc, t) -> acc + coalesce({lookup_sql('t', mapping, 'double')}, {zero}))"

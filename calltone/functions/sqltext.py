@@ -11,27 +11,6 @@ def quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def double(value: float) -> str:
-    return f"CAST({quote(repr(float(value)))} AS DOUBLE)"
-
-
-def in_list(expr: str, values) -> str:
-    values = sorted(set(values))
-    if not values:
-        return "false"
-    return f"{expr} IN ({', '.join(quote(v) for v in values)})"
-
-
-def string_map(mapping: dict) -> str:
-    items = sorted(mapping.items())
-    return "map(" + ", ".join(f"{quote(k)}, {quote(v)}" for k, v in items) + ")"
-
-
-def double_map(mapping: dict) -> str:
-    items = sorted(mapping.items())
-    return "map(" + ", ".join(f"{quote(k)}, {double(v)}" for k, v in items) + ")"
-
-
 def contains_any(expr: str, terms) -> str:
     if not terms:
         return "false"

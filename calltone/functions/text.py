@@ -8,6 +8,9 @@ All of it runs as built-in expressions inside whole-stage code generation.
 
 from pyspark.sql import Column, functions as F
 
+from calltone.functions.dictionary import lookup_sql
+from calltone.functions.sqltext import quote
+
 # Disclaimer phrases (regular expressions); each match is removed together
 # with the rest of its line.
 DISCLAIMER_PATTERNS = ("forward[- ]looking statements", "safe harbor")
@@ -54,26 +57,16 @@ def has_visible_char(text: Column) -> Column:
 WORD_PATTERN = r"(?U)[^\s" + BLANK_EXTRA + "]+"
 
 
-def word_count(text: Column) -> Column:
-    """Number of whitespace-separated words (0 for an empty or blank string)."""
-    return F.regexp_count(text, F.lit(WORD_PATTERN))
-
-
 def cleaned_words_sql(raw_text: str, stop_words, lemmas: dict, patterns=DISCLAIMER_PATTERNS,
                       min_chars: int = MIN_WORD_CHARS) -> str:
-    """SQL for the cleaned word array of ``raw_text`` with inline stop words and lemmas."""
-    from calltone.functions.sqltext import in_list, quote, string_map
-
+    """SQL for the cleaned word array of ``raw_text``: no stop words, lemmas in place of forms."""
     out = f"lower({raw_text})"
     for pattern in patterns:
         out = f"regexp_replace({out}, {quote(pattern + REST_OF_LINE)}, ' ')"
     words = f"regexp_extract_all({out}, '[a-z]{{{int(min_chars)},}}', 0)"
-    if stop_words:
-        words = f"filter({words}, w -> NOT {in_list('w', stop_words)})"
-    if lemmas:
-        words = (f"transform({words}, w -> CASE WHEN {in_list('w', lemmas)} "
-                 f"THEN try_element_at({string_map(lemmas)}, w) ELSE w END)")
-    return words
+    stops = lookup_sql("w", dict.fromkeys(stop_words, True), "boolean")
+    lemma = lookup_sql("w", lemmas, "string")
+    return f"transform(filter({words}, w -> {stops} IS NULL), w -> coalesce({lemma}, w))"
 
 
 def split_clean_text(clean_text: Column) -> Column:

@@ -3,17 +3,16 @@
 Cleaning (``clean_block_text``) lowercases the raw text, cuts disclaimer
 sentences, keeps words of at least three letters that are not stop words
 (tested on the surface form) and replaces each by its lemma.  Stop words
-and lemmas come from resource tables; small tables are compiled into the
-expression (no shuffle), large ones are joined (see
-``calltone.functions.dictionary``).
+and lemmas come from resource tables and are looked up inside the row
+(see ``calltone.functions.dictionary``).
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from calltone.functions import dictionary, rules, text
-from calltone.operators.turns import explode_turns, extract_turns
+from calltone.functions import rules, text
+from calltone.operators.turns import explode_turns
 from calltone.schemas import CALL_KEY, column_names, BLOCKS
 
 MIN_BLOCK_WORDS = 30
@@ -21,29 +20,20 @@ MIN_BLOCK_WORDS = 30
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Stop words and lemmas, inlined when small, else kept as tables."""
+    """Stop words, and lemmas by their inflected forms."""
 
-    stop_words: tuple = None
-    lemmas: dict = None
-    stop_table: DataFrame = None
-    lemma_table: DataFrame = None
+    stop_words: tuple
+    lemmas: dict
 
-    @property
-    def inline(self) -> bool:
-        return self.stop_table is None and self.lemma_table is None
 
-
-def vocabulary(stop_words: DataFrame, lemmas: DataFrame, inline_limit: int = None) -> Vocabulary:
-    stop_rows = dictionary.bounded_rows(stop_words.select("word"), inline_limit)
-    lemma_rows = dictionary.bounded_rows(lemmas.select("form", "lemma"), inline_limit)
-    if stop_rows is not None and lemma_rows is not None:
-        return Vocabulary(stop_words=tuple(r.word for r in stop_rows if r.word is not None),
-                          lemmas={r.form: r.lemma for r in lemma_rows if r.form is not None})
-    return Vocabulary(stop_table=stop_words, lemma_table=lemmas)
+def vocabulary(stop_words: DataFrame, lemmas: DataFrame) -> Vocabulary:
+    """Reads both tables; rows with a null are ignored."""
+    return Vocabulary(stop_words=tuple(r.word for r in stop_words.select("word").dropna().collect()),
+                      lemmas={r.form: r.lemma for r in lemmas.select("form", "lemma").dropna().collect()})
 
 
 def clean_words_sql(raw_text: str, vocab: Vocabulary) -> str:
-    """SQL for the cleaned word array of a raw text (inline vocabularies)."""
+    """SQL for the cleaned word array of a raw text."""
     return text.cleaned_words_sql(raw_text, vocab.stop_words, vocab.lemmas)
 
 
@@ -59,26 +49,18 @@ def clean_block_text(turns: DataFrame, vocab: Vocabulary, text_col: str = "raw_t
     clean_text holds only ``a-z`` words joined by single spaces ('' when
     none); block_length is its word count.
     """
-    if vocab.inline:
-        staged = turns.withColumn("_words", F.expr(clean_words_sql(f"`{text_col}`", vocab)))
-    else:
-        surface = text.surface_words(text.strip_boilerplate(F.col(text_col)))
-        staged = dictionary.clean_words_by_join(turns.withColumn("_surface", surface), "_surface", "_words",
-                                                vocab.stop_table, vocab.lemma_table).drop("_surface")
-    return _finish(staged.drop(text_col))
+    words = F.expr(clean_words_sql(f"`{text_col}`", vocab))
+    return _finish(turns.withColumn("_words", words).drop(text_col))
 
 
 def cleaned_turns(transcripts: DataFrame, vocab: Vocabulary, keep_extra=()) -> DataFrame:
     """Every usable turn with its cleaned text, before the length filter.
 
-    With inline vocabularies the cleaning runs inside the explode, so the
-    length filter downstream reads the materialized word array instead of
-    re-running the regular expressions.
+    The cleaning runs inside the explode, so the length filter downstream
+    reads the materialized word array instead of re-running the regular
+    expressions.
     """
     keep = CALL_KEY + list(keep_extra)
-    if not vocab.inline:
-        return clean_block_text(extract_turns(transcripts, keep), vocab)
-
     cleaned = (f"named_struct('block_idx', t.block_idx, 'speaker', t.speaker, "
                f"'_words', {clean_words_sql('t.raw_text', vocab)})")
     return _finish(explode_turns(transcripts, keep, cleaned))

@@ -1,8 +1,7 @@
 """Block scoring: a lexicon score and a three-class linear classifier.
 
 Both read the cleaned text, whose tokens are separated by single spaces.
-Small model tables are compiled into the expression; larger ones are
-joined token by token (``calltone.functions.dictionary``).
+Tokens are looked up inside the row (``calltone.functions.dictionary``).
 """
 
 from dataclasses import dataclass
@@ -29,15 +28,14 @@ def compound(total: Column, alpha: float = COMPOUND_ALPHA) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    valences: dict = None
-    table: DataFrame = None
+    """Valences by token."""
 
+    valences: dict
 
-def lexicon(table: DataFrame, inline_limit: int = None) -> Lexicon:
-    rows = dictionary.bounded_rows(table.select("token", "valence"), inline_limit)
-    if rows is None:
-        return Lexicon(table=table.select("token", "valence"))
-    return Lexicon(valences={r.token: float(r.valence) for r in rows if r.token is not None})
+
+def lexicon(table: DataFrame) -> Lexicon:
+    """Reads the table; rows with a null are ignored."""
+    return Lexicon({r.token: float(r.valence) for r in table.select("token", "valence").dropna().collect()})
 
 
 def _has_text(col: Column) -> Column:
@@ -47,14 +45,8 @@ def _has_text(col: Column) -> Column:
 def score_lexicon(blocks: DataFrame, model: Lexicon, text_col: str = "clean_text",
                   out_col: str = "sentiment_vader") -> DataFrame:
     """Add the compound lexicon score; null or blank text scores 0.0."""
-    tokens = text.split_clean_text(F.col(text_col))
-    if model.table is None:
-        total = F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", model.valences))
-        staged = blocks.withColumn("_valence_sum", total)
-    else:
-        staged = dictionary.sum_values_by_join(
-            blocks.withColumn("_tokens", tokens), "_tokens", model.table, "token",
-            [F.col("valence")], ["_valence_sum"]).drop("_tokens")
+    total = F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", model.valences))
+    staged = blocks.withColumn("_valence_sum", total)
     score = F.when(_has_text(F.col(text_col)), compound(F.col("_valence_sum"))).otherwise(F.lit(0.0))
     return staged.withColumn(out_col, score).drop("_valence_sum")
 
@@ -65,22 +57,16 @@ class LinearModel:
 
     labels: tuple
     biases: tuple
-    weights: tuple = None          # per label: {token: weight}
-    table: DataFrame = None        # token, weights array when too large to inline
+    weights: tuple                 # per label: {token: weight}
 
 
-def linear_model(weights: DataFrame, head: DataFrame, inline_limit: int = None) -> LinearModel:
-    head_rows = dictionary.bounded_rows(head.select("label_idx", "label", "bias"), 64)
-    if head_rows is None:
-        raise ValueError("classifier head has more than 64 labels")
-    head_rows = sorted(head_rows, key=lambda r: r.label_idx)
+def linear_model(weights: DataFrame, head: DataFrame) -> LinearModel:
+    """Reads both tables; tokens that are null or have no weights are ignored."""
+    head_rows = sorted(head.select("label_idx", "label", "bias").collect(), key=lambda r: r.label_idx)
     labels = tuple(r.label for r in head_rows)
     biases = tuple(float(r.bias) for r in head_rows)
-    rows = dictionary.bounded_rows(weights.select("token", "weights"), inline_limit)
-    if rows is None:
-        return LinearModel(labels, biases, table=weights.select("token", "weights"))
-    per_label = tuple({r.token: float(r.weights[j]) for r in rows if r.token is not None}
-                      for j in range(len(labels)))
+    rows = weights.select("token", "weights").dropna().collect()
+    per_label = tuple({r.token: float(r.weights[j]) for r in rows} for j in range(len(labels)))
     return LinearModel(labels, biases, weights=per_label)
 
 
@@ -96,26 +82,16 @@ def decode_logits(logits: Column, labels) -> tuple:
     return label, best
 
 
-def _logits(blocks: DataFrame, model: LinearModel, tokens: Column, text_col: str) -> DataFrame:
-    n = len(model.labels)
-    names = [f"_logit{j}" for j in range(n)]
-    if model.table is None:
-        split = f"split(`{text_col}`, ' ')"
-        staged = blocks.withColumns({names[j]: F.expr(dictionary.sum_values_sql(split, model.weights[j]))
-                                     for j in range(n)})
-    else:
-        staged = dictionary.sum_values_by_join(
-            blocks.withColumn("_tokens", tokens), "_tokens", model.table, "token",
-            [F.col("weights")[j] for j in range(n)], names).drop("_tokens")
-    logits = F.array(*[F.lit(model.biases[j]) + F.col(names[j]) for j in range(n)])
-    return staged.withColumn("_logits", logits).drop(*names)
+def _logits(model: LinearModel, text_col: str) -> Column:
+    split = f"split(`{text_col}`, ' ')"
+    return F.array(*[F.lit(bias) + F.expr(dictionary.sum_values_sql(split, weights))
+                     for bias, weights in zip(model.biases, model.weights)])
 
 
 def classify_linear(blocks: DataFrame, model: LinearModel, text_col: str = "clean_text",
                     label_col: str = "finbert_sentiment", conf_col: str = "finbert_confidence") -> DataFrame:
     """Add the classifier's label and confidence; blank text gets neutral, 0.0 without the model."""
-    tokens = text.split_clean_text(F.col(text_col))
-    staged = _logits(blocks, model, tokens, text_col)
+    staged = blocks.withColumn("_logits", _logits(model, text_col))
     label, confidence = decode_logits(F.col("_logits"), model.labels)
     has_text = _has_text(F.col(text_col))
     return (staged
@@ -132,13 +108,8 @@ def lexicon_coverage(blocks: DataFrame, model: Lexicon, text_col: str = "clean_t
     and coverage = lexicon_words / words (null when there are no words).
     """
     hits_name = "_hits"
-    if model.table is None:
-        ones = {k: 1.0 for k in model.valences}
-        staged = blocks.withColumn(hits_name, F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", ones)))
-    else:
-        staged = dictionary.sum_values_by_join(
-            blocks.withColumn("_tokens", text.split_clean_text(F.col(text_col))), "_tokens", model.table, "token",
-            [F.lit(1.0)], [hits_name]).drop("_tokens")
+    ones = dict.fromkeys(model.valences, 1.0)
+    staged = blocks.withColumn(hits_name, F.expr(dictionary.sum_values_sql(f"split(`{text_col}`, ' ')", ones)))
     g = full_call_key(staged).groupBy(*CALL_KEY).agg(
         F.count(F.lit(1)).alias("blocks"), F.sum("block_length").cast("long").alias("words"),
         F.sum(hits_name).cast("long").alias("lexicon_words"))

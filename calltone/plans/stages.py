@@ -16,13 +16,9 @@ from calltone.operators import merge as M
 from calltone.operators import metrics as MT
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
-from calltone.session import path_signature
 from calltone.sources import landing
 
 
-_MODELS = {}
-
-
 class FolderResources:
     """The resource tables of a folder, each read (and checked) on first use."""
 
@@ -38,54 +34,32 @@ class FolderResources:
         return table
 
 
-def _cached_models(spark: SparkSession, folder: str, inline_limit, build):
-    """Vocabulary and scoring models of a resource folder, read once per session and file version."""
-    key = (id(spark), folder, inline_limit) + tuple(path_signature(spark, f"{folder}/{name}.parquet")
-                                                    for name in landing.RESOURCE_COLUMNS)
-    if key not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = build()
-    return _MODELS[key]
-
-
 class Stages:
-    def __init__(self, transcripts: DataFrame, resources: landing.Resources, labels: DataFrame = None,
-                 inline_limit: int = None):
+    def __init__(self, transcripts: DataFrame, resources: landing.Resources, labels: DataFrame = None):
         self.transcripts = transcripts
         self.resources = resources
         self.labels = labels
-        self.inline_limit = inline_limit
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, with_labels: bool = True,
-                    inline_limit: int = None) -> "Stages":
+    def from_folder(cls, spark: SparkSession, folder: str, with_labels: bool = True) -> "Stages":
         """Inputs stored as ``<folder>/<table>.parquet``."""
         transcripts = landing.land_transcripts(spark, f"{folder}/transcripts.parquet")
         labels = (landing.land_classifier_labels(spark, f"{folder}/finbert_labels.parquet")
                   if with_labels else None)
-        stages = cls(transcripts, FolderResources(spark, folder), labels, inline_limit)
-
-        def build():
-            return {"vocabulary": stages.vocabulary, "lexicon": stages.lexicon, "classifier": stages.classifier}
-
-        models = _cached_models(spark, folder, inline_limit, build)
-        if all(m.table is None for m in (models["lexicon"], models["classifier"])) and models["vocabulary"].inline:
-            stages.__dict__.update(models)
-        return stages
+        return cls(transcripts, FolderResources(spark, folder), labels)
 
     # -------------------------------------------------------------- models
     @cached_property
     def vocabulary(self) -> B.Vocabulary:
-        return B.vocabulary(self.resources.stop_words, self.resources.lemmas, self.inline_limit)
+        return B.vocabulary(self.resources.stop_words, self.resources.lemmas)
 
     @cached_property
     def lexicon(self) -> S.Lexicon:
-        return S.lexicon(self.resources.lexicon, self.inline_limit)
+        return S.lexicon(self.resources.lexicon)
 
     @cached_property
     def classifier(self) -> S.LinearModel:
-        return S.linear_model(self.resources.classifier_weights, self.resources.classifier_head,
-                              self.inline_limit)
+        return S.linear_model(self.resources.classifier_weights, self.resources.classifier_head)
 
     # -------------------------------------------------------------- blocks
     @cached_property
@@ -102,7 +76,7 @@ class Stages:
 
     def with_blocks(self, blocks: DataFrame) -> "Stages":
         """The same stages with blocks read from a stored table."""
-        clone = Stages(self.transcripts, self.resources, self.labels, self.inline_limit)
+        clone = Stages(self.transcripts, self.resources, self.labels)
         clone.__dict__.update({k: v for k, v in self.__dict__.items()
                                if k in ("vocabulary", "lexicon", "classifier")})
         clone.__dict__["blocks"] = blocks

@@ -28,7 +28,7 @@ from calltone.sources import landing
 
 
 def _stages(spark, folder, with_labels=True) -> Stages:
-    """Fresh lazy stages over ``folder`` (resource models are cached per file version)."""
+    """Fresh lazy stages over ``folder``; each resource table is read when first needed."""
     return Stages.from_folder(spark, folder, with_labels=with_labels)
 
 
@@ -329,7 +329,7 @@ def _summary(spark, folder) -> Stages:
     """
     checkpoint_root(spark)
     stages = _stages(spark, folder)
-    summary = Stages(stages.transcripts, stages.resources, stages.labels, stages.inline_limit)
+    summary = Stages(stages.transcripts, stages.resources, stages.labels)
     summary.__dict__.update({k: stages.__dict__[k] for k in ("vocabulary", "lexicon", "classifier")
                              if k in stages.__dict__})
     summary.__dict__["role_section_sums"] = stages.role_section_sums.checkpoint(eager=True)

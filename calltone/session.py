@@ -5,7 +5,6 @@ local session without that setting gets a fresh temporary folder, which is
 then also registered as the checkpoint folder.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -36,48 +35,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/calltone/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def list_children(spark: SparkSession, path: str) -> list:
-    """Names of the entries directly under ``path`` (empty when it is missing)."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Names of the entries directly under ``path`` (empty when it is missing), on the file system
+    that Spark would use for it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def path_signature(spark: SparkSession, path: str):
-    """(size, modification time) of a file or folder, to tell whether it changed."""
-    if is_local_path(path):
-        st = os.stat(local_path(path))
-        return st.st_size, st.st_mtime_ns
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    return int(status.getLen()), int(status.getModificationTime())

@@ -1,4 +1,4 @@
-"""Landing checks, CSV round trips, partition overwrites, large-dictionary join paths."""
+"""Landing checks, CSV round trips, partition overwrites, dictionaries of all sizes."""
 
 import os
 import shutil
@@ -6,11 +6,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from calltone.plans import jobs
+from calltone.plans import jobs, tables
 from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCKS, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED, ROLE_SECTION_METRICS_V2,
                               SCORED, column_names)
 from calltone.sources import export, landing
+from calltone.sources.landing import Resources
+from calltone.streaming.incremental import incremental_lexicon_scores
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -77,13 +79,33 @@ def test_partition_overwrite_replaces_only_chosen_quarters(spark, folder, scratc
     assert len(after) == len(rows_of(scored))
 
 
-def test_large_dictionaries_take_the_join_path(spark, folder):
-    inline = Stages.from_folder(spark, folder)
-    joined = Stages(inline.transcripts, inline.resources, inline.labels, inline_limit=0)
-    assert not joined.vocabulary.inline and joined.lexicon.table is not None and joined.classifier.table is not None
-    assert_same_rows(joined.blocks, rows_of(inline.blocks), column_names(BLOCKS))
-    assert_same_rows(joined.lexicon_scored, rows_of(inline.lexicon_scored), column_names(LEXICON_SCORED))
-    assert_same_rows(joined.classified, rows_of(inline.classified), column_names(CLASSIFIED))
+@pytest.mark.parametrize("entries", [50, 2_001, 50_000])
+def test_dictionaries_of_any_size_give_equal_results(spark, folder, scratch_dir, entries):
+    """Adds made-up words that no text holds; batch and streaming results stay the same."""
+    plain = Stages.from_folder(spark, folder)
+    word = F.concat(F.lit("zzqx"), F.col("id"))
+    more = spark.range(entries)
+    own = plain.resources
+    larger = Resources(
+        stop_words=own.stop_words.union(more.select(F.concat(F.lit("stop"), word))),
+        lemmas=own.lemmas.union(more.select(word, F.lit("other"))),
+        lexicon=own.lexicon.union(more.select(word, F.lit(1.0))),
+        classifier_weights=own.classifier_weights.union(more.select(word, F.array(*[F.lit(1.0)] * 3))),
+        classifier_head=own.classifier_head)
+    stages = Stages(plain.transcripts, larger, plain.labels)
+    assert len(stages.lexicon.valences) > entries
+    assert_same_rows(stages.blocks, rows_of(plain.blocks), column_names(BLOCKS))
+    assert_same_rows(stages.lexicon_scored, rows_of(plain.lexicon_scored), column_names(LEXICON_SCORED))
+    assert_same_rows(stages.classified, rows_of(plain.classified), column_names(CLASSIFIED))
+    source, out, progress = (os.path.join(scratch_dir, name) for name in ("blocks", "scores", "progress"))
+    plain.blocks.write.parquet(source)
+    incremental_lexicon_scores(spark, source, out, progress, stages.lexicon)
+    assert_same_rows(spark.read.parquet(out), rows_of(plain.lexicon_scored), column_names(LEXICON_SCORED))
+
+
+def test_roles_need_the_transcripts_alone(spark, folder, scratch_dir):
+    spark.read.parquet(f"{folder}/transcripts.parquet").write.parquet(f"{scratch_dir}/transcripts.parquet")
+    assert tables.label_roles_v1(spark, scratch_dir).count() == tables.label_roles_v1(spark, folder).count() > 0
 
 
 def test_merge_job_reports_counts(spark, folder, scratch_dir, caplog):

@@ -22,12 +22,12 @@ def formatted(df) -> str:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
-def node_inputs(plan: str, name: str, skip: str = None):
-    """Input column lists of every node called ``name`` in a formatted plan, except those mentioning ``skip``."""
+def node_inputs(plan: str, name: str):
+    """Input column lists of every node called ``name`` in a formatted plan."""
     found = []
     for block in plan.split("\n\n"):
         header = block.strip().splitlines()[0] if block.strip() else ""
-        if re.match(r"\(\d+\) " + name + r"\b", header) and not (skip and skip in block):
+        if re.match(r"\(\d+\) " + name + r"\b", header):
             m = re.search(r"Input \[\d+\]: \[(.*)\]", block)
             found.append(m.group(1) if m else "")
     return found
@@ -50,15 +50,14 @@ def test_scan_reads_only_needed_columns(stages):
 
 
 def test_no_text_crosses_a_shuffle(stages):
-    """Only the round-robin spread of a single-split input moves payloads; keyed shuffles carry no text."""
     plan = formatted(stages.call_metrics)
-    keyed = node_inputs(plan, "Exchange", skip="RoundRobinPartitioning")
+    keyed = node_inputs(plan, "Exchange")
     assert keyed
     for cols in keyed:
         assert "clean_text" not in cols and "structured_content" not in cols and "raw_text" not in cols
 
 
-def test_dictionaries_are_inlined(stages):
+def test_dictionary_lookups_need_no_shuffle(stages):
     plan = formatted(stages.lexicon_scored)
-    assert "INSET" in plan
-    assert "Join" not in plan
+    assert "from_json" not in plan  # read once, by the planner
+    assert "Join" not in plan and "Exchange" not in plan
