@@ -6,7 +6,6 @@ reads the written stage back, which cuts the lineage between stages.
 """
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -92,22 +91,29 @@ def export_role_metrics_csv(spark: SparkSession, roles: DataFrame, path: str) ->
     return export.read_csv_export(spark, path, ROLE_SECTION_METRICS_V2)
 
 
+# The value that Spark puts into a partition folder's name for null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_scored_partitions(scored: DataFrame, path: str, quarters=None) -> DataFrame:
     """Store scored blocks partitioned by fiscal year and quarter.
 
-    ``quarters`` is a list of (year, quarter) pairs to (re)write; None
-    writes all.  Only the partitions present in the written rows are
-    replaced (dynamic partition overwrite); the others keep their files.
-    Returns the whole stored table in the scored-block column order.
+    ``quarters`` is a list of (year, quarter) pairs to rewrite, nulls
+    included; None writes the whole table.  Each chosen quarter is written
+    as a folder of its own, so one that has no rows any more ends up empty,
+    and all others keep their files.  Returns the whole stored table in the
+    scored-block column order.
     """
-    rows = scored
-    if quarters:
-        cond = reduce(lambda a, b: a | b,
-                      [F.col("year").eqNullSafe(y) & F.col("quarter").eqNullSafe(q) for y, q in quarters])
-        rows = scored.where(cond)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "quarter").parquet(path))
-    stored = scored.sparkSession.read.parquet(path)
+    if quarters is None:
+        (scored.hint("rebalance", F.col("year"), F.col("quarter"))  # few files for each quarter
+         .write.mode("overwrite").partitionBy("year", "quarter").parquet(path))
+    else:
+        for year, quarter in quarters:
+            rows = scored.where(F.col("year").eqNullSafe(F.lit(year)) & F.col("quarter").eqNullSafe(F.lit(quarter)))
+            folders = [f"{name}={NULL_FOLDER if value is None else value}"
+                       for name, value in (("year", year), ("quarter", quarter))]
+            rows.drop("year", "quarter").write.mode("overwrite").parquet("/".join([path, *folders]))
+    stored = scored.sparkSession.read.schema(scored.schema).parquet(path)
     return stored.select(*scored.columns)
 
 

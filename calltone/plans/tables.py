@@ -19,7 +19,7 @@ from calltone.operators import scoring as S
 from calltone.operators import turns as TU
 from calltone.plans import jobs
 from calltone.plans.stages import Stages
-from calltone.schemas import (BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
+from calltone.schemas import (BLOCK_KEY, BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
                               ROLE_METRICS_V1, ROLE_SECTION_METRICS_V2, SCORED, TRANSCRIPTS,
                               CLASSIFIER_LABELS, column_names)
 from calltone.session import checkpoint_root, list_children, new_run_folder
@@ -222,8 +222,12 @@ def speaker_tone_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vader_quantiles_by_role(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
-    scored = s.scored.withColumn("speaker_role_v2", rules.role_v2("speaker", "clean_text"))
-    return A.approx_vader_quantiles_by_role(scored)
+    # The role is taken from the text before the join, so that no text is shuffled.
+    blocks = s.lexicon_scored.select(*BLOCK_KEY, "sentiment_vader",
+                                     rules.role_v2("speaker", "clean_text").alias("speaker_role_v2"))
+    labels = s.labels.select(*BLOCK_KEY)
+    scored = blocks.join(labels, M.null_safe_condition(blocks, labels, BLOCK_KEY))
+    return A.approx_vader_quantiles_by_role(scored.select("speaker_role_v2", "sentiment_vader"))
 
 
 # ------------------------------------------------------------ batch jobs

@@ -79,6 +79,15 @@ def test_partition_overwrite_replaces_only_chosen_quarters(spark, folder, scratc
     assert len(after) == len(rows_of(scored))
 
 
+def test_partition_overwrite_empties_a_chosen_quarter_and_takes_nulls(spark, scratch_dir):
+    rows = [(2024, 1, "a"), (2024, 2, "b"), (None, None, "c")]
+    columns = "year int, quarter int, speaker string"
+    jobs.write_scored_partitions(spark.createDataFrame(rows, columns), scratch_dir)
+    later = spark.createDataFrame([(None, None, "d"), (2024, 2, "not chosen")], columns)
+    stored = jobs.write_scored_partitions(later, scratch_dir, quarters=[(2024, 1), (None, None)])
+    assert {tuple(r) for r in stored.collect()} == {(2024, 2, "b"), (None, None, "d")}
+
+
 @pytest.mark.parametrize("entries", [50, 2_001, 50_000])
 def test_dictionaries_of_any_size_give_equal_results(spark, folder, scratch_dir, entries):
     """Adds made-up words that no text holds; batch and streaming results stay the same."""
