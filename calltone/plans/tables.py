@@ -314,8 +314,9 @@ def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Transcript versions streamed into a block table keyed by call, one version per call."""
     run = new_run_folder(spark, "upserted_blocks")
     stages = _stages(spark, folder, False)
-    I.validate_transcript_folder(spark, folder, TRANSCRIPT_FILES)
-    I.upsert_call_blocks(spark, folder, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
+    source, pattern = _transcript_files(spark, folder)
+    I.validate_transcript_folder(spark, source, pattern)
+    I.upsert_call_blocks(spark, source, f"{run}/blocks", f"{run}/progress", stages.vocabulary,
                          glob=pattern)
     return I.current_call_blocks(spark, f"{run}/blocks")
 

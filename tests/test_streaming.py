@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from calltone.operators import blocks as B
 from calltone.operators import scoring as S
+from calltone.plans import tables
 from calltone.plans.stages import Stages
 from calltone.schemas import BLOCKS, CALL_METRICS_V2, LEXICON_SCORED, SCORED, column_names
 from calltone.streaming import incremental as I
@@ -122,6 +123,24 @@ def test_upsert_keeps_one_version_per_call(spark, inputs, scratch_dir):
         assert any(blocks == v for v in versions[call].values()), call
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_upserted_table_holds_whole_calls_of_a_folder(spark, inputs, scratch_dir, parts):
+    folder, stages = inputs
+    for name in os.listdir(folder):
+        if name != "transcripts.parquet":
+            os.symlink(os.path.join(folder, name), os.path.join(scratch_dir, name))
+    table = os.path.join(scratch_dir, "transcripts.parquet")
+    if parts == 1:
+        os.symlink(f"{folder}/transcripts.parquet", table)
+    else:
+        split_parquet(f"{folder}/transcripts.parquet", table, parts)
+    current = rows_of(tables.upsert_call_blocks(spark, scratch_dir))
+    keys = [(r["symbol"], r["year"], r["quarter"], r["block_idx"]) for r in current]
+    assert len(keys) == len(set(keys))
+    calls = {(b["symbol"], b["year"], b["quarter"]) for b in rows_of(stages.blocks)}
+    assert {key[:3] for key in keys} == calls
+
+
 class _UpDownModel:
     """Made up for the test: counts of 'growth' and 'loss' as logits."""
 
