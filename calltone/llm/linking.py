@@ -1,8 +1,9 @@
 """Links similar items through buckets without comparing all pairs of a bucket.
 
 In each bucket every member is compared with one leader, so a bucket costs as many comparisons
-as it has members.  Then leaders are drawn again for members that are still in different classes,
-until nothing new is found.
+as it has members.  Then more leaders are drawn for members that are still in different classes.
+That joins the bulk of each class.  What a bucket still holds apart is compared pair by pair, so
+similar items that share a bucket always end in one class.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltone.llm.components import component_labels
+from calltone.llm.pairwise import links_between_labels
 from calltone.llm.storage import stored
 
 LATER_LEADERS = 8
@@ -50,28 +52,46 @@ def _candidates(buckets: DataFrame, labels: DataFrame, draws: range, threshold:
             .distinct())
 
 
+def _still_apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, as groups to compare.
+
+    The members of a bucket of two have met as leader and member.  Of buckets with the same
+    members one is enough.
+    """
+    members = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = (members.groupBy("bucket")
+             .agg(F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"),
+                  F.count("*").alias("n"), *(F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(38,0)")).alias(f"sum_{seed}")
+                                             for seed in (1, 2)))
+             .filter("low < high and n > 2")
+             .groupBy("n", "sum_1", "sum_2").agg(F.min(F.struct("bucket", "band")).alias("one")).select("one.*"))
+    return members.join(mixed, ["bucket", "band"]).select(F.col("bucket").alias("group"), "id", "label", "size")
+
+
 def link_through_buckets(banded: DataFrame, verified: Callable[[DataFrame], DataFrame],
+                         sets: Callable[[DataFrame], DataFrame],
                          threshold: float) -> tuple[DataFrame, DataFrame]:
     """(verified links, class labels of the linked ids).
 
     banded: ``bucket``, ``band``, ``id`` and the ``size`` of the id's set; a bucket belongs to one
-    band.  ``verified`` takes pairs (a, b) and returns the similar ones.  The first pass joins the
-    bulk of each class; later passes try more leaders for what is still apart.  No pair is
-    verified twice.
+    band.  ``verified`` takes pairs (a, b) and returns the similar ones; ``sets`` takes rows with
+    an ``id`` and returns the sets of these ids as ``id``, ``items``.  The links connect each
+    class; they are not all similar pairs within it.
     """
     buckets = stored(_shared_buckets(banded), "link-buckets")
     labels = banded.select("id", F.col("id").alias("label")).limit(0)
     links = tried = None
-    draws = range(1)
-    while True:
+    for draws in (range(1), range(1, 1 + LATER_LEADERS)):
         pairs = _candidates(buckets, labels, draws, threshold)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "link-candidates")
-        found = stored(verified(pairs), "links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        tried = stored(pairs, "link-candidates")
+        found = stored(verified(tried), "links")
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty() and draws.start:
-            return links, labels
         labels = component_labels(links.select("a", "b"))
-        draws = range(draws.stop, draws.stop + LATER_LEADERS)
+    apart = stored(_still_apart(buckets, labels), "link-apart")
+    rest = stored(links_between_labels(apart, sets(apart), threshold), "link-rest")
+    if not rest.isEmpty():
+        links = links.unionByName(stored(verified(rest), "links"))
+        labels = component_labels(links.select("a", "b"))
+    return links, labels

@@ -118,13 +118,26 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, n: int, bands: int,
             .mapInPandas(run, f"`{id_col}` {id_type}, wording binary, size bigint, bands array<bigint>"))
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text) of all the ``ids`` and perhaps a few others."""
+    key = sieve.slot(F.col("id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return sieve.marked(texts, key, sieve.present(ids, key), "needed").filter("needed").drop("needed")
+
+
+def _sets(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
+    """(id, items): the n-gram hashes of the texts with these ids."""
+    @F.pandas_udf("array<bigint>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([ngram_hashes(text, n).view(np.int64) for text in texts], dtype=object)
+
+    return _texts_of(ids, docs, id_col, text_col).select("id", hashes("text").alias("items"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n: int,
               threshold: float) -> DataFrame:
     """``pairs`` (a, b) with their similarity, where it reaches the threshold."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    key = sieve.slot(F.col("id"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = sieve.marked(texts, key, sieve.present(ends, key), "needed").filter("needed").drop("needed")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, id_col, text_col)
 
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -159,7 +172,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                       "near-wordings")
     banded = wordings.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
     links, labels = link_through_buckets(
-        banded, lambda pairs: _verified(pairs, named, id_col, text_col, n, threshold), threshold)
+        banded, lambda pairs: _verified(pairs, named, id_col, text_col, n, threshold),
+        lambda ids: _sets(ids, named, id_col, text_col, n), threshold)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("id"))
                .groupBy("id").agg(F.count("*").alias("n_links")))
     verdicts = (wordings.select("wording", "id").join(labels, "id", "left").join(degrees, "id", "left")

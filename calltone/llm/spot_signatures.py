@@ -99,7 +99,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return (pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity"))
                 .filter(F.col("similarity") >= threshold))
 
-    _, labels = link_through_buckets(banded, verified, threshold)
+    sets_of = lambda ids: distinct.select("id", F.col("signatures").alias("items"))
+    _, labels = link_through_buckets(banded, verified, sets_of, threshold)
     classes = distinct.select("digest", "id").join(labels, "id", "left").select(
         "digest", F.coalesce("label", "id").alias("class_id"))
     return sets.select(F.col("id").alias(id_col), "digest").join(classes, "digest").drop("digest")

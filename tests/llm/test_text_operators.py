@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from calltone.llm import (bpe_tables, exact_duplicates, language_model, near_duplicates, packing, quality,
+from calltone.llm import (bpe_tables, exact_duplicates, language_model, linking, near_duplicates, packing, quality,
                           spot_signatures, token_counts, tokens, url_rules, web_archive)
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -68,6 +68,23 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(label.values())
 
 
+def test_one_crowded_bucket_loses_no_similar_pair(spark):
+    # 120 made-up sets alike at 0.78; of the first eight, ids 2k and 2k + 1 share more and are alike at 0.80
+    extra = lambda i: i // 2 if i < 8 else i
+    rows = [(i, [*range(160), *range(1000 + 3 * extra(i), 1003 + 3 * extra(i)), *range(10_000 + 20 * i, 10_020 + 20 * i)])
+            for i in range(120)]
+    sets = spark.createDataFrame(rows, "id bigint, items array<bigint>")
+    banded = sets.select(F.lit(7).alias("bucket"), F.lit(0).alias("band"), "id", F.size("items").alias("size"))
+
+    def verified(pairs):
+        known = {i: np.array(items) for i, items in rows}
+        found = [(r.a, r.b, near_duplicates.jaccard(known[r.a], known[r.b])) for r in pairs.collect()]
+        return spark.createDataFrame([f for f in found if f[2] >= 0.8], "a bigint, b bigint, similarity double")
+
+    _, labels = linking.link_through_buckets(banded, verified, lambda ids: sets, 0.8)
+    assert {r.id: r.label for r in labels.collect()} == {i: i - i % 2 for i in range(8)}
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, text_of(i, 60) if i % 3 else text_of(i, 60).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
