@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from calltone.functions.shipping import ship_by_value
 from calltone.llm import sieve
 from calltone.llm.linking import link_through_buckets
+from calltone.llm.pairwise import partner_counts
 from calltone.llm.storage import read_table, stored
 
 ship_by_value(__name__)
@@ -152,12 +153,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n:
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            n: int = NGRAM, threshold: float = THRESHOLD,
-                           recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+                           recall: float = RECALL, count_links: bool = True) -> tuple[DataFrame, DataFrame]:
     """(classes, links).
 
     classes: one row per input row with ``wording_id`` (smallest id with the same words),
-    ``class_id`` (smallest id of the class) and ``n_links`` (verified links of the wording).
-    links: the verified pairs ``a``, ``b`` of wording ids with their ``similarity``.
+    ``class_id`` (smallest id of the class) and ``n_links``, the number of other wordings of the
+    class that are similar to this one.  Counting compares all wordings of a class with each
+    other; ``count_links=False`` saves that and leaves the column out.
+    links: verified pairs ``a``, ``b`` of wording ids with their ``similarity``, enough to connect
+    each class.
 
     Texts without words form one class; null counts as empty.  Shorter texts than ``n`` words
     are compared as a whole.  Rows with a null id are left out of the search and come back as a
@@ -174,17 +178,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links, labels = link_through_buckets(
         banded, lambda pairs: _verified(pairs, named, id_col, text_col, n, threshold),
         lambda ids: _sets(ids, named, id_col, text_col, n), threshold)
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("id"))
-               .groupBy("id").agg(F.count("*").alias("n_links")))
-    verdicts = (wordings.select("wording", "id").join(labels, "id", "left").join(degrees, "id", "left")
-                .select("wording", F.col("id").alias("wording_id"),
-                        F.coalesce("label", "id").alias("class_id"),
-                        F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    classes = (signed.select(id_col, "wording").join(verdicts, "wording")
-               .select(id_col, "wording_id", "class_id", "n_links"))
+    verdicts = (wordings.select("wording", "id").join(labels, "id", "left")
+                .select("wording", F.col("id").alias("wording_id"), F.coalesce("label", "id").alias("class_id")))
+    if count_links:
+        members = stored(wordings.select("id", "size").join(labels, "id")
+                         .select(F.col("label").alias("group"), "id", "label", "size"), "near-members")
+        counts = partner_counts(members, _sets(members, named, id_col, text_col, n), threshold)
+        verdicts = (verdicts.join(counts.select(F.col("id").alias("wording_id"), F.col("n").alias("n_links")),
+                                  "wording_id", "left").fillna(0, "n_links"))
+    verdict = ["wording_id", "class_id"] + ["n_links"] * count_links
+    classes = signed.select(id_col, "wording").join(verdicts, "wording").select(id_col, *verdict)
     nameless = docs.filter(F.col(id_col).isNull()).select(
         id_col, F.col(id_col).alias("wording_id"), F.col(id_col).alias("class_id"),
-        F.lit(0).cast("long").alias("n_links"))
+        F.lit(0).cast("long").alias("n_links")).select(id_col, *verdict)
     return classes.unionByName(nameless), links
 
 
@@ -192,11 +198,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          n: int = NGRAM, threshold: float = THRESHOLD,
                          recall: float = RECALL) -> DataFrame:
     """``docs`` with one row of each class: that with the smallest id."""
-    classes, _ = near_duplicate_classes(docs, id_col, text_col, n, threshold, recall)
+    classes, _ = near_duplicate_classes(docs, id_col, text_col, n, threshold, recall, count_links=False)
     dropped = stored(classes.filter(F.col(id_col) != F.col("class_id")).select(id_col), "near-dropped")
     return sieve.without_ids(docs, id_col, dropped)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate class and number of links of every document."""
+    """Near-duplicate class and number of similar wordings of every document."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))[0]

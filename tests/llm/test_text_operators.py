@@ -58,13 +58,19 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     docs = odd.select("doc_id", "text").unionByName(spark.createDataFrame(near, "doc_id bigint, text string"))
     texts = dict(ODD + near)
     label = {i: i for i in texts}
+    partners = {i: set() for i in texts}
     for a, b in combinations(sorted(texts), 2):
         sets = [near_duplicates.ngram_hashes(texts[i]) for i in (a, b)]
         if near_duplicates.jaccard(*sets) >= 0.8:
+            if (texts[a] or "").split() != (texts[b] or "").split():
+                partners[a].add(texts[b])
+                partners[b].add(texts[a])
             low, high = sorted((label[a], label[b]))
             label = {i: low if c == high else c for i, c in label.items()}
     classes, _ = near_duplicates.near_duplicate_classes(docs)
-    assert {i: r.class_id for i, r in by_id(classes).items()} == label
+    got = by_id(classes)
+    assert {i: r.class_id for i, r in got.items()} == label
+    assert {i: r.n_links for i, r in got.items()} == {i: len(own) for i, own in partners.items()}
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(label.values())
 
 
