@@ -142,6 +142,16 @@ def test_signatures_follow_anchors(spark, odd):
     assert classes[5].class_id == classes[6].class_id != classes[8].class_id
 
 
+def test_signatures_cover_texts_without_anchors(spark):
+    heading = "name price stock"  # made-up tables with one heading
+    texts = [f"{heading} {text_of(seed)}" for seed in (1, 2)]
+    texts += [changed(texts[0], 60), "the " + texts[0], "the " + texts[1]]
+    a, b, edited, c, d = (F.array(*(spot_signatures.signatures(F.lit(t)) for t in texts))[i] for i in range(5))
+    near = spark.range(1).select(spot_signatures.likeness(a, b), spot_signatures.likeness(a, edited),
+                                 spot_signatures.likeness(c, d)).first()
+    assert near[0] < 0.1 and 0.9 < near[1] < 1 and near[2] < 0.1
+
+
 def test_archives_read_back(spark, scratch_dir):
     big = "é<p>\r\n\r\n" * 9000
     pages = {1: big, 2: big, 3: None, 4: "small", 5: "small", 6: "WARC/1.1\r\nWARC-Type: x\r\n\r\n" * 50}
