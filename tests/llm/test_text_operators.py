@@ -74,6 +74,12 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(label.values())
 
 
+def test_links_count_all_similar_texts_of_a_large_class(spark):
+    docs = spark.createDataFrame([(i, changed(text_of(7, 200), 4 * i + 5)) for i in range(40)], "doc_id bigint, text string")
+    classes, _ = near_duplicates.near_duplicate_classes(docs)
+    assert {(r.class_id, r.n_links) for r in classes.collect()} == {(0, 39)}
+
+
 def test_one_crowded_bucket_loses_no_similar_pair(spark):
     # 120 made-up sets alike at 0.78; of the first eight, ids 2k and 2k + 1 share more and are alike at 0.80
     extra = lambda i: i // 2 if i < 8 else i
