@@ -29,6 +29,7 @@ REFERENCES = 8
 REFERENCE_SAMPLE = 1000  # rows fetched to choose the reference directions; results don't depend on them
 ANCHORS_PER_BLOCK = 4096
 ROWS_PER_CELL = 500_000
+LEAST_ROWS_PER_CELL = 10_000
 ROWS_PER_WINDOW = 512
 SLACK = 1e-5             # radians; angles are stored in single precision
 LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -237,8 +238,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     if not anchor_count:
         return spark.createDataFrame([], RESULT)
     blocks = -(-anchor_count // anchors_per_block)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grid = {"blocks": blocks, "cells": max(-(-row_count // rows_per_cell), -(-tasks // blocks)), "width": width}
+    # As many cells as there are tasks, but each cell returns its own best rows, so none should be small.
+    tasks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // blocks)
+    cells = max(-(-row_count // rows_per_cell), min(tasks, -(-row_count // LEAST_ROWS_PER_CELL)))
+    grid = {"blocks": blocks, "cells": cells, "width": width}
 
     anchors = rows.filter("anchor").drop("anchor")
     any_score = F.array(F.lit(int(LEAST)), F.lit(int(MOST)))
