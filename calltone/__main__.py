@@ -3,6 +3,9 @@
     spark-submit --py-files calltone.zip -m calltone dashboard --input IN --output OUT
     python -m calltone measures --dashboard OUT --output MEASURES
     python -m calltone v1 --input IN --output OUT
+    python -m calltone publish --input IN --output FILES
+    python -m calltone train-labels --input IN --output MODEL
+    python -m calltone live --transcripts ARRIVING --labels ARRIVING --resources IN --output OUT --checkpoint CKPT
     python -m calltone blocks-stream --source ARRIVING --resources IN --output BLOCKS --checkpoint CKPT
 """
 
@@ -26,6 +29,15 @@ def main(argv=None) -> int:
     v = sub.add_parser("v1", help="transcripts and labels -> first-version role and call tables")
     v.add_argument("--input", required=True)
     v.add_argument("--output", required=True)
+    for name, text in (("publish", "transcripts and labels -> the two CSV files of the reporting tool, replaced together"),
+                       ("train-labels", "landed labels -> a label model, its accuracy and labels for missed blocks")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--input", required=True)
+        p.add_argument("--output", required=True)
+    live = sub.add_parser("live", help="arriving transcripts and labels -> current dashboard tables")
+    for option in ("--transcripts", "--labels", "--resources", "--output", "--checkpoint"):
+        live.add_argument(option, required=True)
+    live.add_argument("--max-files", type=int, default=25)
     m = sub.add_parser("measures", help="stored dashboard tables -> every dashboard measure")
     m.add_argument("--dashboard", required=True)
     m.add_argument("--output", required=True)
@@ -39,7 +51,7 @@ def main(argv=None) -> int:
 
     from calltone.plans import jobs
     from calltone.plans.stages import Stages
-    from calltone.streaming import incremental
+    from calltone.streaming import incremental, live_dashboard
 
     spark = SparkSession.builder.appName(f"calltone-{args.command}").getOrCreate()
     for key, value in JOB_DEFAULTS.items():
@@ -49,6 +61,14 @@ def main(argv=None) -> int:
         jobs.refresh_dashboard_tables(spark, args.input, args.output)
     elif args.command == "v1":
         jobs.refresh_v1_tables(spark, args.input, args.output)
+    elif args.command == "publish":
+        jobs.publish_dashboard_files(spark, args.input, args.output)
+    elif args.command == "train-labels":
+        jobs.train_label_model(spark, args.input, args.output)
+    elif args.command == "live":
+        stages = Stages.from_folder(spark, args.resources, with_labels=False)
+        live_dashboard.live_dashboard_tables(spark, (args.transcripts, None), (args.labels, None), args.output,
+                                             args.checkpoint, stages.vocabulary, stages.lexicon, args.max_files)
     elif args.command == "measures":
         jobs.refresh_dashboard_measures(spark, args.dashboard, args.output)
     else:

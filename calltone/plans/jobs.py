@@ -6,15 +6,21 @@ reads the written stage back, which cuts the lineage between stages.
 """
 
 import logging
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from calltone.operators import merge as M
+from calltone.operators import metrics as MT
 from calltone.operators import report as R
+from calltone.operators import scoring as S
+from calltone.operators import training
 
 from calltone.plans.stages import Stages
 from calltone.schemas import (CALL_KEY, CALL_METRICS_V1, CALL_METRICS_V2, ROLE_METRICS_V1,
                               ROLE_SECTION_METRICS_V2, SCORED, column_names)
+from calltone.session import new_run_folder
 from calltone.sources import export
 
 
@@ -91,6 +97,51 @@ def export_role_metrics_csv(spark: SparkSession, roles: DataFrame, path: str) ->
     return export.read_csv_export(spark, path, ROLE_SECTION_METRICS_V2)
 
 
+ROLE_FILE = "powerbi_role_level_metrics_v2.csv"
+CALL_FILE = "powerbi_call_level_metrics_v2.csv"
+
+
+def publish_dashboard_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Raw transcripts and landed labels -> the two CSV files of the reporting tool, replaced together.
+
+    Both files come from the same stored sums and are complete before the first earlier file moves
+    (see ``export.publish_together``).  Returns a row per file: file, rows, calls and blocks, read
+    back from it.
+    """
+    sums = materialize(Stages.from_folder(spark, input_folder).role_section_sums, new_run_folder(spark, "publish_sums"))
+    staged = f"{output_folder}/_staged/{uuid.uuid4().hex[:12]}"
+    tables = {ROLE_FILE: (MT.role_section_metrics_v2(sums), ROLE_SECTION_METRICS_V2, ["speaker_role_v2", "section"], "blocks"),
+              CALL_FILE: (MT.call_metrics_v2(sums), CALL_METRICS_V2, [], "total_blocks")}
+    for name, (table, schema, more_keys, _) in tables.items():
+        export.export_csv(table.select(*column_names(schema)), f"{staged}/{name}", CALL_KEY + more_keys)
+    export.publish_together(spark, {name: f"{staged}/{name}" for name in tables}, output_folder)
+    return reduce(DataFrame.unionByName, [
+        export.read_csv_export(spark, f"{output_folder}/{name}", schema)
+        .agg(F.lit(name).alias("file"), F.count("*").alias("rows"), F.countDistinct(F.struct(*CALL_KEY)).alias("calls"),
+             F.coalesce(F.sum(blocks), F.lit(0)).cast("long").alias("blocks"))
+        for name, (_, schema, _, blocks) in tables.items()])
+
+
+def train_label_model(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Train on landed labels, test on the latest quarters and label what the classifier missed.
+
+    Writes ``classifier_weights.parquet`` and ``classifier_head.parquet`` (the model, in the form
+    of the resource tables), ``accuracy`` on the test quarters and ``predictions``, and returns these.
+    """
+    stages = Stages.from_folder(spark, input_folder)
+    labelled = materialize(training.labelled_blocks(stages.blocks, stages.labels), new_run_folder(spark, "labelled_blocks"))
+    test = training.latest_quarters(labelled)
+    weights, head = training.train(labelled.where(~training.is_in(test)).select("clean_text", F.inline("examples")))
+    model = S.linear_model(materialize(weights, f"{output_folder}/classifier_weights.parquet"),
+                           materialize(head, f"{output_folder}/classifier_head.parquet"))
+    predicted = materialize(training.predictions(labelled, test, model), f"{output_folder}/predictions")
+    result = training.accuracy(predicted)
+    log.info("label model on quarters %s: %s", test, result)
+    materialize(spark.createDataFrame([result], "examples long, accuracy double, commonest double"),
+                f"{output_folder}/accuracy")
+    return predicted
+
+
 # The value that Spark puts into a partition folder's name for null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 

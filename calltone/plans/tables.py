@@ -14,6 +14,7 @@ from calltone.operators import audit as A
 from calltone.operators import blocks as B
 from calltone.operators import merge as M
 from calltone.operators import metrics as MT
+from calltone.operators import questions as Q
 from calltone.operators import report as R
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
@@ -24,6 +25,7 @@ from calltone.schemas import (BLOCK_KEY, BLOCKS, CALL_METRICS_V1, CALL_METRICS_V
                               CLASSIFIER_LABELS, column_names)
 from calltone.session import checkpoint_root, list_children, new_run_folder
 from calltone.streaming import incremental as I
+from calltone.streaming import live_dashboard
 from calltone.sources import landing
 
 
@@ -143,6 +145,12 @@ def merge_block_scores(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store_scored_blocks(_stages(spark, folder), out)
 
 
+def question_answer_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Every analyst question with the length and tone of the answer it got."""
+    s = _stages(spark, folder, False)
+    return Q.question_answer_tone(s.transcripts, s.vocabulary, s.lexicon)
+
+
 def unmatched_blocks_and_labels(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
     checkpoint_root(spark)
@@ -250,6 +258,16 @@ def export_role_metrics_csv(spark: SparkSession, folder: str) -> DataFrame:
                                         new_run_folder(spark, "role_metrics_csv"))
 
 
+def publish_dashboard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both CSV files of the reporting tool, published together, with their row counts."""
+    return jobs.publish_dashboard_files(spark, folder, new_run_folder(spark, "dashboard_files"))
+
+
+def train_label_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels predicted for the test quarters and for blocks that the classifier missed."""
+    return jobs.train_label_model(spark, folder, new_run_folder(spark, "label_model"))
+
+
 def partitioned_scored_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_scored_partitions(_stages(spark, folder).scored.select(*column_names(SCORED)),
                                         new_run_folder(spark, "scored_by_quarter"))
@@ -257,11 +275,11 @@ def partitioned_scored_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------- incremental jobs
 
-def _transcript_files(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """(folder, name pattern) of the transcript files: one file, or a table of part files."""
-    table = f"{folder}/transcripts.parquet"
-    is_folder = any(name != "transcripts.parquet" for name in list_children(spark, table))
-    return (table, "*.parquet") if is_folder else (folder, "transcripts*.parquet")
+def _transcript_files(spark: SparkSession, folder: str, name: str = "transcripts") -> tuple[str, str]:
+    """(folder, name pattern) of a table's files: one file, or a table of part files."""
+    table = f"{folder}/{name}.parquet"
+    is_folder = any(child != f"{name}.parquet" for child in list_children(spark, table))
+    return (table, "*.parquet") if is_folder else (folder, f"{name}*.parquet")
 
 
 def incremental_speaker_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +328,16 @@ def streaming_call_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return I.current_call_metrics(spark, f"{run}/calls").select(*column_names(CALL_METRICS_V2))
 
 
+def live_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcripts and labels read as two streams into both dashboard tables; the role-section table."""
+    run = new_run_folder(spark, "live_dashboard")
+    stages = _stages(spark, folder)
+    live_dashboard.live_dashboard_tables(
+        spark, _transcript_files(spark, folder), _transcript_files(spark, folder, "finbert_labels"),
+        f"{run}/tables", f"{run}/progress", stages.vocabulary, stages.lexicon)
+    return live_dashboard.current_tables(spark, f"{run}/tables")[0]
+
+
 def upsert_call_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Transcript versions streamed into a block table keyed by call, one version per call."""
     run = new_run_folder(spark, "upserted_blocks")

@@ -45,8 +45,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 # Timestamps in exchange files: pandas-style date and time, fraction only when present.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-# Options for CSV exports: a header line and quoted fields that may span lines.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+# Options for CSV exports: a header line and quoted fields that may span lines.  Nothing between two
+# commas is null and "" is an empty text, so no text may stand for null.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "nullValue": "\u0001",
                "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "mode": "FAILFAST"}
 
 
