@@ -59,13 +59,16 @@ def test_unicode_whitespace_text_is_blank(spark):
     assert turns(spark, payload) == [(1, "B", "​")]
 
 
-def test_turns_follow_the_rules(spark):
-    payloads = ['[{"speaker": "A", "text": "x"}, 3, {"name": "B", "content": "y"}]',
-                '{"blocks": [{"speaker": null, "text": "z"}], "a": {"b": [1]}}',
-                '[{"text": [], "content": "e"}, {"text": {}, "content": "f"}, {"text": false, "content": "g"}]',
-                '[{"text": {"a": 1}, "content": "h"}, {"text": [1], "content": "i"}, {"text": 0.0, "content": "j"}]']
-    for p in payloads:
-        assert turns(spark, p) == BF.turns_of(p)[1], p
+@pytest.mark.parametrize("payload, expected", [
+    ('[{"speaker": "A", "text": "x"}, 3, {"name": "B", "content": "y"}]', [(0, "A", "x"), (2, "B", "y")]),
+    ('{"blocks": [{"speaker": null, "text": "z"}], "a": {"b": [1]}}', [(0, "Unknown", "z")]),
+    ('[{"text": [], "content": "e"}, {"text": {}, "content": "f"}, {"text": false, "content": "g"}]',
+     [(0, "Unknown", "e"), (1, "Unknown", "f"), (2, "Unknown", "g")]),
+    ('[{"text": {"a": 1}, "content": "h"}, {"text": [1], "content": "i"}, {"text": 0.0, "content": "j"}]',
+     [(2, "Unknown", "j")]),
+])
+def test_turns_of_mixed_items(spark, payload, expected):
+    assert turns(spark, payload) == expected
 
 
 def test_text_after_the_payload_makes_it_unparsable(spark):

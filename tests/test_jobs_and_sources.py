@@ -192,3 +192,40 @@ def test_csv_export_keeps_spaces_quotes_and_line_breaks(spark, scratch_dir):
     export.export_csv(df, f"{scratch_dir}/out", ["n"])
     back = export.read_csv_export(spark, f"{scratch_dir}/out", df.schema)
     assert [r.name for r in back.orderBy("n").collect()] == names
+
+
+def test_csv_keeps_empty_text_and_null_apart(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "", None), (2, None, 1.5), (3, "NULL", 0.0)], "n int, t string, d double")
+    export.export_csv(df, f"{scratch_dir}/out", ["n"])
+    assert_same_rows(export.read_csv_export(spark, f"{scratch_dir}/out", df.schema), rows_of(df))
+
+
+def test_dashboard_files_are_published_together(spark, folder, scratch_dir, monkeypatch):
+    def contents():
+        return {name: open(f"{scratch_dir}/{name}", encoding="utf-8").read() for name in (jobs.CALL_FILE, jobs.ROLE_FILE)}
+
+    for name in (jobs.CALL_FILE, jobs.ROLE_FILE):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as file:
+            file.write("earlier")
+    moves = []
+
+    def second_new_file_fails(fs, source, target):
+        moves.append(target)
+        if len(moves) == 4:
+            raise OSError("disk full")
+        assert fs.rename(source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(export, "_move", second_new_file_fails)
+        with pytest.raises(OSError, match="disk full"):
+            jobs.publish_dashboard_files(spark, folder, scratch_dir)
+    assert set(contents().values()) == {"earlier"}
+
+    got = {r.file: r for r in jobs.publish_dashboard_files(spark, folder, scratch_dir).collect()}
+    stages = Stages.from_folder(spark, folder)
+    calls, roles = got[jobs.CALL_FILE], got[jobs.ROLE_FILE]
+    assert (calls.calls, calls.blocks) == (roles.calls, roles.blocks)
+    assert (calls.rows, roles.rows) == (stages.call_metrics.count(), stages.role_section_metrics.count())
+    assert contents()[jobs.CALL_FILE].startswith("symbol,company_name,")
+    back = export.read_csv_export(spark, f"{scratch_dir}/{jobs.ROLE_FILE}", ROLE_SECTION_METRICS_V2)
+    assert_same_rows(back, rows_of(stages.role_section_metrics))

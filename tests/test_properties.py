@@ -1,4 +1,4 @@
-"""Property tests: payload parsing paths agree on generated payloads; metrics ignore partitioning."""
+"""Property tests: payloads in every notation give the turns they were made of; metrics ignore partitioning."""
 
 import json
 import os
@@ -9,24 +9,31 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from calltone.operators import turns as TU
 from calltone.plans.stages import Stages
 from calltone.schemas import CALL_METRICS_V2, ROLE_SECTION_METRICS_V2, TRANSCRIPTS, column_names
-from tests import brute_force as BF
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
-# Field values (made up for the test) chosen to hit every branch of the turn rules: falsy values of each type,
-# blank and visible strings, and non-string truthy values.
-VALUES = st.sampled_from([None, "", " ", " \n", "​", "x", "Ann - CEO", 0, 1, 2.5, 0.0, True, False,
-                          [], ["a"], {}, {"a": 1}])
-ITEM = st.one_of(
-    st.dictionaries(st.sampled_from(["speaker", "name", "text", "content", "other"]), VALUES, max_size=4),
-    st.sampled_from([None, 3, "str", [1]]))
-TURNS = st.lists(ITEM, max_size=5)
-PAYLOAD = st.one_of(
-    TURNS,
-    st.fixed_dictionaries({}, optional={"segments": st.one_of(TURNS, VALUES), "blocks": st.one_of(TURNS, VALUES),
-                                        "content": st.one_of(TURNS, VALUES), "dialogue": TURNS,
-                                        "call_id": st.integers(0, 10)}),
-    VALUES)
+# List items (made up for the test) and the turn that each gives: speaker and text, or None.
+ITEMS = st.sampled_from([
+    ({"speaker": "Ann - CEO", "text": "x"}, ("Ann - CEO", "x")),
+    ({"name": "Bo", "content": "y", "other": 1}, ("Bo", "y")),
+    ({"speaker": "", "name": "Cy", "text": "", "content": " z "}, ("Cy", " z ")),
+    ({"speaker": None, "name": None, "text": None, "content": "it's \"so\""}, ("Unknown", "it's \"so\"")),
+    ({"speaker": "Di", "text": "\u200b"}, ("Di", "\u200b")),
+    ({"text": "é 漢", "content": "unused"}, ("Unknown", "é 漢")),
+    ({"speaker": "Ed", "text": " \n"}, None),
+    ({"speaker": "Ed", "text": " ", "content": "not reached"}, None),
+    ({"speaker": "Ed", "text": 5}, None),
+    ({"speaker": "Ed"}, None), ({}, None), (None, None), (3, None), ("str", None), ([1], None)])
+
+# What may surround a list, and whether the list is found there.
+WRAPPERS = st.sampled_from([
+    (lambda items: items, True),
+    (lambda items: {"call_id": 1, "segments": items}, True),
+    (lambda items: {"dialogue": [{"text": "later key"}], "blocks": items}, True),
+    (lambda items: {"segments": "not a list", "content": items}, True),
+    (lambda items: {"segments": None, "dialogue": items}, True),
+    (lambda items: {"turns": items}, False),
+    (lambda items: {"segments": {"blocks": items}}, False)])
 
 
 def _serialize(obj, style):
@@ -38,19 +45,17 @@ def _serialize(obj, style):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(PAYLOAD, st.integers(0, 2)), min_size=1, max_size=40))
-def test_jvm_and_python_rules_agree(spark, batch):
-    texts = [_serialize(obj, style) for obj, style in batch]
-    rows = [("S", "N", 1, 2020, 1, None, None, t) for t in texts]
-    df = spark.createDataFrame(rows, TRANSCRIPTS)
-    got = TU.parse_payloads(df).select("structured_content", "parsed").collect()
-    assert len(got) == len(texts)
-    by_text = {r.structured_content: r.parsed for r in got}
-    for t in texts:
-        reason, found = BF.turns_of(t)
-        parsed = by_text[t]
-        assert parsed.reason == reason, t
-        assert [(x.block_idx, x.speaker, x.raw_text) for x in parsed.turns or []] == found, t
+@given(st.lists(st.tuples(st.lists(ITEMS, max_size=5), WRAPPERS, st.integers(0, 2)), min_size=1, max_size=40))
+def test_json_and_python_payloads_give_their_turns(spark, batch):
+    rows, expected = [], []
+    for i, (items, (wrap, found), style) in enumerate(batch):
+        rows.append((str(i), "N", 1, 2020, 1, None, None, _serialize(wrap([item for item, _ in items]), style)))
+        turns = [(place, *turn) for place, (_, turn) in enumerate(items) if turn] if found else []
+        expected.append((turns, "ok" if turns else "no_turns" if found else "no_list"))
+    got = TU.parse_payloads(spark.createDataFrame(rows, TRANSCRIPTS)).select("symbol", "structured_content", "parsed")
+    for r in got.collect():
+        turns = [(t.block_idx, t.speaker, t.raw_text) for t in r.parsed.turns or []]
+        assert (turns, r.parsed.reason) == expected[int(r.symbol)], r.structured_content
 
 
 @pytest.mark.parametrize("parts", [1, 7])
