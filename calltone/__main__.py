@@ -1,7 +1,7 @@
 """Command line for the batch jobs.
 
     spark-submit --py-files calltone.zip -m calltone dashboard --input IN --output OUT
-    python -m calltone measures --dashboard OUT --output MEASURES
+    python -m calltone measures --dashboard OUT --output MEASURES [--symbols AB CD] [--years 2024] [--quarters 1 2] [--sections Q&A]
     python -m calltone v1 --input IN --output OUT
     python -m calltone publish --input IN --output FILES
     python -m calltone train-labels --input IN --output MODEL
@@ -41,6 +41,8 @@ def main(argv=None) -> int:
     m = sub.add_parser("measures", help="stored dashboard tables -> every dashboard measure")
     m.add_argument("--dashboard", required=True)
     m.add_argument("--output", required=True)
+    for option, kind in (("--symbols", str), ("--years", int), ("--quarters", int), ("--sections", str)):
+        m.add_argument(option, nargs="*", type=kind, default=[])
     b = sub.add_parser("blocks-stream", help="arriving transcript files -> appended speaker blocks")
     b.add_argument("--source", required=True)
     b.add_argument("--resources", required=True)
@@ -70,7 +72,8 @@ def main(argv=None) -> int:
         live_dashboard.live_dashboard_tables(spark, (args.transcripts, None), (args.labels, None), args.output,
                                              args.checkpoint, stages.vocabulary, stages.lexicon, args.max_files)
     elif args.command == "measures":
-        jobs.refresh_dashboard_measures(spark, args.dashboard, args.output)
+        jobs.refresh_dashboard_measures(spark, args.dashboard, args.output, args.symbols, args.years, args.quarters,
+                                        args.sections)
     else:
         vocab = Stages.from_folder(spark, args.resources, with_labels=False).vocabulary
         incremental.incremental_speaker_blocks(spark, args.source, args.output, args.checkpoint, vocab,

@@ -23,24 +23,35 @@ from calltone.schemas import BLOCK_KEY, CALL_KEY
 W = "_w"
 
 
+def _block_columns() -> list:
+    return [*map(F.col, BLOCK_KEY), F.col("speaker_role"),
+            rules.role_v2("speaker", "clean_text").alias("speaker_role_v2"),
+            rules.section("clean_text").alias("section"),
+            F.col("block_length"),
+            rules.zero_if_missing(F.col("sentiment_vader")).alias("vader"),
+            F.col("clean_text").isNotNull().alias("has_text"),
+            _missing(F.col("sentiment_vader")).alias("vader_missing")]
+
+
+def _label_columns() -> list:
+    return [F.col("finbert_sentiment").alias("label"),
+            rules.label_score(F.col("finbert_sentiment")).alias("finbert_score"),
+            rules.zero_if_missing(F.col("finbert_confidence")).alias("conf"),
+            _missing(F.col("finbert_confidence")).alias("conf_missing")]
+
+
 def block_features(lexicon_scored: DataFrame) -> DataFrame:
     """Per block, the columns every metric needs, with the text reduced to flags and roles."""
-    return lexicon_scored.select(
-        *BLOCK_KEY, "speaker_role",
-        rules.role_v2("speaker", "clean_text").alias("speaker_role_v2"),
-        rules.section("clean_text").alias("section"),
-        F.col("block_length"),
-        rules.zero_if_missing(F.col("sentiment_vader")).alias("vader"),
-        F.col("clean_text").isNotNull().alias("has_text"),
-        _missing(F.col("sentiment_vader")).alias("vader_missing"))
+    return lexicon_scored.select(*_block_columns())
 
 
 def label_features(labels: DataFrame) -> DataFrame:
-    return labels.select(
-        *BLOCK_KEY, F.col("finbert_sentiment").alias("label"),
-        rules.label_score(F.col("finbert_sentiment")).alias("finbert_score"),
-        rules.zero_if_missing(F.col("finbert_confidence")).alias("conf"),
-        _missing(F.col("finbert_confidence")).alias("conf_missing"))
+    return labels.select(*BLOCK_KEY, *_label_columns())
+
+
+def scored_pairs(scored: DataFrame) -> DataFrame:
+    """The pairs of a stored scored-block table, each standing for itself."""
+    return scored.select(*_block_columns(), *_label_columns(), F.lit(1).alias(W))
 
 
 def _missing(value):
@@ -61,6 +72,18 @@ def weighted_scored_blocks(lexicon_scored: DataFrame, labels: DataFrame) -> Data
                          (F.col("b._n") * F.col("l._m")).alias(W))
 
 
+def call_pairs(lexicon_scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weighted scored blocks with a full call key, dealt by call for the metrics that follow.
+
+    Blocks and labels are dealt once by block key, for counting and joining, and the pairs once by
+    call, for role and call metrics.  Rows with a null key column belong to no call; blocks always
+    have a speaker.
+    """
+    b, l_ = (_counted(full_call_key(side).repartition(*BLOCK_KEY), n)
+             for side, n in ((block_features(lexicon_scored), "_n"), (label_features(labels), "_m")))
+    return b.join(l_, BLOCK_KEY).withColumn(W, F.col("_n") * F.col("_m")).drop("_n", "_m").repartition(*CALL_KEY)
+
+
 def block_features_columns():
     return BLOCK_KEY + ["speaker_role", "speaker_role_v2", "section", "block_length", "vader", "has_text",
                         "vader_missing"]
@@ -131,11 +154,6 @@ def role_metrics_v1(wsb: DataFrame) -> DataFrame:
     return role_metrics_v1_from_sums(role_sums_v1(wsb))
 
 
-def _call_measures(sums: DataFrame, extra_aggs) -> DataFrame:
-    rolled = sums.groupBy(*CALL_KEY).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS], *extra_aggs)
-    return rolled
-
-
 def _gap(a: str, b: str):
     return F.col(a) - F.col(b)
 
@@ -144,31 +162,34 @@ def _role_value(role_col: str, role: str, measure: str, how=F.avg):
     return how(F.when(F.col(role_col) == role, F.col(measure)))
 
 
-def call_metrics_v2(sums: DataFrame) -> DataFrame:
-    """Call-level measures and the second-version gaps, in one aggregation of the role-section sums.
+def _call_metrics(sums: DataFrame, role_col: str, suffix: str) -> DataFrame:
+    """Call-level measures and gaps in one aggregation of the sums per call and role.
 
-    A role's value in the gap is the plain mean of its section means.
+    A role's value in the gap is the plain mean of its rows' means.
     """
-    means = [(F.col(m) / F.col("_rows")) for m in ("_vader", "_score")]
-    staged = sums.select(*CALL_KEY, "speaker_role_v2", *SUM_COLUMNS,
-                         means[0].alias("_section_vader"), means[1].alias("_section_score"))
-    extra = [
-        _role_value("speaker_role_v2", "management", "_section_vader").alias("_mv"),
-        _role_value("speaker_role_v2", "analyst", "_section_vader").alias("_av"),
-        _role_value("speaker_role_v2", "management", "_section_score").alias("_mf"),
-        _role_value("speaker_role_v2", "analyst", "_section_score").alias("_af"),
-    ]
-    rolled = _call_measures(staged, extra)
+    n = F.col("_rows")
+    staged = sums.select(*CALL_KEY, role_col, *SUM_COLUMNS, (F.col("_vader") / n).alias("_role_vader"),
+                         (F.col("_score") / n).alias("_role_score"))
+    rolled = staged.groupBy(*CALL_KEY).agg(
+        *(F.sum(c).alias(c) for c in SUM_COLUMNS),
+        _role_value(role_col, "management", "_role_vader").alias("_mv"),
+        _role_value(role_col, "analyst", "_role_vader").alias("_av"),
+        _role_value(role_col, "management", "_role_score").alias("_mf"),
+        _role_value(role_col, "analyst", "_role_score").alias("_af"))
     return rolled.select(
         *CALL_KEY, F.col("_rows").alias("total_blocks"), *_means(rolled, with_median=False),
-        _gap("_mv", "_av").alias("vader_gap_mgmt_minus_analyst_v2"),
-        _gap("_mf", "_af").alias("finbert_gap_mgmt_minus_analyst_v2"))
+        _gap("_mv", "_av").alias(f"vader_gap_mgmt_minus_analyst{suffix}"),
+        _gap("_mf", "_af").alias(f"finbert_gap_mgmt_minus_analyst{suffix}"))
 
 
-def call_measures(sums: DataFrame) -> DataFrame:
-    """Call-level measures without gaps, from the role-section sums."""
-    rolled = _call_measures(sums, [])
-    return rolled.select(*CALL_KEY, F.col("_rows").alias("total_blocks"), *_means(rolled, with_median=False))
+def call_metrics_v2(role_section_sums: DataFrame) -> DataFrame:
+    """The call table with second-version gaps; each role is valued by the mean of its section means."""
+    return _call_metrics(role_section_sums, "speaker_role_v2", "_v2")
+
+
+def call_metrics_v1(role_sums: DataFrame) -> DataFrame:
+    """The call table with first-version gaps."""
+    return _call_metrics(role_sums, "speaker_role", "")
 
 
 def role_gaps_v1(role_metrics: DataFrame) -> DataFrame:
@@ -193,11 +214,6 @@ def role_gaps_v2(role_section_metrics: DataFrame) -> DataFrame:
                     _gap("_mf", "_af").alias("finbert_gap_mgmt_minus_analyst_v2"))
 
 
-def call_metrics_v1(calls: DataFrame, gaps_v1: DataFrame) -> DataFrame:
-    """Call measures with the first-version gaps attached by a left join on the call key."""
-    return calls.join(gaps_v1, CALL_KEY, "left")
-
-
 def label_distribution_v2(wsb: DataFrame) -> DataFrame:
     """Scored blocks per second-version role and per section (all rows, null keys included).
 

@@ -7,6 +7,8 @@ aggregates; no measure puts all calls of a quarter or a company in one
 task, and global rankings use a bounded histogram or a sketch.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from calltone.schemas import CALL_KEY
@@ -33,6 +35,43 @@ def slice_metrics(rm: DataFrame, symbols=(), years=(), quarters=(), sections=())
     return out
 
 
+def selected_calls(rm: DataFrame) -> DataFrame:
+    """The call table restated from role-section rows, so that it covers only the selected sections.
+
+    Measures are means weighted by blocks; the gaps compare plain means of section means.
+    """
+    means = ("avg_block_len", "vader_mean", "finbert_mean", "finbert_pos", "finbert_neg", "finbert_neu", "finbert_avg_conf")
+    of_role = lambda role, measure: F.avg(F.when(F.col("speaker_role_v2") == role, F.col(measure)))
+    gap = lambda measure: of_role("management", measure) - of_role("analyst", measure)
+    return rm.groupBy(*CALL_KEY).agg(
+        F.sum("blocks").alias("total_blocks"), *(wmean(m, "blocks").alias(m) for m in means),
+        gap("vader_mean").alias("vader_gap_mgmt_minus_analyst_v2"),
+        gap("finbert_mean").alias("finbert_gap_mgmt_minus_analyst_v2"))
+
+
+def dashboard_for_selection(rm: DataFrame, symbols=(), years=(), quarters=(), sections=()) -> DataFrame:
+    """Per company with selected rows, its headline measures and label shares against its own baseline.
+
+    The baseline covers all periods and sections, whatever is selected.  Both come from one
+    aggregation per company.
+    """
+    one_of = lambda name, values: F.col(name).isin(list(values)) if values else F.lit(True)
+    chosen = (one_of("symbol", symbols) & one_of("year", years) & one_of("quarter", quarters)
+              & one_of("section", sections))
+    role = lambda name: F.col("_chosen") & (F.col("speaker_role_v2") == name)
+    shares = {"pos": "finbert_pos", "neu": "finbert_neu", "neg": "finbert_neg"}
+    means = {"vader": "vader_mean", "finbert": "finbert_mean", "confidence": "finbert_avg_conf", **shares}
+    g = rm.withColumn("_chosen", chosen).groupBy("symbol").agg(
+        F.count_distinct(F.when(F.col("_chosen"), F.struct(*CALL_KEY))).alias("calls"),
+        F.sum(F.when(F.col("_chosen"), F.col("blocks"))).alias("blocks"),
+        *(_wmean_where(F.col("_chosen"), m, "blocks").alias(name) for name, m in means.items()),
+        (_wmean_where(role("management"), "finbert_mean", "blocks")
+         - _wmean_where(role("analyst"), "finbert_mean", "blocks")).alias("mgmt_minus_analyst"),
+        *(wmean(m, "blocks").alias(f"_{name}") for name, m in shares.items()))
+    return g.where("calls > 0").select("symbol", "calls", "blocks", *means, "mgmt_minus_analyst", *(
+        (F.col(name) - F.col(f"_{name}")).alias(f"{name}_delta") for name in shares))
+
+
 def call_key(symbol="symbol", date="date", year="year", quarter="quarter") -> Column:
     """Readable call key: SYMBOL-yyyyMMdd-<fiscal year>Q<fiscal quarter>."""
     return F.concat(F.col(symbol), F.lit("-"), F.date_format(F.col(date), "yyyyMMdd"), F.lit("-"),
@@ -232,9 +271,12 @@ def model_disagreement(cm: DataFrame, min_abs: float = 0.05) -> DataFrame:
     return cm.where(clear).select(*CALL_KEY, "vader_mean", "finbert_mean")
 
 
-def baseline_delta(cm: DataFrame) -> DataFrame:
-    """Each call's label shares and net score against its company's all-period baseline."""
-    base = cm.groupBy("symbol").agg(wmean("finbert_pos", "total_blocks").alias("_bp"),
+def baseline_delta(cm: DataFrame, all_calls: DataFrame = None) -> DataFrame:
+    """Each call's label shares and net score against its company's all-period baseline.
+
+    ``all_calls`` gives the baseline where ``cm`` is a selection.
+    """
+    base = (cm if all_calls is None else all_calls).groupBy("symbol").agg(wmean("finbert_pos", "total_blocks").alias("_bp"),
                                     wmean("finbert_neu", "total_blocks").alias("_bu"),
                                     wmean("finbert_neg", "total_blocks").alias("_bn"))
     j = cm.join(base, "symbol")
@@ -280,9 +322,31 @@ def _momentum(cm: DataFrame) -> DataFrame:
                     "calls")
 
 
-def top_swings(cm: DataFrame, k: int = 10, min_blocks: int = 20) -> DataFrame:
-    """The k largest absolute quarter-on-quarter classifier moves, each with the quarter's worst call."""
-    moves = (_momentum(cm)
+def early_warning_quarters(cm: DataFrame, history: int = 8, minimum: int = 4, threshold: float = 2.0) -> DataFrame:
+    """Company quarters whose classifier tone falls far below the company's recent past.
+
+    A quarter is compared with the company's quarters among the ``history`` fiscal quarters before
+    it, at least ``minimum`` of them; missing ones aren't replaced by older ones.  ``deviation``
+    counts standard deviations from their mean, and below ``-threshold`` the quarter is a warning.
+    """
+    past = Window.partitionBy("symbol").orderBy(_period()).rangeBetween(-history, -1)
+    enough = F.col("quarters") >= minimum
+    rows = (company_quarters(cm)
+            .select("symbol", "year", "quarter", "finbert", F.count("*").over(past).alias("quarters"),
+                    F.avg("finbert").over(past).alias("expected"), F.stddev_samp("finbert").over(past).alias("spread"))
+            .withColumns({"expected": F.when(enough, F.col("expected")),
+                          "spread": F.when(enough, F.round("spread", 9))}))
+    deviation = F.try_divide(F.col("finbert") - F.col("expected"), F.col("spread"))
+    return (rows.withColumn("deviation", deviation)
+            .withColumn("warning", F.coalesce(F.col("deviation") < -threshold, F.lit(False))))
+
+
+def top_swings(cm: DataFrame, k: int = 10, min_blocks: int = 20, years=(), quarters=()) -> DataFrame:
+    """The k largest absolute quarter-on-quarter classifier moves, each with the quarter's worst call.
+
+    ``years`` and ``quarters`` restrict which moves are ranked, not what they are compared with.
+    """
+    moves = (slice_metrics(_momentum(cm), years=years, quarters=quarters)
              .where(F.col("finbert_change").isNotNull() & (F.col("blocks") >= min_blocks))
              .orderBy(F.abs("finbert_change").desc(), F.col("symbol").asc(), F.col("year").asc(),
                       F.col("quarter").asc())
@@ -359,3 +423,32 @@ def company_tone_volatility(cm: DataFrame) -> DataFrame:
         (F.max("finbert") - F.min("finbert")).alias("finbert_range"),
         F.stddev_samp("vader").alias("vader_std"),
         (F.max("vader") - F.min("vader")).alias("vader_range"))
+
+
+def firm_of(speaker: Column, firms: dict) -> Column:
+    """The research firm named in a speaker label: by the longest alias in it, then the first in the alphabet.
+
+    ``firms`` maps lower-case aliases to firm names.
+    """
+    ordered = sorted(firms, key=lambda alias: (-len(alias), alias))
+    table = F.from_json(F.lit(json.dumps([{"alias": a, "firm": firms[a]} for a in ordered])),
+                        "array<struct<alias:string,firm:string>>")
+    label = F.lower(speaker)
+    return F.get(F.filter(table, lambda f: F.contains(label, f["alias"])), F.lit(0))["firm"]
+
+
+def analyst_tone_by_firm(weighted: DataFrame, firms: dict) -> DataFrame:
+    """Per research firm, the calls its analysts spoke on and the mean tone of their questions.
+
+    Reads weighted scored blocks.  Whoever names a firm in the speaker label and is neither
+    operator nor management counts as its analyst.
+    """
+    sums = [F.sum(F.col(c) * F.col("_w")).alias(c) for c in ("vader", "finbert_score")]
+    speakers = (weighted.where(~F.col("speaker_role_v2").isin("operator", "management"))
+                .groupBy("speaker", "symbol", "year", "quarter").agg(F.sum("_w").alias("questions"), *sums))
+    g = (speakers.withColumn("firm", firm_of(F.col("speaker"), firms)).where(F.col("firm").isNotNull())
+         .groupBy("firm").agg(F.count_distinct("symbol", "year", "quarter").alias("calls"),
+                              F.sum("questions").cast("long").alias("questions"), F.sum("vader").alias("vader"),
+                              F.sum("finbert_score").alias("finbert")))
+    return g.select("firm", "calls", "questions", (F.col("vader") / F.col("questions")).alias("vader_mean"),
+                    (F.col("finbert") / F.col("questions")).alias("finbert_mean"))

@@ -54,14 +54,13 @@ def refresh_dashboard_tables(spark: SparkSession, input_folder: str, output_fold
 
     Writes ``blocks``, ``scored_blocks``, ``role_section_metrics_v2`` and
     ``call_metrics_v2`` under ``output_folder`` and returns the call table.
-    Metrics are computed from the stored blocks and the labels directly
-    (weighted, see ``calltone.operators.metrics``), not from the n*m
-    scored-block table.
+    Metrics are computed from the stored scored blocks, so labels are joined once.
     """
     stages = Stages.from_folder(spark, input_folder)
     blocks = materialize(stages.blocks, f"{output_folder}/blocks")
     stored = stages.with_blocks(blocks)
-    store_scored_blocks(stored, f"{output_folder}/scored_blocks")
+    scored = store_scored_blocks(stored, f"{output_folder}/scored_blocks")
+    stored.__dict__["call_pairs"] = MT.scored_pairs(scored)
     sums = materialize(stored.role_section_sums, f"{output_folder}/_role_section_sums")
     stored.__dict__["role_section_sums"] = sums
     materialize(stored.role_section_metrics.select(*column_names(ROLE_SECTION_METRICS_V2)),
@@ -77,9 +76,7 @@ def refresh_v1_tables(spark: SparkSession, input_folder: str, output_folder: str
     blocks = materialize(stages.blocks, f"{output_folder}/blocks")
     stored = stages.with_blocks(blocks)
     stored.__dict__["role_sums_v1"] = materialize(stored.role_sums_v1, f"{output_folder}/_role_sums_v1")
-    role = materialize(stored.role_metrics_v1.select(*column_names(ROLE_METRICS_V1)),
-                       f"{output_folder}/role_metrics_v1")
-    stored.__dict__["role_metrics_v1"] = role
+    materialize(stored.role_metrics_v1.select(*column_names(ROLE_METRICS_V1)), f"{output_folder}/role_metrics_v1")
     return materialize(stored.call_metrics_v1.select(*column_names(CALL_METRICS_V1)),
                        f"{output_folder}/call_metrics_v1")
 
@@ -168,20 +165,31 @@ def write_scored_partitions(scored: DataFrame, path: str, quarters=None) -> Data
     return stored.select(*scored.columns)
 
 
-def refresh_dashboard_measures(spark: SparkSession, dashboard_folder: str, output_folder: str) -> dict:
-    """Every dashboard measure from the stored call and role-section tables.
+def refresh_dashboard_measures(spark: SparkSession, dashboard_folder: str, output_folder: str, symbols=(), years=(),
+                               quarters=(), sections=()) -> dict:
+    """Every dashboard measure from the stored call and role-section tables, for all calls or a selection.
 
     Reads ``call_metrics_v2`` and ``role_section_metrics_v2`` as written by
     ``refresh_dashboard_tables`` (small tables: one row per call, or per call,
     role and section) and writes one table per measure under
     ``output_folder``.  Returns {measure name: stored DataFrame}.
+
+    Empty lists restrict nothing.  A selection changes neither a company's baseline, which covers
+    all periods and sections, nor what a quarter is compared with.
     """
-    calls = spark.read.parquet(f"{dashboard_folder}/call_metrics_v2")
-    roles = spark.read.parquet(f"{dashboard_folder}/role_section_metrics_v2")
+    all_calls = spark.read.parquet(f"{dashboard_folder}/call_metrics_v2")
+    all_roles = spark.read.parquet(f"{dashboard_folder}/role_section_metrics_v2")
+    periods = {"years": years, "quarters": quarters}
+    in_sections = R.slice_metrics(all_roles, symbols, sections=sections)
+    roles = R.slice_metrics(in_sections, **periods)
+    # Calls of every period, restated where only some sections count.
+    series = R.selected_calls(in_sections) if sections else R.slice_metrics(all_calls, symbols)
+    calls = R.slice_metrics(series, **periods)
     measures = {
         "add_call_key": R.add_call_key(calls),
         "kpi_summary": R.kpi_summary(calls),
         "kpi_by_company": R.kpi_by_company(calls),
+        "dashboard_for_selection": R.dashboard_for_selection(all_roles, symbols, years, quarters, sections),
         "sentiment_trend": R.sentiment_trend(calls),
         "compare_roles": R.compare_roles(roles),
         "role_gap_trend": R.role_gap_trend(roles),
@@ -190,13 +198,14 @@ def refresh_dashboard_measures(spark: SparkSession, dashboard_folder: str, outpu
         "sentiment_mix_trend": R.sentiment_mix_trend(calls),
         "role_insights": R.role_insights(roles),
         "gap_percentile": R.gap_percentile(calls),
-        "baseline_delta": R.baseline_delta(calls),
-        "qoq_momentum": R.qoq_momentum(calls),
+        "baseline_delta": R.baseline_delta(calls, all_calls),
+        "qoq_momentum": R.slice_metrics(R.qoq_momentum(series), **periods),
+        "early_warning_quarters": R.slice_metrics(R.early_warning_quarters(series), **periods),
         "call_extremes": R.call_extremes(calls),
         "confidence_band": R.confidence_band(calls),
         "model_disagreement": R.model_disagreement(calls),
-        "top_swings": R.top_swings(calls),
-        "company_quarter_panel": R.company_quarter_panel(calls, roles),
+        "top_swings": R.top_swings(series, **periods),
+        "company_quarter_panel": R.slice_metrics(R.company_quarter_panel(series, in_sections), **periods),
         "qa_share_by_call": R.qa_share_by_call(calls, roles),
         "management_under_questions": R.management_under_questions(roles),
     }

@@ -100,10 +100,15 @@ class Stages:
     def weighted(self) -> DataFrame:
         return MT.weighted_scored_blocks(self.lexicon_scored, self.labels)
 
+    @cached_property
+    def call_pairs(self) -> DataFrame:
+        """The weighted scored blocks that belong to a call, dealt by call."""
+        return MT.call_pairs(self.lexicon_scored, self.labels)
+
     # ------------------------------------------------------------- metrics
     @cached_property
     def role_section_sums(self) -> DataFrame:
-        return MT.role_section_sums(self.weighted)
+        return MT.role_section_sums(self.call_pairs)
 
     @cached_property
     def role_section_metrics(self) -> DataFrame:
@@ -115,7 +120,7 @@ class Stages:
 
     @cached_property
     def role_sums_v1(self) -> DataFrame:
-        return MT.role_sums_v1(self.weighted)
+        return MT.role_sums_v1(self.call_pairs)
 
     @cached_property
     def role_metrics_v1(self) -> DataFrame:
@@ -123,5 +128,4 @@ class Stages:
 
     @cached_property
     def call_metrics_v1(self) -> DataFrame:
-        """Call measures rolled up from the first-version role sums, gaps joined on the call key."""
-        return MT.call_metrics_v1(MT.call_measures(self.role_sums_v1), MT.role_gaps_v1(self.role_metrics_v1))
+        return MT.call_metrics_v1(self.role_sums_v1)

@@ -18,6 +18,7 @@ from calltone.operators import questions as Q
 from calltone.operators import report as R
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
+from calltone.operators import wording as W
 from calltone.plans import jobs
 from calltone.plans.stages import Stages
 from calltone.schemas import (BLOCK_KEY, BLOCKS, CALL_METRICS_V1, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED,
@@ -201,7 +202,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
     blocks = jobs.materialize(s.blocks, new_run_folder(spark, "stage_blocks"))
     stored = s.with_blocks(blocks)
-    stored.__dict__["weighted"] = stored.weighted.checkpoint(eager=True)
+    stored.__dict__["weighted"] = stored.__dict__["call_pairs"] = stored.weighted.checkpoint(eager=True)
     stored.__dict__["role_section_sums"] = stored.role_section_sums.checkpoint(eager=True)
     return A.stage_counts([
         ("transcripts", s.transcripts, len(TRANSCRIPTS.fields)),
@@ -392,6 +393,39 @@ def add_call_key(spark, folder):
     return R.add_call_key(_cm(spark, folder))
 
 
+def dashboard_for_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, the dashboard's measures for all third fiscal quarters against its own baseline."""
+    return R.dashboard_for_selection(_rm(spark, folder), quarters=[3])
+
+
+def early_warning_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Company quarters with their recent past, and whether their tone falls far below it."""
+    return R.early_warning_quarters(_cm(spark, folder))
+
+
+def analyst_tone_by_firm(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls covered and mean tone of the questions of each research firm's analysts."""
+    s = _stages(spark, folder)
+    firms = {r.alias: r.firm for r in s.resources.research_firms.dropna().collect()}
+    return R.analyst_tone_by_firm(s.weighted, firms)
+
+
+def company_language_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's own wording moved from the fiscal quarter before."""
+    return W.company_language_change(_stages(spark, folder, False).blocks)
+
+
+def emerging_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms that spread most across companies in each fiscal quarter."""
+    return W.emerging_terms(_stages(spark, folder, False).blocks)
+
+
+def tone_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that moved each company's lexicon tone from one fiscal quarter to the next."""
+    s = _stages(spark, folder, False)
+    return W.tone_change_drivers(s.blocks, s.lexicon)
+
+
 def kpi_summary(spark, folder):
     return R.kpi_summary(_cm(spark, folder))
 

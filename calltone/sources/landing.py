@@ -111,7 +111,8 @@ class Resources:
     """Tables that stand in for downloaded language resources.
 
     stop_words(word), lemmas(form, lemma), lexicon(token, valence),
-    classifier_weights(token, weights), classifier_head(label_idx, label, bias).
+    classifier_weights(token, weights), classifier_head(label_idx, label, bias),
+    research_firms(alias, firm).
     """
 
     stop_words: DataFrame
@@ -119,6 +120,7 @@ class Resources:
     lexicon: DataFrame = None
     classifier_weights: DataFrame = None
     classifier_head: DataFrame = None
+    research_firms: DataFrame = None
 
 
 RESOURCE_COLUMNS = {
@@ -127,12 +129,13 @@ RESOURCE_COLUMNS = {
     "lexicon": ["token", "valence"],
     "classifier_weights": ["token", "weights"],
     "classifier_head": ["label_idx", "label", "bias"],
+    "research_firms": ["alias", "firm"],
 }
 
 
 def load_resources(spark: SparkSession, folder: str, names=None) -> Resources:
     """Read the resource tables stored as ``<folder>/<name>.parquet``."""
-    names = names or list(RESOURCE_COLUMNS)
+    names = names or [name for name in RESOURCE_COLUMNS if name != "research_firms"]
     tables = {"stop_words": None, "lemmas": None}
     for name in names:
         df = spark.read.parquet(f"{folder}/{name}.parquet")

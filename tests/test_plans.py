@@ -61,3 +61,15 @@ def test_dictionary_lookups_need_no_shuffle(stages):
     plan = formatted(stages.lexicon_scored)
     assert "from_json" not in plan  # read once, by the planner
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("table", ["call_metrics", "call_metrics_v1", "role_section_metrics"])
+def test_metrics_need_three_shuffles(spark, stages, table):
+    """One each for blocks, labels and their pairs, also where neither side can be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = Stages(stages.transcripts, stages.resources, stages.labels)
+        plan = formatted(getattr(fresh, table))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Broadcast" not in plan and len(node_inputs(plan, "Exchange")) == 3
