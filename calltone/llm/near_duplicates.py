@@ -145,6 +145,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n:
         sets = lru_cache(maxsize=64)(lambda text: ngram_hashes(text, n))
         return pd.Series([jaccard(sets(a), sets(b), threshold) for a, b in zip(left, right)], dtype=float)
 
+    similarity = similarity.asNondeterministic()  # else the filter would compute it a second time
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", similarity("text_a", "text_b").alias("similarity"))

@@ -6,6 +6,7 @@ partition is finished: no packing of its pieces is better.  The others pool thei
 dealt anew and packed again, as long as that saves sequences.
 """
 
+import itertools
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ ship_by_value(__name__)
 CAPACITY = 1024
 END_ID = 2
 PIECES_PER_PARTITION = 25_000
-MAX_ROUNDS = 4
+TEXTS_PER_STEP = 500
 
 
 def cut(length: int, capacity: int) -> list[int]:
@@ -44,16 +45,17 @@ def token_pieces(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(ranks)
+        columns = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch[id_col], batch[text_col]):
-                ids = np.append(encoder.ids(text), np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(starts := cut(len(ids), capacity)):
-                    part = ids[start:starts[piece + 1] if piece + 1 < len(starts) else len(ids)]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()),
-                                 *([part.astype(np.int32)] if with_ids else [])))
-            columns = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-            yield pd.DataFrame(rows, columns=columns)
+            for first in range(0, len(batch), TEXTS_PER_STEP):
+                rows, step = [], batch.iloc[first:first + TEXTS_PER_STEP]
+                for doc, text in zip(step[id_col], step[text_col]):
+                    ids = np.append(encoder.ids(text), np.uint32(end_id)).astype("<u4")
+                    for piece, start in enumerate(starts := cut(len(ids), capacity)):
+                        part = ids[start:starts[piece + 1] if piece + 1 < len(starts) else len(ids)]
+                        rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes()),
+                                     *([part.astype(np.int32)] if with_ids else [])))
+                yield pd.DataFrame(rows, columns=columns)
 
     schema = (f"`{id_col}` {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
               + ", ids array<int>" * with_ids)
@@ -133,7 +135,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY,
 
     done = None
     best = stored(_packed(pieces, partitions(pieces), 0, capacity), "packing")
-    for round_no in range(1, MAX_ROUNDS):
+    for round_no in itertools.count(1):
         certified, open_ = best.filter("bins <= bound"), best.filter("bins > bound")
         done = certified if done is None else done.unionByName(certified)
         if open_.isEmpty():
@@ -142,14 +144,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY,
         if sequences(again) >= sequences(open_):
             return done.unionByName(open_)
         best = again
-    return done.unionByName(best)
 
 
-def packed_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
-    pieces = token_pieces(docs, shared_ranks(docs.sparkSession, ranks_path), id_col, text_col)
-    return pack(stored(pieces, "token-pieces"))
+def packed_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its place in a sequence and, if wanted, its token ids.
+
+    A null text counts as empty, so such a document is its end token alone.  Repeated rows are
+    packed each; no rows give no rows.
+    """
+    pieces = token_pieces(docs, shared_ranks(docs.sparkSession, ranks_path), id_col, text_col, with_ids=with_ids)
+    if not with_ids:
+        return pack(stored(pieces, "token-pieces"))
+    # The ids stay behind while lengths are packed, and join their places once.
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    return pack(pieces.drop("ids")).join(pieces.select("number", "ids"), "number").drop("number")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ from calltone.llm.storage import read_table
 ship_by_value(__name__)
 
 SAMPLE_ROWS = 1500      # labelled texts of each class that are fetched to fit the model
-SAMPLE_CHARS = 20_000   # characters of each such text; scoring always reads whole texts
 DICTIONARY_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 10   # texts are compressed in blocks, so that a dictionary counts throughout
+BLOCKS_PER_TEXT = 5     # blocks of each sampled text that a dictionary learns from, spread over the text
 LEVEL = 3
 THRESHOLD = 0.3
 
@@ -69,11 +69,19 @@ def _inputs(texts: pd.Series, good: bytes, bad: bytes) -> np.ndarray:
     return out
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Trained on blocks of the texts; their plain content where there is too little to train on."""
-    blocks = [block for text in texts for block in _blocks(text)]
+def _spread_blocks(text: Column, blocks: int = BLOCKS_PER_TEXT) -> Column:
+    """Up to ``blocks`` parts of a text at even distances, or the whole text in blocks where it is short."""
+    length = F.char_length(text)
+    count = F.least(F.ceil(length / BLOCK_BYTES), F.lit(blocks)).cast("int")
+    gap = F.greatest(length - BLOCK_BYTES, F.lit(0)) / F.greatest(count - 1, F.lit(1))
+    return F.when(length > 0, F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring(
+        text, (F.floor(i * gap) + 1).cast("int"), F.lit(BLOCK_BYTES))))
+
+
+def _dictionary(parts: list[str]) -> bytes:
+    """Trained on parts of texts; their plain content where there is too little to train on."""
+    blocks = [block for part in parts for block in _blocks(part)]
     random.Random(0).shuffle(blocks)
-    blocks = blocks[:60 * DICTIONARY_BYTES // BLOCK_BYTES]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -98,8 +106,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                       sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fits on about ``sample_rows`` rows of each class of ``labels``, drawn by a hash of the id.
 
-    Half of them train the dictionaries, half fit the curve, which is then moved to the classes'
-    true shares.  Labels other than 0 and 1 are ignored.  Without labels of both classes every
+    Half of them train the dictionaries, on parts from all over each text.  Half fit the curve, on
+    whole texts, and it is then moved to the classes' true shares.  Labels other than 0 and 1 are ignored.  Without labels of both classes every
     text gets the share of label 1, or 0.5 where there are no labels.
     """
     marks = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -114,13 +122,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("label") == 1, min(1.0, sample_rows / good)).otherwise(min(1.0, sample_rows / bad))
     drawn = marks.filter(draw < share).limit(3 * sample_rows)
-    text = F.substring(F.coalesce(text_col, F.lit("")), 1, SAMPLE_CHARS).alias("text")
-    sample = (docs.select(F.col(id_col).alias("id"), text).join(F.broadcast(drawn), "id")
-              .toPandas().sort_values("id"))
-    half = np.arange(len(sample)) % 2 == 0
-    for_dictionary, for_curve = sample[half], sample[~half]
-    dictionaries = [_dictionary(for_dictionary.text[for_dictionary.label == k].tolist()) for k in (1, 0)]
-    x, y = _inputs(for_curve.text, *dictionaries), for_curve.label.to_numpy()
+    text = F.coalesce(text_col, F.lit(""))
+    sample = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(F.broadcast(drawn), "id")
+    for_dictionary = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 0
+    parts = (sample.filter(for_dictionary).select("id", "label", F.explode(_spread_blocks(F.col("text"))).alias("part"))
+             .toPandas().sort_values(["id", "part"]))
+    dictionaries = [_dictionary(parts.part[parts.label == k].tolist()) for k in (1, 0)]
+
+    @F.pandas_udf("array<double>")
+    def inputs(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_inputs(texts, *dictionaries)))
+
+    curve = sample.filter(~for_dictionary).select("id", "label", inputs("text").alias("x")).toPandas().sort_values("id")
+    x, y = np.array(curve.x.tolist()).reshape(-1, 3), curve.label.to_numpy()
     if len(set(y)) < 2 or not all(dictionaries):
         return constant
     weights = _logistic(x, y)
@@ -143,7 +157,10 @@ def _fold(id_col: str, folds: int) -> Column:
 
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the texts that the classifier fitted on ``labels`` rejects."""
+    """``docs`` without the texts that the classifier fitted on ``labels`` rejects.
+
+    Columns stay as they are, null texts are judged as empty ones and repeated rows alike.
+    """
     model = fit_quality_model(docs, labels.filter(_fold("doc_id", 5) != 0))
     return docs.filter(quality_score(model, F.col("text")) >= threshold)
 

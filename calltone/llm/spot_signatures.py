@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures.
 
-A spot signature is a common word together with the chain of content words that follow it.  Edited
-or framed copies of a text keep most of its signatures, while lists and navigation have few.  The
+A spot signature is a common word together with the chain of content words that follow it.  Every
+word also starts a plain chain with the words after it, so that lists, tables and languages without
+known common words are covered as well, and a small edit changes few signatures of any text.  The
 fingerprint of a text is the set of its signatures' hashes; texts compare by their Jaccard
 similarity.  Everything is built from SQL functions.
 """
@@ -25,16 +26,11 @@ le la les de des et en un une que qui dans pour par sur est au du
 el los las y del se con una su para al lo como por
 """.split()
 
-#: In texts with fewer anchors than one in so many words, every word starts a chain.
-WORDS_PER_ANCHOR = 8
-
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """Sorted distinct signature hashes of a text, in lower case; null counts as empty.
 
-    The start of the text counts as an anchor too, so every text with a word has a signature.
-    In texts with few anchors, such as lists or other languages, every word starts a chain with
-    the words after it, so that the whole text counts.  Chains at the end of the text are shorter.
+    Chains at the end of the text are shorter.  A text without words has no signatures.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     is_anchor = lambda w: w.isin(ANCHORS)
@@ -43,18 +39,15 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
         content = F.filter(words, lambda w: ~is_anchor(w))
         spots = F.filter(F.transform(words, lambda w, i: F.when(is_anchor(w), F.struct(w.alias("w"), i.alias("i")))),
                          lambda s: s.isNotNull())
-        return F.struct(content.alias("content"), spots.alias("spots"), words.alias("words"), F.size(words).alias("n"))
+        return F.struct(content.alias("content"), spots.alias("spots"), words.alias("words"))
 
     def chained(parts: Column) -> Column:
         # the k-th anchor at word i has i - k content words before it
         chain_at = lambda start: [F.get(parts["content"], start + step) for step in range(chain)]
         at_spots = F.transform(parts["spots"], lambda s, k: F.xxhash64(s["w"], *chain_at(s["i"] - k)))
-        at_start = F.when(parts["n"] > 0, F.array(F.xxhash64(F.lit("^"), *chain_at(F.lit(0))))).otherwise(
-            F.array().cast("array<bigint>"))
         at_words = F.transform(parts["words"], lambda w, i: F.xxhash64(
-            w, *(F.get(parts["words"], i + step) for step in range(1, chain + 1))))
-        few = F.size(parts["spots"]) * WORDS_PER_ANCHOR < parts["n"]
-        return F.array_sort(F.array_distinct(F.when(few, at_words).otherwise(F.concat(at_start, at_spots))))
+            F.lit("+"), w, *(F.get(parts["words"], i + step) for step in range(1, chain + 1))))
+        return F.array_sort(F.array_distinct(F.concat(at_spots, at_words)))
 
     # one-element arrays bind intermediate results, so that they are computed once
     return F.transform(F.transform(F.array(words), of), chained)[0]

@@ -143,7 +143,7 @@ def test_signatures_follow_anchors(spark, odd):
     assert got[5].s == got[6].s and not got[1].s and len(got[3].s) == 1
     two = spark.range(1).select(spot_signatures.signatures(F.lit("x the a1 of b1 c1 d1")).alias("s"),
                                 spot_signatures.signatures(F.lit("X; the a1 b1 c1")).alias("t")).first()
-    assert len(two.s) == 3 and len(set(two.s) & set(two.t)) == 2
+    assert len(two.s) == 2 + 7 and len(set(two.s) & set(two.t)) == 1  # anchors and words; the chain after "the"
     classes = by_id(spot_signatures.similar_texts(odd))
     assert classes[5].class_id == classes[6].class_id != classes[8].class_id
 
