@@ -26,8 +26,8 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of the remaining documents with their places in sequences."""
-    return packed_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Token ids of the remaining documents, in pieces with their places in sequences."""
+    return packed_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
