@@ -190,7 +190,6 @@ def compact_call_metrics(spark: SparkSession, output: str, snapshot: str) -> Dat
 
 # ------------------------------------------------------ upserted blocks
 
-VERSION_COLS = ["_batch", "_version"]
 CALL_ID = ["symbol", "year", "quarter"]
 
 

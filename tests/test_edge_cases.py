@@ -15,7 +15,6 @@ from calltone.operators import metrics as MT
 from calltone.operators import scoring as S
 from calltone.operators import turns as TU
 from calltone.schemas import TRANSCRIPTS, CLASSIFIER_LABELS
-from tests import brute_force as BF
 from tests.compare import rows_of
 
 DATE = dt.datetime(2021, 2, 3, 16, 30)

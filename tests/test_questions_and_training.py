@@ -14,7 +14,7 @@ from calltone.operators import training as T
 from calltone.plans import jobs
 from calltone.schemas import CLASSIFIER_LABELS, TRANSCRIPTS
 from tests import brute_force as BF
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 
 LEXICON = {"good": 2.0, "bad": -1.5, "fine": 0.25}
 VOCAB = B.Vocabulary(stop_words=("the",), lemmas={"fines": "fine"})
