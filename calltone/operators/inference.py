@@ -10,9 +10,13 @@ texts skip the model and get neutral with confidence 0.0.
 
 ``OnnxTextClassifier`` is a ready loader target for a transformer exported
 to ONNX with a ``tokenizer.json``: it truncates each text to ``max_tokens``
-model tokens and pads per batch.
+model tokens and pads per batch.  ``classify_pretrained`` runs one whose files
+are the rows of a table.
 """
 
+import json
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, types as T
@@ -72,13 +76,15 @@ def classify_with_model(blocks: DataFrame, loader, model_key: str, text_col: str
 class OnnxTextClassifier:
     """A sequence classifier exported to ONNX, with its Hugging Face ``tokenizer.json``."""
 
-    def __init__(self, model_path: str, tokenizer_path: str, labels):
+    def __init__(self, model: str | bytes, tokenizer: bytes, labels):
         import onnxruntime
         from tokenizers import Tokenizer
 
         self.labels = list(labels)
-        self.session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1  # a task has one core
+        self.session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def logits(self, texts, max_tokens):
@@ -90,3 +96,22 @@ class OnnxTextClassifier:
         if "token_type_ids" in self.inputs:
             feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype="int64")
         return self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+
+
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+
+
+def classify_pretrained(blocks: DataFrame, files: DataFrame, **options) -> DataFrame:
+    """Add label and confidence of the exported classifier whose ``files`` are rows of (file, content).
+
+    A missing file stops the job before any block is read.  The files reach every executor once, by
+    broadcast; a model's size does not depend on the blocks.
+    """
+    content = {r.file: bytes(r.content) for r in files.where(files.file.isin(*MODEL_FILES)).collect()}
+    if missing := [name for name in MODEL_FILES if name not in content]:
+        raise ValueError(f"classifier model lacks file(s): {', '.join(missing)}")
+    names = json.loads(content["config.json"])["id2label"]
+    labels = [names[i].lower() for i in sorted(names, key=int)]
+    shared = blocks.sparkSession.sparkContext.broadcast(content)
+    load = lambda: OnnxTextClassifier(shared.value["model.onnx"], shared.value["tokenizer.json"], labels)
+    return classify_with_model(blocks, load, uuid.uuid4().hex, **options)

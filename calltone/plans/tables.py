@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from calltone.functions import rules
 from calltone.operators import audit as A
 from calltone.operators import blocks as B
+from calltone.operators import calls as C
+from calltone.operators import inference
 from calltone.operators import merge as M
 from calltone.operators import metrics as MT
 from calltone.operators import questions as Q
@@ -141,11 +143,34 @@ def classify_blocks_linear(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.materialize(_stages(spark, folder, False).classified, out).select(*column_names(CLASSIFIED))
 
 
+def classify_blocks_pretrained(spark: SparkSession, folder: str) -> DataFrame:
+    """Every block labelled by the transformer classifier of ``classifier_model``, written and read back."""
+    s = _stages(spark, folder, False)
+    labelled = inference.classify_pretrained(s.blocks, s.resources.classifier_model)
+    return jobs.materialize(labelled.select(*column_names(CLASSIFIED)), new_run_folder(spark, "classified_pretrained"))
+
+
 def merge_block_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "scored_blocks")
     return jobs.store_scored_blocks(_stages(spark, folder), out)
 
 
+def reconcile_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per call from its most complete transcript; its scored blocks are written first."""
+    s = _stages(spark, folder)
+    out = new_run_folder(spark, "reconciled_blocks")
+    blocks = C.reconciled_blocks(s.transcripts, s.labels, s.vocabulary, s.lexicon,
+                                 keep=lambda df: df.checkpoint(eager=True))
+    return C.reconciled_calls(jobs.materialize(blocks, out))
+
+
+def resolve_speaker_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Roles of all speakers, also of those whom only other calls or the operator identify."""
+    s = _stages(spark, folder, False)
+    aliases = [r.alias for r in s.resources.research_firms.select("alias").dropna().collect()]
+    return C.resolve_speaker_roles(s.transcripts, aliases)
+
+
 def question_answer_tone(spark: SparkSession, folder: str) -> DataFrame:
     """Every analyst question with the length and tone of the answer it got."""
     s = _stages(spark, folder, False)

@@ -112,7 +112,7 @@ class Resources:
 
     stop_words(word), lemmas(form, lemma), lexicon(token, valence),
     classifier_weights(token, weights), classifier_head(label_idx, label, bias),
-    research_firms(alias, firm).
+    research_firms(alias, firm), classifier_model(file, content).
     """
 
     stop_words: DataFrame
@@ -121,6 +121,7 @@ class Resources:
     classifier_weights: DataFrame = None
     classifier_head: DataFrame = None
     research_firms: DataFrame = None
+    classifier_model: DataFrame = None
 
 
 RESOURCE_COLUMNS = {
@@ -130,12 +131,16 @@ RESOURCE_COLUMNS = {
     "classifier_weights": ["token", "weights"],
     "classifier_head": ["label_idx", "label", "bias"],
     "research_firms": ["alias", "firm"],
+    "classifier_model": ["file", "content"],
 }
 
+#: Tables that only some jobs need.
+OPTIONAL_RESOURCES = ("research_firms", "classifier_model")
+
 
 def load_resources(spark: SparkSession, folder: str, names=None) -> Resources:
     """Read the resource tables stored as ``<folder>/<name>.parquet``."""
-    names = names or [name for name in RESOURCE_COLUMNS if name != "research_firms"]
+    names = names or [name for name in RESOURCE_COLUMNS if name not in OPTIONAL_RESOURCES]
     tables = {"stop_words": None, "lemmas": None}
     for name in names:
         df = spark.read.parquet(f"{folder}/{name}.parquet")
