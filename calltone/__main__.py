@@ -3,6 +3,7 @@
     spark-submit --py-files calltone.zip -m calltone dashboard --input IN --output OUT
     python -m calltone measures --dashboard OUT --output MEASURES [--symbols AB CD] [--years 2024] [--quarters 1 2] [--sections Q&A]
     python -m calltone v1 --input IN --output OUT
+    python -m calltone score --input IN --output OUT
     python -m calltone publish --input IN --output FILES
     python -m calltone train-labels --input IN --output MODEL
     python -m calltone live --transcripts ARRIVING --labels ARRIVING --resources IN --output OUT --checkpoint CKPT
@@ -29,7 +30,8 @@ def main(argv=None) -> int:
     v = sub.add_parser("v1", help="transcripts and labels -> first-version role and call tables")
     v.add_argument("--input", required=True)
     v.add_argument("--output", required=True)
-    for name, text in (("publish", "transcripts and labels -> the two CSV files of the reporting tool, replaced together"),
+    for name, text in (("score", "transcripts alone -> blocks, scored by both models, and dashboard tables"),
+                       ("publish", "transcripts and labels -> the two CSV files of the reporting tool, replaced together"),
                        ("train-labels", "landed labels -> a label model, its accuracy and labels for missed blocks")):
         p = sub.add_parser(name, help=text)
         p.add_argument("--input", required=True)
@@ -63,6 +65,8 @@ def main(argv=None) -> int:
         jobs.refresh_dashboard_tables(spark, args.input, args.output)
     elif args.command == "v1":
         jobs.refresh_v1_tables(spark, args.input, args.output)
+    elif args.command == "score":
+        jobs.score_and_refresh_dashboard(spark, args.input, args.output)
     elif args.command == "publish":
         jobs.publish_dashboard_files(spark, args.input, args.output)
     elif args.command == "train-labels":

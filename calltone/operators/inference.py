@@ -10,8 +10,8 @@ texts skip the model and get neutral with confidence 0.0.
 
 ``OnnxTextClassifier`` is a ready loader target for a transformer exported
 to ONNX with a ``tokenizer.json``: it truncates each text to ``max_tokens``
-model tokens and pads per batch.  ``classify_pretrained`` runs one whose files
-are the rows of a table.
+model tokens and pads per batch.  ``pretrained_classifier`` runs one whose
+files are the rows of a table.
 """
 
 import json
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, types as T
 
 from calltone.functions.shipping import ship_by_value
+from calltone.sources.landing import MissingInputError
 
 ship_by_value(__name__)
 
@@ -101,17 +102,19 @@ class OnnxTextClassifier:
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
 
-def classify_pretrained(blocks: DataFrame, files: DataFrame, **options) -> DataFrame:
-    """Add label and confidence of the exported classifier whose ``files`` are rows of (file, content).
+def pretrained_classifier(files: DataFrame, **options):
+    """A function that adds label and confidence of the exported classifier to blocks.
 
-    A missing file stops the job before any block is read.  The files reach every executor once, by
-    broadcast; a model's size does not depend on the blocks.
+    ``files`` holds the classifier's files as rows of (file, content); a missing one is reported here,
+    before any block is read.  They reach every executor once, by broadcast; a model's size does not
+    depend on the blocks.
     """
     content = {r.file: bytes(r.content) for r in files.where(files.file.isin(*MODEL_FILES)).collect()}
     if missing := [name for name in MODEL_FILES if name not in content]:
-        raise ValueError(f"classifier model lacks file(s): {', '.join(missing)}")
+        raise MissingInputError(f"classifier model lacks file(s): {', '.join(missing)}")
     names = json.loads(content["config.json"])["id2label"]
     labels = [names[i].lower() for i in sorted(names, key=int)]
-    shared = blocks.sparkSession.sparkContext.broadcast(content)
+    shared = files.sparkSession.sparkContext.broadcast(content)
     load = lambda: OnnxTextClassifier(shared.value["model.onnx"], shared.value["tokenizer.json"], labels)
-    return classify_with_model(blocks, load, uuid.uuid4().hex, **options)
+    key = uuid.uuid4().hex
+    return lambda blocks: classify_with_model(blocks, load, key, **options)

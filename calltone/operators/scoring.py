@@ -51,6 +51,51 @@ def score_lexicon(blocks: DataFrame, model: Lexicon, text_col: str = "clean_text
     return staged.withColumn(out_col, score).drop("_valence_sum")
 
 
+@dataclass(frozen=True)
+class RuleLexicon:
+    """Valences, words that strengthen or weaken the next ones, and words that turn them round."""
+
+    valences: dict
+    boosters: dict
+    negations: dict
+
+
+#: How much of a booster's effect reaches a word one, two and three places on.
+BOOSTER_REACH = (1.0, 0.95, 0.9)
+
+
+def rule_lexicon(table: DataFrame) -> RuleLexicon:
+    """Reads (token, kind, value); rows with a null are ignored."""
+    kinds = {"valence": {}, "booster": {}, "negation": {}}
+    for r in table.select("token", "kind", "value").dropna().where(F.col("kind").isin(*kinds)).collect():
+        kinds[r.kind][r.token] = float(r.value)
+    return RuleLexicon(*kinds.values())
+
+
+def score_rules(blocks: DataFrame, model: RuleLexicon, text_col: str = "clean_text",
+                out_col: str = "sentiment_vader") -> DataFrame:
+    """Add the compound score of the rule-based analyzer; null or blank text scores 0.0.
+
+    Each of the three words before a word with a valence that has none itself moves the valence away
+    from zero (or towards it) if it is a booster, and multiplies it if it is a negation.  The
+    analyzer's rules on punctuation, capitals and function words such as "but" find nothing in
+    cleaned text and are left out.
+    """
+    found = ", ".join(f"'{name}', {dictionary.lookup_sql('t', words, 'double')}" for name, words in
+                      (("valence", model.valences), ("booster", model.boosters), ("negation", model.negations)))
+    reach = ", ".join(f"{share}D" for share in BOOSTER_REACH)
+    before = "get(_marks, place - distance)"
+    boosted = f"v + IF(v < 0, -1, 1) * coalesce({before}.booster, 0D) * element_at(array({reach}), distance)"
+    valence = (f"aggregate(sequence(1, {len(BOOSTER_REACH)}), mark.valence, (v, distance) -> "
+               f"IF({before}.valence IS NULL, ({boosted}) * coalesce({before}.negation, 1D), v))")
+    total = (f"aggregate(transform(_marks, (mark, place) -> IF(mark.valence IS NULL, 0D, {valence})), 0D, "
+             "(total, v) -> total + v)")
+    staged = (blocks.withColumn("_marks", F.expr(f"transform(split(`{text_col}`, ' '), t -> named_struct({found}))"))
+              .withColumn("_valence_sum", F.expr(total)))
+    score = F.when(_has_text(F.col(text_col)), compound(F.col("_valence_sum"))).otherwise(F.lit(0.0))
+    return staged.withColumn(out_col, score).drop("_marks", "_valence_sum")
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A linear classifier: logit_j = bias_j + sum of weights[j] of the text's tokens."""

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from calltone.operators import inference
 from calltone.operators import merge as M
 from calltone.operators import metrics as MT
 from calltone.operators import report as R
@@ -59,7 +60,26 @@ def refresh_dashboard_tables(spark: SparkSession, input_folder: str, output_fold
     stages = Stages.from_folder(spark, input_folder)
     blocks = materialize(stages.blocks, f"{output_folder}/blocks")
     stored = stages.with_blocks(blocks)
-    scored = store_scored_blocks(stored, f"{output_folder}/scored_blocks")
+    return _store_dashboard(stored, store_scored_blocks(stored, f"{output_folder}/scored_blocks"), output_folder)
+
+
+def score_and_refresh_dashboard(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Raw transcripts alone -> blocks, scored blocks, role-section and call tables.
+
+    Both scores are computed here, by the rule-based analyzer and the exported transformer, so each
+    block counts once and none waits for a landed label.  Writes the same tables as
+    ``refresh_dashboard_tables``; a missing table, column or model file stops it before any is written.
+    """
+    stages = Stages.from_folder(spark, input_folder, with_labels=False)
+    words = S.rule_lexicon(stages.resources.vader_lexicon)
+    label = inference.pretrained_classifier(stages.resources.classifier_model)
+    stored = stages.with_blocks(materialize(stages.blocks, f"{output_folder}/blocks"))
+    scored = label(S.score_rules(stored.blocks, words)).select(*column_names(SCORED))
+    return _store_dashboard(stored, materialize(scored, f"{output_folder}/scored_blocks"), output_folder)
+
+
+def _store_dashboard(stored: Stages, scored: DataFrame, output_folder: str) -> DataFrame:
+    """Writes the role-section and call tables of stored scored blocks; returns the call table."""
     stored.__dict__["call_pairs"] = MT.scored_pairs(scored)
     sums = materialize(stored.role_section_sums, f"{output_folder}/_role_section_sums")
     stored.__dict__["role_section_sums"] = sums

@@ -143,10 +143,17 @@ def classify_blocks_linear(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.materialize(_stages(spark, folder, False).classified, out).select(*column_names(CLASSIFIED))
 
 
+def score_blocks_vader_original(spark: SparkSession, folder: str) -> DataFrame:
+    """Every block scored by the rule-based analyzer with the word list of ``vader_lexicon``."""
+    s = _stages(spark, folder, False)
+    scored = S.score_rules(s.blocks, S.rule_lexicon(s.resources.vader_lexicon))
+    return jobs.materialize(scored.select(*column_names(LEXICON_SCORED)), new_run_folder(spark, "rule_scored"))
+
+
 def classify_blocks_pretrained(spark: SparkSession, folder: str) -> DataFrame:
     """Every block labelled by the transformer classifier of ``classifier_model``, written and read back."""
     s = _stages(spark, folder, False)
-    labelled = inference.classify_pretrained(s.blocks, s.resources.classifier_model)
+    labelled = inference.pretrained_classifier(s.resources.classifier_model)(s.blocks)
     return jobs.materialize(labelled.select(*column_names(CLASSIFIED)), new_run_folder(spark, "classified_pretrained"))
 
 
@@ -270,6 +277,11 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_dashboard_tables(spark, folder, new_run_folder(spark, "dashboard"))
 
 
+def score_and_refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard tables from transcripts alone, scored by both original kinds of model."""
+    return jobs.score_and_refresh_dashboard(spark, folder, new_run_folder(spark, "dashboard_scored"))
+
+
 def refresh_v1_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_v1_tables(spark, folder, new_run_folder(spark, "dashboard_v1"))
 

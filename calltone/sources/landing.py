@@ -112,7 +112,8 @@ class Resources:
 
     stop_words(word), lemmas(form, lemma), lexicon(token, valence),
     classifier_weights(token, weights), classifier_head(label_idx, label, bias),
-    research_firms(alias, firm), classifier_model(file, content).
+    research_firms(alias, firm), classifier_model(file, content),
+    vader_lexicon(token, kind, value).
     """
 
     stop_words: DataFrame
@@ -122,6 +123,7 @@ class Resources:
     classifier_head: DataFrame = None
     research_firms: DataFrame = None
     classifier_model: DataFrame = None
+    vader_lexicon: DataFrame = None
 
 
 RESOURCE_COLUMNS = {
@@ -132,10 +134,11 @@ RESOURCE_COLUMNS = {
     "classifier_head": ["label_idx", "label", "bias"],
     "research_firms": ["alias", "firm"],
     "classifier_model": ["file", "content"],
+    "vader_lexicon": ["token", "kind", "value"],
 }
 
 #: Tables that only some jobs need.
-OPTIONAL_RESOURCES = ("research_firms", "classifier_model")
+OPTIONAL_RESOURCES = ("research_firms", "classifier_model", "vader_lexicon")
 
 
 def load_resources(spark: SparkSession, folder: str, names=None) -> Resources:

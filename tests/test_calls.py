@@ -10,7 +10,9 @@ from calltone.operators import blocks as B
 from calltone.operators import calls as C
 from calltone.operators import inference
 from calltone.operators import scoring as S
-from calltone.schemas import CLASSIFIER_LABELS, TRANSCRIPTS
+from calltone.operators.merge import full_call_key
+from calltone.plans import jobs
+from calltone.schemas import CALL_KEY, CLASSIFIER_LABELS, TRANSCRIPTS
 from tests import brute_force as BF
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
@@ -84,7 +86,7 @@ def test_pretrained_labels_equal_those_of_single_texts(spark):
     files = spark.read.parquet(data_dir("sf0.001") + "/classifier_model.parquet")
     texts = ["profit rose", "", "loss " * 400, "weak demand hurt margins", None, "x"]
     blocks = spark.createDataFrame([(text,) for text in texts], "clean_text string").repartition(2)
-    got = {row["clean_text"]: row for row in rows_of(inference.classify_pretrained(blocks, files))}
+    got = {row["clean_text"]: row for row in rows_of(inference.pretrained_classifier(files)(blocks))}
     content = {row.file: bytes(row.content) for row in files.collect()}
     names = json.loads(content["config.json"])["id2label"]
     model = inference.OnnxTextClassifier(content["model.onnx"], content["tokenizer.json"], range(3))
@@ -96,4 +98,37 @@ def test_pretrained_labels_equal_those_of_single_texts(spark):
         assert got[text]["finbert_sentiment"] == names[str(np.argmax(logits))].lower()
         assert got[text]["finbert_confidence"] == pytest.approx(np.exp(logits).max() / np.exp(logits).sum(), abs=1e-5)
     with pytest.raises(ValueError, match="config.json"):
-        inference.classify_pretrained(blocks, files.where("file <> 'config.json'"))
+        inference.pretrained_classifier(files.where("file <> 'config.json'"))
+
+
+def test_rule_scores_match_a_plain_loop(spark):
+    model = S.RuleLexicon({"good": 1.9, "bad": -2.5}, {"highly": 0.293, "partly": -0.293}, {"hardly": -0.74})
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["good", "bad", "highly", "partly", "hardly", "market"], k=k)) for k in range(1, 40)]
+
+    def score(words):
+        total = 0.0
+        for i, word in enumerate(words):
+            v = model.valences.get(word, 0.0)
+            for distance, share in ((1, 1.0), (2, 0.95), (3, 0.9)):
+                if v and i >= distance and (other := words[i - distance]) not in model.valences:
+                    v += np.sign(v) * share * model.boosters.get(other, 0.0)
+                    v *= model.negations.get(other, 1.0)
+            total += v
+        return total / (total * total + 15) ** 0.5
+
+    got = rows_of(S.score_rules(spark.createDataFrame([(t,) for t in [*texts, "", None]], "clean_text string"), model))
+    assert len(got) == len(texts) + 2
+    for row in got:
+        assert row["sentiment_vader"] == pytest.approx(score((row["clean_text"] or "").split()), abs=5.1e-5)
+
+
+def test_dashboard_from_transcripts_alone(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    for _ in range(2):  # a rerun replaces all tables
+        calls = rows_of(jobs.score_and_refresh_dashboard(spark, folder, scratch_dir))
+    blocks = rows_of(full_call_key(spark.read.parquet(f"{scratch_dir}/blocks")).groupBy(*CALL_KEY).count())
+    assert_same_rows([{**{k: c[k] for k in CALL_KEY}, "count": c["total_blocks"]} for c in calls], blocks)
+    for call in calls:
+        assert call["finbert_mean"] == pytest.approx(call["finbert_pos"] - call["finbert_neg"])
+        assert call["finbert_pos"] + call["finbert_neg"] + call["finbert_neu"] == pytest.approx(1)
