@@ -358,6 +358,15 @@ def incremental_block_scores(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/scored").select(*column_names(SCORED))
 
 
+def incremental_classifier_pretrained(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks streamed from the transcripts, then labelled by the exported transformer incrementally."""
+    run = new_run_folder(spark, "incremental_pretrained")
+    stages = _stream_blocks(spark, folder, run)
+    classify = inference.pretrained_classifier(stages.resources.classifier_model)
+    I.incremental_model_labels(spark, f"{run}/blocks", f"{run}/labelled", f"{run}/labelled_progress", classify)
+    return spark.read.parquet(f"{run}/labelled").select(*column_names(CLASSIFIED))
+
+
 def streaming_call_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Scored blocks stored as files, read back as a stream into the live call-level table."""
     run = new_run_folder(spark, "streaming_calls")

@@ -7,11 +7,12 @@ micro-batch commit exactly once, so a run stopped at any point and started
 again from its checkpoint neither loses nor doubles rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from calltone.functions import rules
 from calltone.operators import blocks as B
-from calltone.operators.inference import classify_with_model
 from calltone.operators import scoring as S
 from calltone.operators.merge import full_call_key
 from calltone.schemas import BLOCKS, CALL_KEY, SCORED, TRANSCRIPTS, TRANSCRIPTS_REQUIRED, column_names
@@ -74,17 +75,15 @@ def incremental_block_scores(spark: SparkSession, blocks_folder: str, output: st
 
 
 def incremental_model_labels(spark: SparkSession, blocks_folder: str, output: str, checkpoint_root: str,
-                             loader, model_key: str, batch_size: int = 16, max_tokens: int = 256,
-                             max_files: int = MAX_FILES_PER_BATCH, until_done: bool = True):
-    """Append blocks labelled by a user-supplied model (see ``calltone.operators.inference``).
+                             classify: Callable[[DataFrame], DataFrame], max_files: int = MAX_FILES_PER_BATCH,
+                             until_done: bool = True):
+    """Append blocks labelled by ``classify``, such as a ``pretrained_classifier``, each block once.
 
-    Same progress rules as the other scoring streams; the model is loaded
-    once per Python worker and fed Arrow batches of ``batch_size`` texts.
+    Same progress rules as the other scoring streams.
     """
     checkpoint = checkpoint_for(spark, checkpoint_root, output)
     stream = read_stream(spark, blocks_folder, BLOCKS, max_files)
-    labelled = classify_with_model(stream, loader, model_key, batch_size=batch_size, max_tokens=max_tokens)
-    return _run_append(labelled, output, checkpoint, until_done)
+    return _run_append(classify(stream), output, checkpoint, until_done)
 
 
 # --------------------------------------------------------- call metrics

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from calltone.operators import blocks as B
 from calltone.operators import scoring as S
+from calltone.operators.inference import pretrained_classifier
 from calltone.plans import tables
 from calltone.plans.stages import Stages
-from calltone.schemas import BLOCKS, CALL_METRICS_V2, LEXICON_SCORED, SCORED, column_names
+from calltone.schemas import BLOCKS, CALL_METRICS_V2, CLASSIFIED, LEXICON_SCORED, SCORED, column_names
 from calltone.streaming import incremental as I
 from calltone.streaming.progress import UnsafeRestartError
 from tests.compare import assert_same_rows, rows_of
@@ -150,13 +151,14 @@ class _UpDownModel:
         return [[t.split()[:max_tokens].count("growth"), t.split()[:max_tokens].count("loss"), 0.5] for t in texts]
 
 
-def test_model_labels_stream(spark, inputs, scratch_dir):
-    from calltone.operators.inference import classify_with_model
-    _, stages = inputs
-    blocks_dir = _blocks_folder(spark, stages, scratch_dir)
-    out, ckpt = os.path.join(scratch_dir, "labelled"), os.path.join(scratch_dir, "progress")
-    I.incremental_model_labels(spark, blocks_dir, out, ckpt, _UpDownModel, "up-down", max_files=2)
-    I.incremental_model_labels(spark, blocks_dir, out, ckpt, _UpDownModel, "up-down", max_files=2)
-    expected = rows_of(classify_with_model(stages.blocks, _UpDownModel, "up-down"))
-    cols = column_names(BLOCKS) + ["finbert_sentiment", "finbert_confidence"]
-    assert_same_rows(spark.read.parquet(out), expected, cols)
+def test_pretrained_labels_resume_after_stop(spark, inputs, scratch_dir):
+    folder, stages = inputs
+    blocks, out, ckpt = (os.path.join(scratch_dir, x) for x in ("blocks", "labelled", "progress"))
+    classify = pretrained_classifier(spark.read.parquet(f"{data_dir('sf0.001')}/classifier_model.parquet"))
+    stored = _blocks_folder(spark, stages, os.path.join(scratch_dir, "all"), parts=1)
+    [file] = [name for name in os.listdir(stored) if name.endswith(".parquet")]
+    for start, stop in ((0, 2), (2, 4), (4, 4)):  # two deliveries, then a run that finds nothing new
+        split_parquet(os.path.join(stored, file), blocks, 4, start, stop)
+        I.incremental_model_labels(spark, blocks, out, ckpt, classify, max_files=1)
+    expected = rows_of(classify(spark.read.parquet(stored)))
+    assert_same_rows(spark.read.parquet(out), expected, column_names(CLASSIFIED), rel=1e-5)
