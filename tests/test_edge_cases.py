@@ -5,6 +5,7 @@ All speaker names, firms, tickers and texts in this file are made up for the tes
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,16 @@ def test_python_literal_with_none_speaker(spark):
     assert turns(spark, "[{'speaker': None, 'text': 'hi'}]") == [(0, "Unknown", "hi")]
 
 
+def test_literal_payloads_are_handed_back_in_small_pieces():
+    """A worker never holds the items of a whole batch of transcripts."""
+    batches = [pa.array(["[{'text': 'hi'}]", None, "no list"] * 400), pa.array([], pa.string())]
+    pieces = list(TU._literal_items.func(iter(batches)))
+    assert max(map(len, pieces)) <= TU.PAYLOADS_AT_ONCE
+    assert [row for piece in pieces for row in piece.to_pylist()] == [
+        {"readable": True, "items": ['{"text": "hi"}']}, {"readable": None, "items": None},
+        {"readable": False, "items": None}] * 400
+
+
 def test_skipped_items_keep_positions(spark):
     assert turns(spark, '[1, {"name": "B", "text": "", "content": "b"}]') == [(1, "B", "b")]
     assert turns(spark, '[null, {"speaker": "", "name": "N", "text": 0, "content": "c"}]') == [(1, "N", "c")]
