@@ -3,10 +3,12 @@
 ``classify_with_model`` runs a text classifier that the caller supplies as
 a loader: a zero-argument function returning an object with ``labels``
 (label order of the model's outputs) and ``logits(texts, max_tokens)``
-(one row of logits per text).  The loader runs once per Python worker and
-the model is reused for every partition that worker handles; texts go to
-the model in batches of ``batch_size`` over Arrow record batches.  Blank
-texts skip the model and get neutral with confidence 0.0.
+(one row of logits per text); ``length(text)``, if it has one, measures a
+text for batching in place of its characters.  The loader runs once per
+Python worker and the model is reused for every partition that worker
+handles; texts go to the model in batches of ``batch_size`` of like length,
+taken from an Arrow record batch.  Blank texts skip the model and get
+neutral with confidence 0.0.
 
 ``OnnxTextClassifier`` is a ready loader target for a transformer exported
 to ONNX with a ``tokenizer.json``: it truncates each text to ``max_tokens``
@@ -16,9 +18,10 @@ files are the rows of a table.
 
 import json
 import uuid
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, types as T
 
 from calltone.functions.shipping import ship_by_value
@@ -28,6 +31,8 @@ ship_by_value(__name__)
 
 BATCH_SIZE = 16
 MAX_TOKENS = 256
+# Words whose ids a model's tokenizer keeps; the rarely used ones are encoded again.
+CACHED_WORDS = 100_000
 BLANK_LABEL = "neutral"
 
 _MODELS = {}
@@ -57,18 +62,17 @@ def classify_with_model(blocks: DataFrame, loader, model_key: str, text_col: str
 
     def run(frames):
         model = _model(model_key, loader)
+        length = getattr(model, "length", len)
         for frame in frames:
-            texts = frame[text_col]
-            blank = texts.isna() | (texts.fillna("").str.strip() == "")
-            labels = pd.Series(BLANK_LABEL, index=frame.index, dtype=object)
-            confs = pd.Series(0.0, index=frame.index, dtype="float64")
-            todo = texts[~blank]
+            texts = frame[text_col].fillna("").to_numpy(dtype=object)
+            labels = np.full(len(frame), BLANK_LABEL, dtype=object)
+            confs = np.zeros(len(frame))
+            # A batch is padded to its longest text, so texts of like length share one.
+            todo = sorted((i for i, text in enumerate(texts) if text.strip()), key=lambda i: length(texts[i]))
             for start in range(0, len(todo), batch_size):
-                chunk = todo.iloc[start:start + batch_size]
-                found, conf = softmax_decode(np.asarray(model.logits(list(chunk), max_tokens), dtype="float64"),
-                                             model.labels)
-                labels.loc[chunk.index] = found
-                confs.loc[chunk.index] = conf
+                chunk = todo[start:start + batch_size]
+                logits = np.asarray(model.logits([texts[i] for i in chunk], max_tokens), dtype="float64")
+                labels[chunk], confs[chunk] = softmax_decode(logits, model.labels)
             yield frame.assign(**{label_col: labels, conf_col: confs})
 
     return blocks.mapInPandas(run, out_schema)
@@ -87,15 +91,43 @@ class OnnxTextClassifier:
         self.session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.inputs = {i.name for i in self.session.get_inputs()}
+        self.word_ids = lru_cache(CACHED_WORDS)(lambda word: self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.ends = self._ends(json.loads(tokenizer))
+
+    def _ends(self, parts):
+        """Ids before and after every text, if the tokenizer reads each word by itself, as BERT's does; else None."""
+        kinds = [(parts.get(name) or {}).get("type") for name in ("normalizer", "pre_tokenizer", "model")]
+        if kinds != ["BertNormalizer", "BertPreTokenizer", "WordPiece"] or any(
+                " " in token["content"] for token in parts.get("added_tokens") or ()):
+            return None
+        ids = self.tokenizer.encode("a").ids
+        return (ids[0], ids[-1]) if ids[1:-1] == self.word_ids("a") else None
+
+    def length(self, text):
+        """Model tokens of a text, or its characters where counting those takes a second encoding."""
+        return sum(len(self.word_ids(word)) for word in text.split(" ")) if self.ends else len(text)
+
+    def encoded(self, texts, max_tokens):
+        """Model inputs of a batch by name, padded to its longest text."""
+        if not self.ends:
+            self.tokenizer.enable_truncation(max_tokens)
+            self.tokenizer.enable_padding()
+            found = self.tokenizer.encode_batch(texts)
+            return {"input_ids": np.array([e.ids for e in found], dtype="int64"),
+                    "attention_mask": np.array([e.attention_mask for e in found], dtype="int64"),
+                    "token_type_ids": np.array([e.type_ids for e in found], dtype="int64")}
+        first, last = self.ends
+        rows = [[first, *islice(chain.from_iterable(map(self.word_ids, text.split(" "))), max_tokens - 2), last]
+                for text in texts]
+        ids = np.zeros((len(rows), max(map(len, rows))), dtype="int64")
+        mask = np.zeros_like(ids)
+        for i, row in enumerate(rows):
+            ids[i, :len(row)] = row
+            mask[i, :len(row)] = 1
+        return {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
 
     def logits(self, texts, max_tokens):
-        self.tokenizer.enable_truncation(max_tokens)
-        self.tokenizer.enable_padding()
-        enc = self.tokenizer.encode_batch(texts)
-        feed = {"input_ids": np.array([e.ids for e in enc], dtype="int64"),
-                "attention_mask": np.array([e.attention_mask for e in enc], dtype="int64")}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype="int64")
+        feed = self.encoded(texts, max_tokens)
         return self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
 
 
