@@ -13,13 +13,16 @@ neutral with confidence 0.0.
 ``OnnxTextClassifier`` is a ready loader target for a transformer exported
 to ONNX with a ``tokenizer.json``: it truncates each text to ``max_tokens``
 model tokens and pads per batch.  ``pretrained_classifier`` runs one whose
-files are the rows of a table.
+files are the rows of a table.  It first deals the blocks evenly over more
+tasks than there are cores, as labelling takes far longer than moving them.
 """
 
 import json
+import sys
 import uuid
 from functools import lru_cache
 from itertools import chain, islice
+from types import ModuleType
 
 import numpy as np
 from pyspark.sql import DataFrame, types as T
@@ -33,15 +36,32 @@ BATCH_SIZE = 16
 MAX_TOKENS = 256
 # Words whose ids a model's tokenizer keeps; the rarely used ones are encoded again.
 CACHED_WORDS = 100_000
+# Padded tokens that go through a model together; the attention over more of them leaves a core's cache.
+TOKENS_AT_ONCE = 512
+TASKS_PER_CORE = 4
 BLANK_LABEL = "neutral"
 
-_MODELS = {}
+WORKER_MODELS = "calltone_worker_models"
 
 
 def _model(key, loader):
-    if key not in _MODELS:
-        _MODELS[key] = loader()
-    return _MODELS[key]
+    """The worker's model for ``key``; only the latest is kept.
+
+    Every task gets its own copy of this module's functions and globals, so the model hangs on a
+    module that all tasks of the worker share.
+    """
+    kept = vars(sys.modules.setdefault(WORKER_MODELS, ModuleType(WORKER_MODELS)))
+    if kept.get("key") != key:
+        kept.update(key=None, model=None)
+        kept.update(model=loader(), key=key)
+    return kept["model"]
+
+
+def _dealt_evenly(blocks: DataFrame) -> DataFrame:
+    """The blocks in equal shares, whatever files they come from, so that no core waits for another's file."""
+    spark = blocks.sparkSession
+    return blocks.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                  TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
 def softmax_decode(logits: np.ndarray, labels):
@@ -127,8 +147,10 @@ class OnnxTextClassifier:
         return {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
 
     def logits(self, texts, max_tokens):
-        feed = self.encoded(texts, max_tokens)
-        return self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+        feed = {k: v for k, v in self.encoded(texts, max_tokens).items() if k in self.inputs}
+        step = max(1, TOKENS_AT_ONCE // feed["input_ids"].shape[1])
+        return np.concatenate([self.session.run(None, {k: v[start:start + step] for k, v in feed.items()})[0]
+                               for start in range(0, len(texts), step)])
 
 
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
@@ -149,4 +171,4 @@ def pretrained_classifier(files: DataFrame, **options):
     shared = files.sparkSession.sparkContext.broadcast(content)
     load = lambda: OnnxTextClassifier(shared.value["model.onnx"], shared.value["tokenizer.json"], labels)
     key = uuid.uuid4().hex
-    return lambda blocks: classify_with_model(blocks, load, key, **options)
+    return lambda blocks: classify_with_model(_dealt_evenly(blocks), load, key, **options)

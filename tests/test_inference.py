@@ -1,6 +1,7 @@
 """Batched model inference with a stand-in model; texts are made up for the test."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,32 @@ def test_texts_of_like_length_share_a_batch(spark):
         i: "positive" if i % 3 else "negative" for i in range(20)}
 
 
+class NumberedModel(WordCountModel):
+    """Made up for the test: its only label names the process and the moment that loaded it."""
+
+    def __init__(self):
+        self.labels = [f"{os.getpid()} {time.perf_counter_ns()}"]
+
+    def logits(self, texts, max_tokens):
+        return [[0.0]] * len(texts)
+
+
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark):
+    df = spark.range(400).selectExpr("'up' AS clean_text").repartition(16)
+    loads = {r.finbert_sentiment for r in INF.classify_with_model(df, NumberedModel, "numbered").collect()}
+    assert len(loads) == len({load.split()[0] for load in loads})
+
+
+def test_blocks_of_one_file_are_labelled_on_all_cores(spark):
+    path = os.path.join(data_dir("sf0.001"), "classifier_model.parquet")
+    if not os.path.exists(path):
+        pytest.skip("inputs missing")
+    df = spark.range(400).selectExpr("id", "'strong quarter' AS clean_text").coalesce(1)
+    got = INF.pretrained_classifier(spark.read.parquet(path))(df).selectExpr("id", "spark_partition_id() AS part").collect()
+    assert sorted(r.id for r in got) == list(range(400))
+    assert len({r.part for r in got}) >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_word_ids_equal_those_of_whole_texts():
     path = os.path.join(data_dir("sf0.001"), "classifier_model.parquet")
     if not os.path.exists(path):
