@@ -81,8 +81,10 @@ def score_rules(blocks: DataFrame, model: RuleLexicon, text_col: str = "clean_te
     analyzer's rules on punctuation, capitals and function words such as "but" find nothing in
     cleaned text and are left out.
     """
-    found = ", ".join(f"'{name}', {dictionary.lookup_sql('t', words, 'double')}" for name, words in
-                      (("valence", model.valences), ("booster", model.boosters), ("negation", model.negations)))
+    kinds = {"valence": model.valences, "booster": model.boosters, "negation": model.negations}
+    words = {word: {kind: values[word] for kind, values in kinds.items() if word in values}
+             for word in set().union(*kinds.values())}
+    found = dictionary.lookup_sql("t", words, f"struct<{','.join(f'{kind}:double' for kind in kinds)}>")
     reach = ", ".join(f"{share}D" for share in BOOSTER_REACH)
     before = "get(_marks, place - distance)"
     boosted = f"v + IF(v < 0, -1, 1) * coalesce({before}.booster, 0D) * element_at(array({reach}), distance)"
@@ -90,7 +92,7 @@ def score_rules(blocks: DataFrame, model: RuleLexicon, text_col: str = "clean_te
                f"IF({before}.valence IS NULL, ({boosted}) * coalesce({before}.negation, 1D), v))")
     total = (f"aggregate(transform(_marks, (mark, place) -> IF(mark.valence IS NULL, 0D, {valence})), 0D, "
              "(total, v) -> total + v)")
-    staged = (blocks.withColumn("_marks", F.expr(f"transform(split(`{text_col}`, ' '), t -> named_struct({found}))"))
+    staged = (blocks.withColumn("_marks", F.expr(f"transform(split(`{text_col}`, ' '), t -> {found})"))
               .withColumn("_valence_sum", F.expr(total)))
     score = F.when(_has_text(F.col(text_col)), compound(F.col("_valence_sum"))).otherwise(F.lit(0.0))
     return staged.withColumn(out_col, score).drop("_marks", "_valence_sum")

@@ -132,3 +132,9 @@ def test_dashboard_from_transcripts_alone(spark, scratch_dir):
     for call in calls:
         assert call["finbert_mean"] == pytest.approx(call["finbert_pos"] - call["finbert_neg"])
         assert call["finbert_pos"] + call["finbert_neg"] + call["finbert_neu"] == pytest.approx(1)
+
+
+def test_rules_look_each_word_up_once(spark):
+    model = S.RuleLexicon({"good": 1.9}, {"very": 0.3}, {"not": -0.74})
+    scored = S.score_rules(spark.createDataFrame([("not very good",)], "clean_text string"), model)
+    assert scored._jdf.queryExecution().analyzed().toString().count("crc32(") == 1
